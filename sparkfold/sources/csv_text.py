@@ -61,8 +61,12 @@ def parse_records(content: str) -> Iterator[tuple[list[str], bool]]:
         yield (fields if fields else [""]), last.endswith("\r\n")
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: dict[str, list] = {name: [] for name in RECORD_SCHEMA.fieldNames()}
+def _parse_batches(carry: Sequence[str]):
+    return lambda batches: _parse(batches, list(carry))
+
+
+def _parse(batches: Iterator[pd.DataFrame], carry: list[str]) -> Iterator[pd.DataFrame]:
+    out: dict[str, list] = {name: [] for name in RECORD_SCHEMA.fieldNames() + carry}
 
     def flush():
         frame = pd.DataFrame(out)
@@ -71,7 +75,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return frame
 
     for pdf in batches:
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
+        extras = [pdf[c].tolist() for c in carry]
+        for row, (file_id, content) in enumerate(zip(pdf["file_id"], pdf["content"])):
             if content is None:
                 continue
             header: list[str] | None = None
@@ -86,6 +91,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["fields"].append(fields)
                 out["crlf"].append(crlf)
                 out["colliding"].append(colliding)
+                for name, values in zip(carry, extras):
+                    out[name].append(values[row])
                 if len(out["file_id"]) >= _CHUNK:
                     yield flush()
     if out["file_id"]:
@@ -93,21 +100,23 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def parse_csv_column(files: DataFrame, id_col: str = "file_id",
-                     content_col: str = "content") -> DataFrame:
+                     content_col: str = "content", carry: Sequence[str] = ()) -> DataFrame:
     """One row per CSV record: ``record_no`` 0 is the header, data records count from 1.
 
     ``header`` holds the file's lower-cased header names on every row, so data
     records are projected by name without joining back to the header row.
+    ``carry`` columns of the file row are copied onto each of its records.
     """
     source = files.select(F.col(id_col).cast("long").alias("file_id"),
-                          F.col(content_col).alias("content"))
-    return source.mapInPandas(_parse_batches, RECORD_SCHEMA)
+                          F.col(content_col).alias("content"), *carry)
+    schema = T.StructType(RECORD_SCHEMA.fields + [files.schema[c] for c in carry])
+    return source.mapInPandas(_parse_batches(carry), schema)
 
 
 def field_by_name(name: str) -> Column:
     """The record's value for header ``name``: '' past the record's end, null
     when the file's header lacks the name; fields beyond the header are cut."""
-    pos = F.array_position(F.col("header"), F.lit(name))
+    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
     return F.when(pos > 0, F.coalesce(F.try_element_at(F.col("fields"), pos), F.lit("")))
 
 
