@@ -65,7 +65,7 @@ def test_job_reports(spark, root):
     t = sql_rows(root, X.TEXT_TOTALS_SQL)[0]
     assert (out["lines"], out["chars"]) == (t[0], t[1])
     from tests.conftest import duck
-    want = [tuple(r[1:]) for r in duck(root).sql(X.TOP_WORDS_SQL + " ORDER BY rank").fetchall()]
+    want = [tuple(r[1:]) for r in duck(root).sql("SELECT * FROM (" + X.TOP_WORDS_SQL + ") AS t ORDER BY rank").fetchall()]
     assert out["top"] == want
 
 
