@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,23 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     left = df.withColumn("_one", F.lit(1))
     right = one_row.withColumn("_one", F.lit(1))
     return left.join(F.broadcast(right), on="_one", how="left").drop("_one")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only after counting it: at most ``max_rows`` rows go
+    to every executor, anything larger stays a shuffled join side."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def ceil_div(num: Column, den: Column) -> Column:
+    """Integer ceiling of num / den for positive integers.
+
+    The quotient of two integers below 2^52 is correctly rounded in double
+    precision, so flooring it is exact.
+    """
+    return F.floor((num + den - F.lit(1)) / den).cast("long")
+
+
+def round_half_up(x: Column) -> Column:
+    """Round a double to the nearest integer, halves away from zero."""
+    return F.round(x, 0).cast("long")

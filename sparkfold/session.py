@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every sparkfold job relies on: UTC wall clock, ANSI arithmetic so
@@ -55,6 +53,31 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
-    os.makedirs(fallback, exist_ok=True)
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback
+
+
+def workspace_root(spark: SparkSession) -> str:
+    """Shared folder for staged tables: the checkpoint folder when the cluster
+    names one, else a folder under the SQL warehouse (shared table storage)."""
+    root = checkpoint_root(spark)
+    if root:
+        return root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return warehouse.rstrip("/") + "/sparkfold-work"
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``checkpoint()`` has a shared folder to write to.
+
+    The cluster's ``spark.checkpoint.dir`` wins; only when none is set is a
+    folder under the SQL warehouse used.
+    """
+    current = checkpoint_root(spark)
+    if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    fallback = workspace_root(spark) + "/checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
