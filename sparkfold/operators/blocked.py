@@ -44,12 +44,12 @@ def block_cells(stats: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
     """Every copy of every cell: pair_id, side, i, j, k, row, col, val."""
     sizes = stats.select("pair_id", "g", F.col("grp_size").alias("s"))
     copies = F.sequence(F.lit(1).cast("long"), F.col("g") + 1)
-    a_copies = (a.join(F.broadcast(sizes), "pair_id")
+    a_copies = (a.join(sizes, "pair_id")
                  .select("pair_id", F.lit("a").alias("side"),
                          ceil_div(F.col("row"), F.col("s")).alias("i"),
                          ceil_div(2 * F.col("col"), F.col("s")).alias("j"),
                          F.explode(copies).alias("k"), "row", "col", "val"))
-    b_copies = (b.join(F.broadcast(sizes), "pair_id")
+    b_copies = (b.join(sizes, "pair_id")
                  .select("pair_id", F.lit("b").alias("side"),
                          F.explode(copies).alias("i"),
                          ceil_div(2 * F.col("row"), F.col("s")).alias("j"),
@@ -88,7 +88,7 @@ def block_load(stats: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
     blocks: A's copies cover a_j * (g+1) blocks, B's b_j * (g+1), and they
     share a_j * b_j.
     """
-    sizes = F.broadcast(stats.select("pair_id", "g", F.col("grp_size").alias("s")))
+    sizes = stats.select("pair_id", "g", F.col("grp_size").alias("s"))
     a_bands = (a.join(sizes, "pair_id")
                 .select("pair_id", ceil_div(2 * F.col("col"), F.col("s")).alias("j"),
                         ceil_div(F.col("row"), F.col("s")).alias("grp"))

@@ -17,12 +17,6 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return left.join(F.broadcast(right), on="_one", how="left").drop("_one")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it: at most ``max_rows`` rows go
-    to every executor, anything larger stays a shuffled join side."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def ceil_div(num: Column, den: Column) -> Column:
     """Integer ceiling of num / den for positive integers.
 

@@ -3,8 +3,13 @@
 A matrix is a set of cells keyed by ``matrix_id`` (or ``pair_id`` in a
 product), 1-based, unique and non-zero, with its shape kept in a catalog.
 Raw cell writes are collapsed with last-write-wins; products are an equi-join
-on the inner index followed by a keyed sum.  The catalog has one row per
-matrix and is broadcast only after its size is checked.
+on the inner index followed by a keyed sum.
+
+Small sides (the catalog, lists of hot indexes) carry no broadcast hint:
+Catalyst broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks
+the measured size at run time, so a side that grows with the data falls back
+to a shuffled join by itself.
 """
 
 from __future__ import annotations
@@ -12,16 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.operators.common import bounded_broadcast
-
-# Largest catalog broadcast to every executor; a bigger one is shuffled.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
 
 def shaped_draws(draws: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw writes with their matrix's shape (inner join: unknown ids drop out)."""
-    shapes = bounded_broadcast(catalog.select("matrix_id", "n_rows", "n_cols"), CATALOG_BROADCAST_ROWS)
-    return draws.join(shapes, "matrix_id", "inner")
+    return draws.join(catalog.select("matrix_id", "n_rows", "n_cols"), "matrix_id", "inner")
 
 
 def in_shape() -> Column:
@@ -52,7 +51,7 @@ def clean_cells(draws: DataFrame, catalog: DataFrame) -> DataFrame:
 def quarantine(draws: DataFrame, catalog: DataFrame) -> DataFrame:
     """Writes that cannot be stored, one row per draw_id, with the first reason:
     unknown_matrix, out_of_range, null_value.  Zero values are not listed."""
-    shapes = bounded_broadcast(catalog.select("matrix_id", "n_rows", "n_cols"), CATALOG_BROADCAST_ROWS)
+    shapes = catalog.select("matrix_id", "n_rows", "n_cols")
     tagged = draws.join(shapes, "matrix_id", "left").select(
         "draw_id", "matrix_id", "row", "col", "val",
         F.when(F.col("n_rows").isNull(), F.lit("unknown_matrix"))
@@ -122,9 +121,7 @@ def multiply(a: DataFrame, b: DataFrame, key: str = "pair_id",
                   .select(key, F.col("j").alias("mid"),
                           F.least(F.col("a_cells"),
                                   F.ceil(F.col("pairs") / F.lit(hot_pairs))).cast("int").alias("_salts")))
-        # The hot list has at most sum(pairs) / hot_pairs rows; it is counted
-        # before it is broadcast.
-        hot = bounded_broadcast(hot, CATALOG_BROADCAST_ROWS)
+        # The hot list has at most sum(pairs) / hot_pairs rows.
         left = (left.join(hot, join_keys, "left")
                     .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64("row"), F.col("_salts")), F.lit(0)))
                     .drop("_salts"))

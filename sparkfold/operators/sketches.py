@@ -79,6 +79,6 @@ def frequent_items(df: DataFrame, group_cols: Sequence[str], item_col: str,
                           + [T.StructField("count", T.LongType(), False)])
     summaries = df.select(*groups, item_col).mapInPandas(_summaries(groups, item_col, k), schema)
     merged = summaries.groupBy(*groups, item_col).agg(F.sum("count").alias("approx_count"))
-    joined = merged.join(F.broadcast(totals.select(*groups, "n")), on=groups, how="inner")
+    joined = merged.join(totals.select(*groups, "n"), on=groups, how="inner")
     return (joined.where(F.col("approx_count") >= (phi - eps) * F.col("n"))
                   .select(*groups, item_col, F.col("approx_count").cast("long")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators import blocked, generate, matrix, spectral
-from sparkfold.operators.common import bounded_broadcast, round_half_up
+from sparkfold.operators.common import round_half_up
 from sparkfold.session import workspace_root
 from sparkfold.sources import sinks
 from sparkfold.sources.tables import read_table
@@ -38,8 +38,8 @@ def clean_cells(spark: SparkSession, root: str) -> DataFrame:
 def pairs(spark: SparkSession, root: str, check: bool = True) -> DataFrame:
     """One row per product: pair_id, a_id, b_id, m, n, p.
 
-    With ``check``, a pair whose A.n_cols differs from B.n_rows is refused
-    with an error (one small count over the catalog).
+    With ``check``, a pair whose A.n_cols differs from B.n_rows fails the
+    job that reads it (``raise_error`` inside the plan, no extra job).
     """
     cat = catalog(spark, root)
     a = cat.where(F.col("side") == "a").select("pair_id", F.col("matrix_id").alias("a_id"),
@@ -47,11 +47,12 @@ def pairs(spark: SparkSession, root: str, check: bool = True) -> DataFrame:
     b = cat.where(F.col("side") == "b").select("pair_id", F.col("matrix_id").alias("b_id"),
                                                F.col("n_rows").alias("b_rows"), F.col("n_cols").alias("p"))
     joined = a.join(b, "pair_id")
+    n = F.col("n")
     if check:
-        bad = joined.where(F.col("n") != F.col("b_rows")).select("pair_id").limit(5).collect()
-        if bad:
-            raise ValueError(f"pairs whose shapes do not conform: {[r.pair_id for r in bad]}")
-    return joined.select("pair_id", "a_id", "b_id", "m", "n", "p")
+        n = F.when(F.col("n") == F.col("b_rows"), F.col("n")).otherwise(
+            F.raise_error(F.concat(F.lit("shapes do not conform in pair "), F.col("pair_id").cast("string"))
+                          ).cast("long"))
+    return joined.select("pair_id", "a_id", "b_id", "m", n.alias("n"), "p")
 
 
 @dataclass
@@ -73,7 +74,7 @@ def pair_cells(spark: SparkSession, root: str, cells: DataFrame | None = None,
     if where is not None:
         pr = pr.where(where)
     cells = cells if cells is not None else clean_cells(spark, root)
-    sides = bounded_broadcast(pr.select("pair_id", "a_id", "b_id"), matrix.CATALOG_BROADCAST_ROWS)
+    sides = pr.select("pair_id", "a_id", "b_id")
     a = cells.join(sides.select("pair_id", F.col("a_id").alias("matrix_id")), "matrix_id") \
              .select("pair_id", "row", "col", "val")
     b = cells.join(sides.select("pair_id", F.col("b_id").alias("matrix_id")), "matrix_id") \
@@ -143,7 +144,7 @@ def draw_survival(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog matrix: draws requested, written, zero, null, out of range,
     stored and overwritten."""
     cat = catalog(spark, root)
-    shapes = bounded_broadcast(cat.select("matrix_id", "n_rows", "n_cols"), matrix.CATALOG_BROADCAST_ROWS)
+    shapes = cat.select("matrix_id", "n_rows", "n_cols")
     writes = (read_table(spark, root, "cell_draws")
               .select("draw_id", "matrix_id", "row", "col", "val")
               .dropDuplicates(["draw_id"])
@@ -529,7 +530,7 @@ def matrix_power(spark: SparkSession, root: str, k: int = 3, max_n: int = 10000)
     """k-th power of every square matrix with n_rows = n_cols <= max_n."""
     square = catalog(spark, root).where((F.col("n_rows") == F.col("n_cols")) & (F.col("n_rows") <= max_n))
     cells = clean_cells(spark, root).join(
-        bounded_broadcast(square.select("matrix_id"), matrix.CATALOG_BROADCAST_ROWS), "matrix_id", "left_semi")
+        square.select("matrix_id"), "matrix_id", "left_semi")
     return spectral.matrix_power(cells, k, "matrix_id").select("matrix_id", "row", "col", "val")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.text import words
 from sparkfold.operators import matrix
-from sparkfold.operators.common import bounded_broadcast
 from sparkfold.plans.jobs import STATUS_FIELDS
 from sparkfold.sources.tables import read_table
 from sparkfold.streaming.runner import current_state, run_updates, stream_folder, stream_table
@@ -77,8 +76,7 @@ def cell_state_stream(spark: SparkSession, root: str, out: str | None = None,
     out = _out(spark, "cell_state", root, out)
     draws = stream_table(spark, root, "cell_draws", max_files_per_trigger)
     catalog = read_table(spark, root, "matrices").select("matrix_id", "n_rows", "n_cols")
-    shapes = bounded_broadcast(catalog, matrix.CATALOG_BROADCAST_ROWS)
-    tagged = draws.join(shapes, "matrix_id", "left")
+    tagged = draws.join(catalog, "matrix_id", "left")
     valid = tagged.where(F.col("n_rows").isNotNull() & matrix.valid_draw())
     cells = valid.groupBy("matrix_id", "row", "col").agg(F.max_by("val", "draw_id").alias("val"))
     rejected = tagged.where(F.col("n_rows").isNull() | ~matrix.in_shape() | F.col("val").isNull()) \
