@@ -95,14 +95,14 @@ def blank_value_rates(df: DataFrame, field_names: Sequence[str]) -> DataFrame:
                (F.col("blanks") + F.col("nulls")).cast("double") / F.col("records")))
 
 
-def approx_cardinality(df: DataFrame, field_names: Sequence[str], rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per field.
+def approx_cardinality(df: DataFrame, field_names: Sequence[str], lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per field.
 
-    One global aggregate holds one fixed-size register array per field; tasks
-    build partial sketches and only those reach the final merge, so no value
-    is shuffled and memory does not grow with the data.  ``rsd`` 0.005 keeps
-    the standard error near 0.4%.  An all-null field estimates 0.
+    One global aggregate holds one bounded HLL sketch per field (2^lg_k
+    slots; exact below a few thousand values, about 0.4% standard error
+    above at lg_k 16); tasks build partial sketches and only those reach the
+    final merge, so no value is shuffled.  An all-null field estimates 0.
     """
-    sketch = df.agg(*[F.approx_count_distinct(F.col(c), rsd).cast("double").alias(c)
-                      for c in field_names])
+    sketch = df.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)), F.lit(0))
+                      .cast("double").alias(c) for c in field_names])
     return sketch.unpivot([], list(field_names), "field", "approx_distinct")

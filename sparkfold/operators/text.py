@@ -69,15 +69,16 @@ def text_totals(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def approx_distinct_words(lines: DataFrame, column: str = "value", by: str = "file_name",
-                          rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ count of distinct words per ``by`` value and overall (``by`` null).
+                          lg_k: int = 16) -> DataFrame:
+    """HyperLogLog count of distinct words per ``by`` value and overall (``by`` null).
 
     Both levels come from one Expand over the word rows (a rollup), so each
-    word is read once; sketches are fixed-size per group.
+    word is read once; each group holds one bounded sketch.
     """
     toks = lines.select(by, F.explode_outer(words(column)).alias("word"))
     return (toks.rollup(by)
-                .agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_distinct"),
+                .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0))
+                      .cast("double").alias("approx_distinct"),
                      F.grouping(by).alias("_level"))
                 .where((F.col("_level") == 1) | F.col(by).isNotNull())
                 .select(by, "approx_distinct"))
