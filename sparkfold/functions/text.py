@@ -22,10 +22,23 @@ PY_WHITESPACE_CLASS = ("\\t-\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u180e\\u2000-\\u200
                        "\\u2028\\u2029\\u202f\\u205f\\u3000")
 
 
+# The same white space characters one by one, in code point order.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680\u180e"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u2028\u2029\u202f\u205f\u3000")
+
+
 def words(column: Column | str) -> Column:
-    """Array of the words of a string column, in order; empty for no words."""
+    """Array of the words of a string column, in order; empty for no words.
+
+    Every white space character is first mapped to a space with
+    ``translate`` (a per-character table lookup), then the text is split on
+    single spaces and empty pieces are dropped; this avoids running a
+    character-class regex over every character.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    return F.regexp_extract_all(col, F.lit(WORD_PATTERN), 0)
+    spaced = F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(column: Column | str) -> Column:
