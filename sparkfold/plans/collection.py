@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators import profiling, records, sequence, sketches
+from sparkfold.sources import sinks
 from sparkfold.sources.tables import read_table
 
 KEY = "passengerid"
@@ -63,6 +64,13 @@ def field_value_counts(spark: SparkSession, root: str, field: str = "sex") -> Da
     return profiling.value_counts(current, field)
 
 
+def field_value_counts_job(spark: SparkSession, root: str, target: str, field: str = "sex") -> DataFrame:
+    """Count one field's values and append the rows to the value-count collection."""
+    counts = field_value_counts(spark, root, field)
+    sinks.append_collection(counts, target)
+    return counts
+
+
 FIELD_VALUE_COUNTS_SQL = _CURRENT_CTE + """
 SELECT 'sex' AS field, sex AS val, count(*) AS count FROM cur GROUP BY sex
 """

@@ -88,6 +88,14 @@ def collapse_cell_draws(spark: SparkSession, root: str) -> DataFrame:
     return clean_cells(spark, root).select("matrix_id", "row", "col", "val")
 
 
+def collapse_cell_draws_job(spark: SparkSession, root: str, cells_path: str,
+                            quarantine_path: str) -> None:
+    """Store each matrix's clean cells (replacing that matrix's earlier cells)
+    and append the rejected writes to the quarantine collection."""
+    sinks.replace_partitions(collapse_cell_draws(spark, root), cells_path, "matrix_id")
+    sinks.append_collection(cell_draw_quarantine(spark, root), quarantine_path)
+
+
 _CLEAN_CTE = """
 WITH valid AS (
   SELECT d.draw_id, d.matrix_id, d."row", d.col, d.val FROM cell_draws d JOIN matrices m USING (matrix_id)
@@ -506,6 +514,12 @@ def random_matrix(spark: SparkSession, root: str, seed: int = 20240101) -> DataF
     return generate.random_matrix(cat, seed)
 
 
+def random_matrix_job(spark: SparkSession, root: str, target: str, seed: int = 20240101) -> None:
+    """Generate every catalog matrix and store it keyed by matrix_id,
+    replacing an earlier matrix with the same id."""
+    sinks.replace_partitions(random_matrix(spark, root, seed), target, "matrix_id")
+
+
 def approx_product_nnz(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
     """Estimated non-zero cells per product, without forming any product value.
 

@@ -45,6 +45,15 @@ def replace_collection(df: DataFrame, path: str, partitions: int | None = None,
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
+
+    A rerun for the same keys replaces them; other keys' data stay.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(by).format(fmt).save(path))
+
+
 def append_collection(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append ``df``'s rows to the collection at ``path`` (created if missing)."""
     df.write.mode("append").format(fmt).save(path)
