@@ -43,16 +43,34 @@ def _normalised(vec: DataFrame) -> DataFrame:
                        (F.col("x") / F.when(F.col("_n") > 0, F.col("_n")).otherwise(F.lit(1.0))).alias("x")))
 
 
-def spectral_norm(cells: DataFrame, tol: float = 1e-6, max_iter: int = 500) -> DataFrame:
+def _gram_step(by_col: DataFrame, by_row: DataFrame, x: DataFrame) -> DataFrame:
+    """x' = A^T (A x) for every matrix at once: two joins and two keyed sums.
+
+    ``by_col`` and ``by_row`` are the cells hash-partitioned by
+    (matrix_id, col) and (matrix_id, row); each keyed sum leaves its result
+    partitioned the way the next join needs, so only the vectors move
+    between tasks, never the matrix.
+    """
+    y = (by_col.join(x.withColumnRenamed("idx", "col"), ["matrix_id", "col"])
+               .groupBy("matrix_id", "row").agg(F.sum(F.col("v") * F.col("x")).alias("y")))
+    return (by_row.join(y, ["matrix_id", "row"])
+                  .groupBy("matrix_id", "col").agg(F.sum(F.col("v") * F.col("y")).alias("x"))
+                  .withColumnRenamed("col", "idx"))
+
+
+def spectral_norm(cells: DataFrame, tol: float = 1e-5, max_steps: int = 256,
+                  steps_per_check: int = 32) -> DataFrame:
     """Largest singular value per matrix by power iteration on A^T A.
 
-    With a unit vector x, one step forms x' = A^T (A x) (two joins and keyed
-    sums) and ``sqrt(x . x')`` = ||A x||, a lower bound that rises to
-    sigma_max.  ``min(sqrt(max row abs sum * max col abs sum), frobenius)``
-    bounds sigma_max from above.  A matrix is settled once its estimate
-    moved by less than ``tol`` relative or meets the upper bound; the loop
-    reads one small row per matrix per step to decide.  Returns
-    ``matrix_id, sigma_max`` for every matrix that has cells.
+    One step forms x' = A^T (A x); ``sqrt(x . x' / x . x)`` = ||A x|| / ||x||
+    is a lower bound that rises to sigma_max.
+    ``min(sqrt(max row abs sum * max col abs sum), frobenius)`` bounds
+    sigma_max from above.  Steps run in groups of ``steps_per_check``; after
+    each group the vector is checkpointed and one small row per matrix is
+    read to decide: a matrix is settled when its estimate moved by less than
+    ``tol`` relative over the group or meets the upper bound.  Settled
+    matrices drop out of later steps.  Returns ``matrix_id, sigma_max`` for
+    every matrix that has cells.
     """
     spark = cells.sparkSession
     require_checkpoint_dir(spark)
@@ -65,29 +83,45 @@ def spectral_norm(cells: DataFrame, tol: float = 1e-6, max_iter: int = 500) -> D
     upper = (row_abs.join(col_abs, "matrix_id").join(frob, "matrix_id")
                     .select("matrix_id", F.least(F.sqrt(F.col("r") * F.col("c")), F.col("f")).alias("upper"))
                     .checkpoint())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_col = a.repartition(parts, "matrix_id", "col").checkpoint()
+    by_row = a.repartition(parts, "matrix_id", "row").checkpoint()
     start = (a.select("matrix_id", F.col("col").alias("idx")).distinct()
               .withColumn("x", 1.0 + F.pmod(F.xxhash64("matrix_id", "idx"), F.lit(997)) / 997.0))
     x = _normalised(start).checkpoint()
+    settled = spark.createDataFrame([], "matrix_id long, sigma_max double")
+    active_col, active_row = by_col, by_row
     previous: dict[int, float] = {}
+    keep: list[int] = []
     estimate = None
-    for _ in range(max_iter):
-        y = (a.join(x.withColumnRenamed("idx", "col"), ["matrix_id", "col"])
-              .groupBy("matrix_id", "row").agg(F.sum(F.col("v") * F.col("x")).alias("y")))
-        x_next = (a.join(y, ["matrix_id", "row"])
-                   .groupBy("matrix_id", F.col("col").alias("idx"))
-                   .agg(F.sum(F.col("v") * F.col("y")).alias("x"))).checkpoint()
-        rayleigh = (x.join(x_next.withColumnRenamed("x", "x2"), ["matrix_id", "idx"])
-                     .groupBy("matrix_id").agg(F.sum(F.col("x") * F.col("x2")).alias("q")))
-        estimate = (upper.join(rayleigh, "matrix_id", "left")
-                         .select("matrix_id", F.least(F.sqrt(F.greatest(F.coalesce("q", F.lit(0.0)), F.lit(0.0))),
-                                                      F.col("upper")).alias("sigma_max"), "upper")
+    steps = 0
+    while steps < max_steps:
+        # Unnormalised steps keep the plan linear (each step reads x once);
+        # values grow by at most sigma_max^2 per step, far from overflow.
+        for _ in range(steps_per_check - 1):
+            x = _gram_step(active_col, active_row, x)
+        x = x.checkpoint()
+        x_next = _gram_step(active_col, active_row, x).checkpoint()
+        steps += steps_per_check
+        rayleigh = (x.join(x_next.withColumnRenamed("x", "x2"), ["matrix_id", "idx"], "left")
+                     .groupBy("matrix_id")
+                     .agg((F.sum(F.col("x") * F.coalesce("x2", F.lit(0.0))) / F.sum(F.col("x") * F.col("x")))
+                          .alias("q")))
+        estimate = (upper.join(rayleigh, "matrix_id")
+                         .select("matrix_id", F.least(F.sqrt(F.greatest("q", F.lit(0.0))), F.col("upper"))
+                                 .alias("sigma_max"), "upper")
                          .checkpoint())
         current = {r.matrix_id: (r.sigma_max, r.upper) for r in estimate.collect()}
-        settled = all(
-            abs(u - s) <= tol * u or (m in previous and abs(s - previous[m]) <= tol * max(s, 1e-300))
-            for m, (s, u) in current.items())
-        previous = {m: s for m, (s, _) in current.items()}
-        if settled:
-            break
-        x = _normalised(x_next).checkpoint()
-    return estimate.select("matrix_id", "sigma_max")
+        done = [m for m, (s_, u) in current.items()
+                if abs(u - s_) <= tol * u or (m in previous and abs(s_ - previous[m]) <= tol * max(s_, 1e-300))]
+        previous = {m: s_ for m, (s_, _) in current.items()}
+        finished = estimate.where(F.col("matrix_id").isin(done)).select("matrix_id", "sigma_max")
+        settled = settled.unionByName(finished).checkpoint()
+        if len(done) == len(current):
+            return settled
+        keep = [m for m in current if m not in set(done)]
+        active_col = by_col.where(F.col("matrix_id").isin(keep))
+        active_row = by_row.where(F.col("matrix_id").isin(keep))
+        x = _normalised(x_next.where(F.col("matrix_id").isin(keep))).checkpoint()
+    # Step budget spent: the unsettled matrices keep their last lower bound.
+    return settled.unionByName(estimate.where(F.col("matrix_id").isin(keep)).select("matrix_id", "sigma_max"))
