@@ -21,14 +21,21 @@ FIELDS = ["pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "c
 KEYED_FIELDS = [KEY] + FIELDS
 
 
-def current_passengers(spark: SparkSession, root: str) -> DataFrame:
-    """The current collection: per passengerid the row with the highest load_seq."""
+def current_passengers(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """The current collection: per passengerid the row with the highest load_seq.
+
+    ``columns`` limits the fields carried through the reduction, so the scan
+    reads only those (plus the key and the order) from Parquet.
+    """
     log = read_table(spark, root, "passengers")
+    if columns is not None:
+        log = log.select(*dict.fromkeys([KEY, ORDER, *columns]))
     return records.latest_per_key(log, KEY, ORDER)
 
 
 def passengers_current(spark: SparkSession, root: str) -> DataFrame:
-    return current_passengers(spark, root).select(
+    return current_passengers(spark, root, [
+        KEY, ORDER, "load_id", "loaded_at", *FIELDS]).select(
         KEY, ORDER, "load_id", "loaded_at", *FIELDS)
 
 
@@ -43,7 +50,7 @@ WHERE rn = 1
 
 def profile_collection(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values (count >= 2) of every field of the current collection."""
-    current = current_passengers(spark, root).select(*KEYED_FIELDS)
+    current = current_passengers(spark, root, [*KEYED_FIELDS]).select(*KEYED_FIELDS)
     return profiling.profile(current, KEYED_FIELDS, min_n=2)
 
 
@@ -60,7 +67,7 @@ PROFILE_COLLECTION_SQL = _CURRENT_CTE + "\nSELECT field, val, count FROM (\n" +
 
 def field_value_counts(spark: SparkSession, root: str, field: str = "sex") -> DataFrame:
     """Every value of one field among current records, values seen once included."""
-    current = current_passengers(spark, root).select(field)
+    current = current_passengers(spark, root, [field]).select(field)
     return profiling.value_counts(current, field)
 
 
@@ -99,7 +106,7 @@ def collection_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def field_values_long(spark: SparkSession, root: str) -> DataFrame:
     """One row per current record and field: passengerid, field, val."""
-    current = current_passengers(spark, root).select(*KEYED_FIELDS)
+    current = current_passengers(spark, root, [*KEYED_FIELDS]).select(*KEYED_FIELDS)
     return profiling.field_values(current, FIELDS, ids=[KEY])
 
 
@@ -109,7 +116,7 @@ FIELD_VALUES_LONG_SQL = _CURRENT_CTE + "\n" + "\nUNION ALL\n".join(
 
 def collection_preview(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """The n current records with the smallest load_seq, numbered from 1."""
-    current = current_passengers(spark, root).select(KEY, ORDER, *FIELDS)
+    current = current_passengers(spark, root, [KEY, ORDER, *FIELDS]).select(KEY, ORDER, *FIELDS)
     top = records.preview(current, n, ORDER)
     return top.select("position", KEY, ORDER, *FIELDS)
 
@@ -135,7 +142,7 @@ FROM passengers
 
 def blank_value_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per field: blanks, space-only values, nulls, distinct values and blank share."""
-    current = current_passengers(spark, root).select(*FIELDS)
+    current = current_passengers(spark, root, [*FIELDS]).select(*FIELDS)
     return profiling.blank_value_rates(current, FIELDS)
 
 
@@ -151,14 +158,14 @@ FROM cur""" for c in FIELDS)
 
 def approx_field_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ distinct-value estimate of every field."""
-    current = current_passengers(spark, root).select(*KEYED_FIELDS)
+    current = current_passengers(spark, root, [*KEYED_FIELDS]).select(*KEYED_FIELDS)
     return profiling.approx_cardinality(current, KEYED_FIELDS)
 
 
 def approx_top_values(spark: SparkSession, root: str, phi: float = 0.01,
                       eps: float = 0.001) -> DataFrame:
     """Per field, values of share at least ``phi`` with counts within ``eps * N``."""
-    current = current_passengers(spark, root).select(*KEYED_FIELDS)
+    current = current_passengers(spark, root, [*KEYED_FIELDS]).select(*KEYED_FIELDS)
     long = profiling.field_values(current, KEYED_FIELDS)
     n = current.agg(F.count(F.lit(1)).alias("n"))
     totals = n.select(F.explode(F.array(*[F.lit(c) for c in KEYED_FIELDS])).alias("field"), "n")

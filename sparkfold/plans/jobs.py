@@ -176,7 +176,7 @@ def run_profile_job(spark: SparkSession, collection_root: str, results_root: str
     start = dt.datetime.now(dt.timezone.utc)
     _log(spark, log_path, [(job_id, 0, 100, "started", start, None)])
     try:
-        current = current_passengers(spark, collection_root).select(*KEYED_FIELDS)
+        current = current_passengers(spark, collection_root, KEYED_FIELDS).select(*KEYED_FIELDS)
         counts = profiling.profile(current, KEYED_FIELDS, min_n=2)
         path = sinks.write_versioned(counts, results_root, RESULT_PREFIX)
         name = path.rstrip("/").rsplit("/", 1)[-1]

@@ -107,7 +107,7 @@ def manifest_header_audit(spark: SparkSession, root: str) -> DataFrame:
 def upsert_manifest_into_passengers(spark: SparkSession, root: str) -> DataFrame:
     """Current collection merged with the loaded CSV records; a loaded record
     replaces the stored one whole.  ``source`` tells which side won."""
-    stored = (current_passengers(spark, root).select(*KEYED_FIELDS)
+    stored = (current_passengers(spark, root, [*KEYED_FIELDS]).select(*KEYED_FIELDS)
               .withColumn("source", F.lit("collection")).withColumn("_prio", F.lit(0)))
     loaded = (load_manifest_csv(spark, root).select(*KEYED_FIELDS)
               .withColumn("source", F.lit("manifest")).withColumn("_prio", F.lit(1)))
@@ -148,5 +148,5 @@ def profile_manifest_records(spark: SparkSession, root: str) -> DataFrame:
 def passengers_to_replace(spark: SparkSession, root: str) -> DataFrame:
     """Current records whose ids appear among the loadable CSV records."""
     ids = _loadable(manifest_records(spark, root)).select(KEY)
-    current = current_passengers(spark, root).select(KEY, "load_seq", *FIELDS)
+    current = current_passengers(spark, root, [KEY, "load_seq", *FIELDS]).select(KEY, "load_seq", *FIELDS)
     return records.lookup(current, KEY, ids)
