@@ -45,15 +45,18 @@ def test_streams_resume_after_stop(spark, root):
     src = tempfile.mkdtemp(prefix="sparkfold-src-")
     out = tempfile.mkdtemp(prefix="sparkfold-out-")
     _split_copy(spark, root, src, 3, only={0, 1})
-    S.job_status_stream(spark, src, out=f"{out}/js")
-    S.word_count_stream(spark, src, out=f"{out}/wc")
-    S.value_counts_stream(spark, src, out=f"{out}/vc")
+    S.job_status_stream(spark, src, out=f"{out}/js", compact_every=1)
+    S.word_count_stream(spark, src, out=f"{out}/wc", compact_every=1)
+    S.value_counts_stream(spark, src, out=f"{out}/vc", max_files_per_trigger=1, compact_every=1)
     _split_copy(spark, root, src, 3, only={2})
     assert rows_of(S.job_status_stream(spark, src, out=f"{out}/js")) == rows_of(jobs.job_status(spark, root))
     assert rows_of(S.word_count_stream(spark, src, out=f"{out}/wc")) == \
         rows_of(text.changelog_word_counts(spark, root))
     assert rows_of(S.value_counts_stream(spark, src, out=f"{out}/vc")) == \
         rows_of(collection.field_value_counts(spark, root))
+    # Snapshots were written and reads start from them.
+    import os
+    assert os.listdir(f"{out}/vc/snapshots")
     # A rerun with nothing new changes nothing.
     assert rows_of(S.word_count_stream(spark, src, out=f"{out}/wc")) == \
         rows_of(text.changelog_word_counts(spark, root))
