@@ -136,3 +136,19 @@ def test_multiply_and_record(spark, root):
     assert spark.read.parquet(f"{out}/run_history").count() == 2 * summary.count()
     assert rows_of(spark.read.parquet(f"{out}/products").select("pair_id", "row", "col", "val")) == \
         rows_of(X.multiply_pairs(spark, root))
+
+
+def test_random_matrix_value_shares(spark):
+    # A catalog row built for the test: dense enough for 10,000+ stored cells.
+    cat = spark.createDataFrame([(900, 300, 300, 10, 60000)],
+                                "matrix_id long, n_rows long, n_cols long, elem_range long, target_draws long")
+    cells = generate.random_matrix(cat, 5, chunk=4096)
+    rows = cells.groupBy("val").count().collect()
+    total = sum(r["count"] for r in rows)
+    assert total >= 10000
+    assert {r.val for r in rows} == set(range(-10, 10)) - {0}
+    for r in rows:
+        assert abs(r["count"] / total - 1 / 19) <= 0.02
+    size, k = 300 * 300, 60000 * 19 / 20
+    e = -size * math.expm1(-k / size)
+    assert abs(total - e) <= 4 * math.sqrt(e) + 5
