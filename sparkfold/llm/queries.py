@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.llm.packing import pack_documents
 from sparkfold.llm.simhash import simhash_groups
 from sparkfold.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash."""
     groups = simhash_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
