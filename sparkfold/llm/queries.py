@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.llm.byte_bpe import load_byte_bpe
+from sparkfold.llm.fingerprints import compare_with_next
+from sparkfold.llm.line_chunks import remove_repeated_chunks
 from sparkfold.llm.packing import pack_documents
 from sparkfold.llm.simhash import simhash_groups
+from sparkfold.llm.url_reputation import judge_pages
 from sparkfold.sources.tables import read_table
 
 
@@ -26,3 +32,37 @@ def document_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, compared with an edited text and the next document."""
+    compared = compare_with_next(read_table(spark, root, "documents"))
+    return compared.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    return remove_repeated_chunks(read_table(spark, root, "documents"))
+
+
+PAGE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+              ("allow", "com/fr/"), ("block", "com/de/"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages judged by url rules and host reputation."""
+    return judge_pages(read_table(spark, root, "pages"), PAGE_RULES)
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        bpe = load_byte_bpe(ranks)
+        return pd.DataFrame([(len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
+                              sha256(bpe.decode(ids)).hexdigest()) for ids in bpe.encode(texts)],
+                            columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return read_table(spark, root, "documents").select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
