@@ -6,11 +6,12 @@ import os
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.byte_bpe import load_byte_bpe
 from sparkfold.llm.fingerprints import compare_with_next
+from sparkfold.llm.language import identify_languages, train_language_model
 from sparkfold.llm.line_chunks import remove_repeated_chunks
 from sparkfold.llm.packing import pack_documents
 from sparkfold.llm.simhash import simhash_groups
@@ -66,3 +67,15 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
                             columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return read_table(spark, root, "documents").select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+
+
+def _fold(key: str, folds: int) -> Column:
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang",
+                                                       (_fold("doc_id", 4) == 2).alias("held_out"))
+    model = train_language_model(docs.where(~F.col("held_out")), tokenizer_file("piece_bpe_32k.model"))
+    return identify_languages(docs.drop("lang"), model).drop("text")
