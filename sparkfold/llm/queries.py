@@ -15,6 +15,7 @@ from sparkfold.llm.language import identify_languages, train_language_model
 from sparkfold.llm.line_chunks import remove_repeated_chunks
 from sparkfold.llm.packing import pack_documents
 from sparkfold.llm.simhash import simhash_groups
+from sparkfold.llm.toxicity import score_toxicity, train_toxicity_model
 from sparkfold.llm.url_reputation import judge_pages
 from sparkfold.sources.tables import read_table
 
@@ -79,3 +80,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
                                                        (_fold("doc_id", 4) == 2).alias("held_out"))
     model = train_language_model(docs.where(~F.col("held_out")), tokenizer_file("piece_bpe_32k.model"))
     return identify_languages(docs.drop("lang"), model).drop("text")
+
+
+TOXIC_FROM = 0.7
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", (_fold("doc_id", 3) == 1).alias("held_out"))
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    model = train_toxicity_model(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return (score_toxicity(docs, model).drop("text")
+            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
