@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.byte_bpe import load_byte_bpe
+from sparkfold.llm.cover_tree import vector_links
 from sparkfold.llm.fingerprints import compare_with_next
 from sparkfold.llm.language import identify_languages, train_language_model
 from sparkfold.llm.line_chunks import remove_repeated_chunks
@@ -92,3 +93,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = train_toxicity_model(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     return (score_toxicity(docs, model).drop("text")
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings with their near-duplicate links."""
+    return vector_links(read_table(spark, root, "embeddings"))
