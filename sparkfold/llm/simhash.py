@@ -141,6 +141,9 @@ def near_prints(prints: DataFrame, limit: int = MAX_DISTANCE, bucket: int = BUCK
     """
     if limit > 5:
         raise ValueError("the two-half table finds distances up to 5 bits")
+    # Each fingerprint becomes 66 rows, so the few files they lie in are spread first.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(parts, "print")
     # Sorted by place, each run of one place is whole within its task.
     table = _table(prints, bucket).select(F.xxhash64("value", "cell").alias("place"), "print")
     return (table.repartition("place").sortWithinPartitions("place")
