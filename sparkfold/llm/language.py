@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sparkfold.llm.words import WordVectors, text_blocks
 
 UNKNOWN = "und"
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 1600
 LONGEST_PIECE = 6
 # Longer words are scored in parts of this many characters.
 PART = 24
@@ -60,7 +60,7 @@ def _lattice(parts: list[str], pieces: dict[str, int]) -> np.ndarray:
     """Piece numbers by part, end and length; one past the last piece for single
     characters outside the vocabulary and two past it for other strings."""
     size, length = len(pieces), len(parts[0])
-    out = np.full((length, LONGEST_PIECE, len(parts)), size + 1)
+    out = np.full((length, LONGEST_PIECE, len(parts)), size + 1, np.int32)
     find = pieces.get
     for end in range(1, length + 1):
         for span in range(1, min(end, LONGEST_PIECE) + 1):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.llm.words import WordVectors, text_blocks
 
-SAMPLE_ROWS = 12000
+SAMPLE_ROWS = 10000
 MAX_VOTERS = 500
 MIN_TEXTS = 4
 # A term counts by its occurrences in a hundred words; short texts are read as
