@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfold.llm.links import connected_components, local_components
-from sparkfold.llm.storage import staged
+from sparkfold.sources.staging import staged
 
 RADII = (1.0, 0.5, 0.25)
 GROUP_ROWS = 8192

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkfold.llm.storage import staged
+from sparkfold.sources.staging import staged
 
 EXACT_LANES = 8
 SIGN_LANES = 128

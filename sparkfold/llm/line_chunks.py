@@ -2,8 +2,9 @@
 
 Lines that occur in more than one document form runs.  A rolling hash over the
 line hashes of a run chooses where to cut it, so two documents that share a
-passage cut it alike even when one has more lines before it.  Chunks found in
-several documents are compared byte for byte; the first document keeps its
+passage cut it alike even when one has more lines before it.  A run is also cut
+where the next line is more or less common than the last, which is where a
+passage borders on other repeated lines.  Chunks found in several documents are compared byte for byte; the first document keeps its
 copy, the others lose it where the repeated chunks in a row hold enough words.
 """
 
@@ -17,23 +18,25 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.llm.storage import staged
+from sparkfold.sources.staging import staged
 
 MIN_WORDS = 50
 # One cut in this many lines on average.
 CUT_EVERY = 4
 
 
-def chunk_lines(places: Sequence[int], hashes: Sequence[int], cut_every: int = CUT_EVERY) -> list[tuple[int, int, int]]:
+def chunk_lines(places: Sequence[int], hashes: Sequence[int], uses: Sequence[int],
+                cut_every: int = CUT_EVERY) -> list[tuple[int, int, int]]:
     """``(first line, last line, hash)`` of the chunks of sorted repeated lines.
 
     A chunk ends where the next repeated line is not the next line of the
-    document, or where the hash of the last two lines of the run says so.
+    document or is used another number of times in all documents, or where
+    the hash of the last two lines of the chunk says so.
     """
     chunks = []
     start = 0
     for at, place in enumerate(places):
-        follows = at + 1 < len(places) and places[at + 1] == place + 1
+        follows = at + 1 < len(places) and places[at + 1] == place + 1 and uses[at + 1] == uses[at]
         window = np.array(hashes[max(start, at - 1):at + 1], np.int64).tobytes()
         if not follows or at > start and xxhash.xxh64_intdigest(window) % cut_every == 0:
             whole = np.array(hashes[start:at + 1], np.int64).tobytes()
@@ -51,18 +54,19 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
 def _repeated_chunks(docs: DataFrame, text: str) -> DataFrame:
     """``_row, first, last, hash, keep``: chunks that stand in several documents."""
     lines = staged(_lines(docs, text), "lines")
-    common = (lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"))
-                   .where(F.col("a") != F.col("b")).select("hash"))
+    common = (lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"), F.count(F.lit(1)).alias("uses"))
+                   .where(F.col("a") != F.col("b")).select("hash", "uses"))
     runs = (lines.join(common, "hash").groupBy("_row")
-                 .agg(F.sort_array(F.collect_list(F.struct("pos", "hash"))).alias("_lines"))
-                 .select("_row", F.col("_lines.pos").alias("places"), F.col("_lines.hash").alias("hashes")))
+                 .agg(F.sort_array(F.collect_list(F.struct("pos", "hash", "uses"))).alias("_lines"))
+                 .select("_row", F.col("_lines.pos").alias("places"), F.col("_lines.hash").alias("hashes"),
+                         F.col("_lines.uses").alias("uses")))
 
     @F.pandas_udf("array<struct<first:int,last:int,hash:long>>")
-    def cut(places: pd.Series, hashes: pd.Series) -> pd.Series:
-        return pd.Series([[{"first": a, "last": b, "hash": h} for a, b, h in chunk_lines(p, q)]
-                          for p, q in zip(places, hashes)], dtype=object)
+    def cut(places: pd.Series, hashes: pd.Series, uses: pd.Series) -> pd.Series:
+        return pd.Series([[{"first": a, "last": b, "hash": h} for a, b, h in chunk_lines(*lines)]
+                          for lines in zip(places, hashes, uses)], dtype=object)
 
-    chunks = staged(runs.select("_row", F.explode(cut("places", "hashes")).alias("c")).select("_row", "c.*"), "chunks")
+    chunks = staged(runs.select("_row", F.explode(cut("places", "hashes", "uses")).alias("c")).select("_row", "c.*"), "chunks")
     seen = (chunks.groupBy("hash").agg(F.min("_row").alias("_keeper"), F.max("_row").alias("_other"))
                   .where(F.col("_keeper") != F.col("_other")))
     return chunks.join(seen, "hash").select("_row", "first", "last", "hash",

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.llm.storage import staged
+from sparkfold.sources.staging import staged
 
 
 def local_components(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkfold.llm.storage import staged
 from sparkfold.llm.words import WordTable, text_blocks
+from sparkfold.sources.staging import staged
 
 END_ID = 0
 _ID_BYTES = 4

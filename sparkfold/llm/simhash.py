@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.llm.links import connected_components, local_components
 from sparkfold.llm.simhash_bits import fingerprints
-from sparkfold.llm.storage import staged
+from sparkfold.sources.staging import staged
 
 HALF = 32
 MAX_DISTANCE = 4
