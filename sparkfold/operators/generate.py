@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.operators.common import ceil_div
+from sparkfold.operators.common import ceil_div, round_half_up
 
 DEFAULT_CHUNK = 1 << 20
 
@@ -36,8 +36,9 @@ def random_draws(catalog: DataFrame, seed: int, chunk: int = DEFAULT_CHUNK,
         F.explode(F.sequence(F.lit(0).cast("long"),
                              ceil_div(F.col("target_draws"), F.lit(chunk)) - 1)).alias("_chunk"))
     chunks = chunks.where(F.col("target_draws") > 0)
-    if partitions is not None:
-        chunks = chunks.repartition(partitions)
+    # The catalog is one small file; its chunks must not stay in one task.
+    parts = partitions or int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(parts)
     start = F.col("_chunk") * chunk
     stop = F.least(start + chunk, F.col("target_draws")) - 1
     draws = chunks.select("matrix_id", "n_rows", "n_cols", "elem_range",
@@ -49,6 +50,14 @@ def random_draws(catalog: DataFrame, seed: int, chunk: int = DEFAULT_CHUNK,
         (_uniform(seed, "v", 2 * F.col("elem_range")) - F.col("elem_range")).alias("val"))
 
 
+def square_catalog(sizes: DataFrame, size: str = "n", elem_range: int = 10) -> DataFrame:
+    """Catalog rows of the size-scaling workload: log2(N)^4 draws on N x N, from N alone."""
+    n = F.col(size).cast("long")
+    return sizes.select(n.alias("matrix_id"), n.alias("n_rows"), n.alias("n_cols"),
+                        F.lit(elem_range).cast("long").alias("elem_range"),
+                        round_half_up(F.pow(F.log2(n), F.lit(4.0))).alias("target_draws"))
+
+
 def random_matrix(catalog: DataFrame, seed: int, chunk: int = DEFAULT_CHUNK,
                   partitions: int | None = None) -> DataFrame:
     """Stored cells of the seeded matrices: zero draws skipped, the last draw

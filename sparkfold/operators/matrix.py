@@ -99,6 +99,14 @@ def inner_fanout(a: DataFrame, b: DataFrame, key: str = "pair_id") -> DataFrame:
                .withColumn("pairs", F.col("a_cells") * F.col("b_cells"))
 
 
+def _dealt(cells: DataFrame, by: str, own: str, other: str) -> DataFrame:
+    """Number each cell's part on its own side and copy it to every part of the other."""
+    first = F.lit(0).cast("long")
+    return (cells.withColumn(f"{own}_no", F.coalesce(F.pmod(F.xxhash64(by), F.col(own)), first))
+                 .withColumn(f"{other}_no", F.explode(F.sequence(first, F.coalesce(F.col(other), F.lit(1)) - 1)))
+                 .drop(own, other))
+
+
 def multiply(a: DataFrame, b: DataFrame, key: str = "pair_id",
              hot_pairs: int | None = 50_000_000) -> DataFrame:
     """C = A x B per ``key``: C[i,k] = sum_j A[i,j] * B[j,k], zero sums dropped.
@@ -106,10 +114,10 @@ def multiply(a: DataFrame, b: DataFrame, key: str = "pair_id",
     ``a`` and ``b`` hold ``key, row, col, val``.  The plan is an equi-join on
     (key, inner index), a partial sum in every task, an exchange on the
     output cell and a final sum.  An inner index whose pair count
-    ``a_j * b_j`` exceeds ``hot_pairs`` is split: its A cells are spread over
-    ``ceil(a_j * b_j / hot_pairs)`` salts by row and its B cells are copied
-    once per salt, so no task joins more than about ``hot_pairs`` pairs for
-    one index.  Pass ``hot_pairs=None`` for the plain join (adaptive
+    ``a_j * b_j`` exceeds ``hot_pairs`` becomes a grid: its A cells are spread
+    by row and its B cells by column into parts of about ``sqrt(hot_pairs)``
+    cells, and each part meets every part of the other side in a task of its
+    own.  A side that is short stays in one part, however long the other is.  Pass ``hot_pairs=None`` for the plain join (adaptive
     execution still splits skewed partitions at run time).
     """
     left = a.select(key, F.col("row"), F.col("col").alias("mid"), F.col("val").alias("x"))
@@ -119,16 +127,12 @@ def multiply(a: DataFrame, b: DataFrame, key: str = "pair_id",
         fan = inner_fanout(a, b, key)
         hot = (fan.where(F.col("pairs") > hot_pairs)
                   .select(key, F.col("j").alias("mid"),
-                          F.least(F.col("a_cells"),
-                                  F.ceil(F.col("pairs") / F.lit(hot_pairs))).cast("int").alias("_salts")))
+                          F.ceil(F.col("a_cells") / F.lit(hot_pairs ** 0.5)).alias("_a_parts"),
+                          F.ceil(F.col("b_cells") / F.lit(hot_pairs ** 0.5)).alias("_b_parts")))
         # The hot list has at most sum(pairs) / hot_pairs rows.
-        left = (left.join(hot, join_keys, "left")
-                    .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64("row"), F.col("_salts")), F.lit(0)))
-                    .drop("_salts"))
-        right = (right.join(hot, join_keys, "left")
-                      .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-                      .drop("_salts"))
-        join_keys = join_keys + ["_salt"]
+        left = _dealt(left.join(hot, join_keys, "left"), "row", "_a_parts", "_b_parts")
+        right = _dealt(right.join(hot, join_keys, "left"), "col", "_b_parts", "_a_parts")
+        join_keys = join_keys + ["_a_parts_no", "_b_parts_no"]
     pairs = left.join(right, join_keys, "inner")
     return (pairs.groupBy(key, "row", "col").agg(F.sum(F.col("x") * F.col("y")).alias("val"))
                  .where(F.col("val") != 0))

@@ -78,7 +78,7 @@ def blank_value_rates(df: DataFrame, field_names: Sequence[str]) -> DataFrame:
     total = df.agg(F.count(F.lit(1)).alias("records"))
     stats = per_value.groupBy("field").agg(
         F.sum(F.when(F.col("val") == "", F.col("count")).otherwise(0)).alias("blanks"),
-        F.sum(F.when((F.col("val") != "") & F.col("val").rlike("^ +$"), F.col("count")).otherwise(0)).alias("spaces"),
+        F.sum(F.when((F.col("val") != "") & F.col("val").rlike(r"^ +\z"), F.col("count")).otherwise(0)).alias("spaces"),
         F.sum(F.when(F.col("val").isNull(), F.col("count")).otherwise(0)).alias("nulls"),
         F.count(F.col("val")).alias("distinct_values"))
     names = F.array(*[F.lit(c) for c in field_names])

@@ -3,7 +3,8 @@
 A window without a partition key sends every row to one task.  Instead the
 rows are range-partitioned by the order column (a distributed sort), each
 partition numbers its own rows, and the row counts of the partitions (one
-small row per partition) give every partition its starting offset.
+small row per partition) give every partition its starting offset.  The
+partitioned rows are written once, so both steps see the same partitions.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfold.sources.staging import staged
+
 
 def global_position(df: DataFrame, order: str, name: str = "position") -> DataFrame:
     """Add ``name``: the 0-based position of each row in ascending ``order``.
 
     ``order`` must be unique (ties would be numbered in no fixed order).
     """
-    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
+    ranged = staged(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()), "ranged")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")

@@ -7,11 +7,14 @@ folder so the plan does not grow with the number of steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.operators.matrix import multiply
 from sparkfold.session import require_checkpoint_dir
+from sparkfold.sources.staging import staged
 
 
 def matrix_power(cells: DataFrame, k: int, key: str = "matrix_id",
@@ -36,92 +39,94 @@ def matrix_power(cells: DataFrame, k: int, key: str = "matrix_id",
         base = multiply(base, base, key, hot_pairs).checkpoint()
 
 
-def _normalised(vec: DataFrame) -> DataFrame:
-    norm = vec.groupBy("matrix_id").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("_n"))
-    return (vec.join(norm, "matrix_id")
-               .select("matrix_id", "idx",
-                       (F.col("x") / F.when(F.col("_n") > 0, F.col("_n")).otherwise(F.lit(1.0))).alias("x")))
+def _top_of(alpha: list[float], beta: list[float]) -> tuple[float, float]:
+    """Largest eigenvalue of a symmetric tridiagonal matrix and how far it may be off."""
+    inner = np.array(beta[:-1])
+    values, vectors = np.linalg.eigh(np.diag(alpha) + np.diag(inner, 1) + np.diag(inner, -1))
+    return max(0.0, float(values[-1])), abs(beta[-1] * float(vectors[-1, -1]))
 
 
-def _gram_step(by_col: DataFrame, by_row: DataFrame, x: DataFrame) -> DataFrame:
-    """x' = A^T (A x) for every matrix at once: two joins and two keyed sums.
+def _largest_singular_value(row: np.ndarray, col: np.ndarray, val: np.ndarray, tol: float) -> float:
+    """Lanczos steps on A^T A for one matrix held in memory."""
+    rows, row = np.unique(row, return_inverse=True)
+    cols, col = np.unique(col, return_inverse=True)
+    x = np.random.default_rng(0).normal(size=len(cols))
+    x /= np.linalg.norm(x)
+    before, alpha, beta = np.zeros(len(cols)), [], [0.0]
+    while True:
+        y = np.bincount(row, val * x[col], len(rows))
+        step = np.bincount(col, val * y[row], len(cols)) - beta[-1] * before
+        alpha.append(float(step @ x))
+        step -= alpha[-1] * x
+        beta.append(float(np.linalg.norm(step)))
+        value, error = _top_of(alpha, beta[1:])
+        if error <= tol * value or beta[-1] == 0:
+            return value ** 0.5
+        before, x = x, step / beta[-1]
+
+
+def _by_matrix(values: dict[int, float]) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("matrix_id"))
+
+
+def _distributed_norms(cells: DataFrame, tol: float) -> dict[int, float]:
+    """The same steps for matrices too large for one task, all at once.
 
-    ``by_col`` and ``by_row`` are the cells hash-partitioned by
-    (matrix_id, col) and (matrix_id, row); each keyed sum leaves its result
-    partitioned the way the next join needs, so only the vectors move
-    between tasks, never the matrix.
+    A step is two joins and two keyed sums; only a few numbers per matrix come
+    back to the driver.
     """
-    y = (by_col.join(x.withColumnRenamed("idx", "col"), ["matrix_id", "col"])
-               .groupBy("matrix_id", "row").agg(F.sum(F.col("v") * F.col("x")).alias("y")))
-    return (by_row.join(y, ["matrix_id", "row"])
-                  .groupBy("matrix_id", "col").agg(F.sum(F.col("v") * F.col("y")).alias("x"))
-                  .withColumnRenamed("col", "idx"))
-
-
-def spectral_norm(cells: DataFrame, tol: float = 1e-5, max_steps: int = 256,
-                  steps_per_check: int = 32) -> DataFrame:
-    """Largest singular value per matrix by power iteration on A^T A.
-
-    One step forms x' = A^T (A x); ``sqrt(x . x' / x . x)`` = ||A x|| / ||x||
-    is a lower bound that rises to sigma_max.
-    ``min(sqrt(max row abs sum * max col abs sum), frobenius)`` bounds
-    sigma_max from above.  Steps run in groups of ``steps_per_check``; after
-    each group the vector is checkpointed and one small row per matrix is
-    read to decide: a matrix is settled when its estimate moved by less than
-    ``tol`` relative over the group or meets the upper bound.  Settled
-    matrices drop out of later steps.  Returns ``matrix_id, sigma_max`` for
-    every matrix that has cells.
+    x = staged(cells.select("matrix_id", F.col("col").alias("idx")).distinct()
+                    .withColumn("x", F.pmod(F.xxhash64("matrix_id", "idx"), F.lit(1009)) / 1009.0 - 0.3)
+                    .withColumn("before", F.lit(0.0)), "vectors")
+    norm = {r.matrix_id: r.n for r in x.groupBy("matrix_id").agg(F.sqrt(F.sum(F.col("x") ** 2)).alias("n")).collect()}
+    alpha: dict[int, list[float]] = {m: [] for m in norm}
+    beta: dict[int, list[float]] = {m: [] for m in norm}
+    settled: dict[int, float] = {}
+    x = x.withColumn("x", F.col("x") / _by_matrix(norm)) if norm else x
+    while len(settled) < len(norm):
+        y = (cells.join(x.select("matrix_id", F.col("idx").alias("col"), "x"), ["matrix_id", "col"])
+                  .groupBy("matrix_id", "row").agg(F.sum(F.col("v") * F.col("x")).alias("y")))
+        w = (cells.join(y, ["matrix_id", "row"]).groupBy("matrix_id", F.col("col").alias("idx"))
+                  .agg(F.sum(F.col("v") * F.col("y")).alias("w")))
+        last = {m: (b[-1] if b else 0.0) for m, b in beta.items() if m not in settled}
+        w = staged(w.join(x, ["matrix_id", "idx"])
+                    .withColumn("w", F.col("w") - _by_matrix(last) * F.col("before")), "steps")
+        now = {r.matrix_id: r.a for r in w.groupBy("matrix_id").agg(F.sum(F.col("w") * F.col("x")).alias("a")).collect()}
+        w = w.withColumn("w", F.col("w") - _by_matrix(now) * F.col("x"))
+        for r in w.groupBy("matrix_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("b")).collect():
+            alpha[r.matrix_id].append(now[r.matrix_id])
+            beta[r.matrix_id].append(r.b)
+            value, error = _top_of(alpha[r.matrix_id], beta[r.matrix_id])
+            if error <= tol * value or r.b == 0:
+                settled[r.matrix_id] = value ** 0.5
+        rest = {m: beta[m][-1] for m in now if m not in settled}
+        if rest:
+            x = (w.where(F.col("matrix_id").isin(list(rest)))
+                  .select("matrix_id", "idx", (F.col("w") / _by_matrix(rest)).alias("x"), F.col("x").alias("before")))
+            cells = cells.where(F.col("matrix_id").isin(list(rest)))
+    return settled
+
+
+def spectral_norm(cells: DataFrame, tol: float = 1e-5, task_cells: int = 2_000_000) -> DataFrame:
+    """``matrix_id, sigma_max``: the largest singular value of every matrix that has cells.
+
+    Lanczos steps with a vector normalised every time go on until the largest
+    eigenvalue of A^T A is known to ``tol``; no matrix is returned before.
+    Matrices of up to ``task_cells`` cells are solved whole in a task each;
+    larger ones are spread over all tasks.
     """
-    spark = cells.sparkSession
-    require_checkpoint_dir(spark)
-    a = cells.select("matrix_id", "row", "col", F.col("val").cast("double").alias("v")).checkpoint()
-    row_abs = a.groupBy("matrix_id", "row").agg(F.sum(F.abs("v")).alias("s")) \
-               .groupBy("matrix_id").agg(F.max("s").alias("r"))
-    col_abs = a.groupBy("matrix_id", "col").agg(F.sum(F.abs("v")).alias("s")) \
-               .groupBy("matrix_id").agg(F.max("s").alias("c"))
-    frob = a.groupBy("matrix_id").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("f"))
-    upper = (row_abs.join(col_abs, "matrix_id").join(frob, "matrix_id")
-                    .select("matrix_id", F.least(F.sqrt(F.col("r") * F.col("c")), F.col("f")).alias("upper"))
-                    .checkpoint())
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_col = a.repartition(parts, "matrix_id", "col").checkpoint()
-    by_row = a.repartition(parts, "matrix_id", "row").checkpoint()
-    start = (a.select("matrix_id", F.col("col").alias("idx")).distinct()
-              .withColumn("x", 1.0 + F.pmod(F.xxhash64("matrix_id", "idx"), F.lit(997)) / 997.0))
-    x = _normalised(start).checkpoint()
-    settled = spark.createDataFrame([], "matrix_id long, sigma_max double")
-    active_col, active_row = by_col, by_row
-    previous: dict[int, float] = {}
-    keep: list[int] = []
-    estimate = None
-    steps = 0
-    while steps < max_steps:
-        # Unnormalised steps keep the plan linear (each step reads x once);
-        # values grow by at most sigma_max^2 per step, far from overflow.
-        for _ in range(steps_per_check - 1):
-            x = _gram_step(active_col, active_row, x)
-        x = x.checkpoint()
-        x_next = _gram_step(active_col, active_row, x).checkpoint()
-        steps += steps_per_check
-        rayleigh = (x.join(x_next.withColumnRenamed("x", "x2"), ["matrix_id", "idx"], "left")
-                     .groupBy("matrix_id")
-                     .agg((F.sum(F.col("x") * F.coalesce("x2", F.lit(0.0))) / F.sum(F.col("x") * F.col("x")))
-                          .alias("q")))
-        estimate = (upper.join(rayleigh, "matrix_id")
-                         .select("matrix_id", F.least(F.sqrt(F.greatest("q", F.lit(0.0))), F.col("upper"))
-                                 .alias("sigma_max"), "upper")
-                         .checkpoint())
-        current = {r.matrix_id: (r.sigma_max, r.upper) for r in estimate.collect()}
-        done = [m for m, (s_, u) in current.items()
-                if abs(u - s_) <= tol * u or (m in previous and abs(s_ - previous[m]) <= tol * max(s_, 1e-300))]
-        previous = {m: s_ for m, (s_, _) in current.items()}
-        finished = estimate.where(F.col("matrix_id").isin(done)).select("matrix_id", "sigma_max")
-        settled = settled.unionByName(finished).checkpoint()
-        if len(done) == len(current):
-            return settled
-        keep = [m for m in current if m not in set(done)]
-        active_col = by_col.where(F.col("matrix_id").isin(keep))
-        active_row = by_row.where(F.col("matrix_id").isin(keep))
-        x = _normalised(x_next.where(F.col("matrix_id").isin(keep))).checkpoint()
-    # Step budget spent: the unsettled matrices keep their last lower bound.
-    return settled.unionByName(estimate.where(F.col("matrix_id").isin(keep)).select("matrix_id", "sigma_max"))
+    a = staged(cells.select("matrix_id", "row", "col", F.col("val").cast("double").alias("v")), "cells")
+    sizes = a.groupBy("matrix_id").agg(F.count(F.lit(1)).alias("n"))
+    large = [r.matrix_id for r in sizes.where(F.col("n") > task_cells).select("matrix_id").collect()]
+    is_large = F.col("matrix_id").isin(large) if large else F.lit(False)
+
+    def solve(frame: pd.DataFrame) -> pd.DataFrame:
+        sigma = _largest_singular_value(frame["row"].to_numpy(), frame["col"].to_numpy(), frame["v"].to_numpy(), tol)
+        return pd.DataFrame({"matrix_id": frame["matrix_id"].iloc[:1], "sigma_max": [sigma]})
+
+    schema = "matrix_id long, sigma_max double"
+    norms = a.where(~is_large).groupBy("matrix_id").applyInPandas(solve, schema)
+    if not large:
+        return norms
+    spread = _distributed_norms(a.where(is_large), tol)
+    return norms.unionByName(a.sparkSession.createDataFrame(list(spread.items()), schema))

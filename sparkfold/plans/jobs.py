@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.operators import profiling, records, sequence
+from sparkfold.operators.common import with_row
 from sparkfold.plans.collection import KEYED_FIELDS, current_passengers
 from sparkfold.sources import sinks
 from sparkfold.sources.tables import read_table
@@ -130,11 +131,57 @@ WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND C
 """
 
 
+def sessionized_job_writes(spark: SparkSession, root: str, stall_sec: float = 15.0) -> DataFrame:
+    """Each job's status writes cut into sessions at silences over ``stall_sec`` seconds.
+
+    A job is stuck when it has not ended and its last write lies further back
+    from the newest write of the table than that.
+    """
+    writes = read_table(spark, root, "job_updates").dropDuplicates(["seq"]).select("id", "seq", "written_at", "status")
+    micros = F.unix_micros("written_at")
+    by_job = Window.partitionBy("id").orderBy("written_at", "seq")
+    gap = (micros - F.lag(micros).over(by_job)) / 1e6
+    cut = writes.withColumn("_gap", gap).withColumn(
+        "session", F.sum(F.when(F.col("_gap").isNull() | (F.col("_gap") > stall_sec), 1).otherwise(0)).over(by_job))
+    sessions = cut.groupBy("id", "session").agg(
+        F.count(F.lit(1)).alias("writes"), F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at"),
+        F.coalesce(F.max(F.when(F.col("_gap") <= stall_sec, F.col("_gap"))), F.lit(0.0)).alias("longest_gap_sec"))
+    ended = writes.groupBy("id").agg(F.max_by("status", F.when(F.col("status").isNotNull(), F.col("seq")))
+                                      .isin("finished", "failed").alias("_ended"))
+    joined = with_row(sessions.join(ended, "id"), writes.agg(F.max("written_at").alias("_newest")))
+    following = F.lead("first_at").over(Window.partitionBy("id").orderBy("session"))
+    until = F.coalesce(following, F.when(~F.coalesce("_ended", F.lit(False)), F.col("_newest")))
+    silence = (F.unix_micros(until) - F.unix_micros("last_at")) / 1e6
+    return (joined.withColumns({"silence_sec": silence, "_last": following.isNull()})
+                  .select("id", "session", "writes", "first_at", "last_at", "longest_gap_sec", "silence_sec",
+                          (F.col("_last") & F.coalesce(F.col("silence_sec") > stall_sec, F.lit(False))).alias("stuck")))
+
+
+SESSIONIZED_JOB_WRITES_SQL = f"""
+WITH w AS (SELECT DISTINCT * FROM job_updates),
+g AS (SELECT id, seq, written_at, epoch_us(written_at) - epoch_us(lag(written_at) OVER j) AS gap
+      FROM w WINDOW j AS (PARTITION BY id ORDER BY written_at, seq)),
+c AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 15000000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY id ORDER BY written_at, seq) AS session FROM g),
+s AS (SELECT id, CAST(session AS BIGINT) AS session, count(*) AS writes, min(written_at) AS first_at,
+             max(written_at) AS last_at, coalesce(max(gap) FILTER (WHERE gap <= 15000000), 0) / 1e6 AS longest_gap_sec
+      FROM c GROUP BY ALL),
+n AS (SELECT s.*, lead(first_at) OVER (PARTITION BY s.id ORDER BY session) AS following,
+             CASE WHEN coalesce(status IN ('finished', 'failed'), false) THEN NULL
+                  ELSE (SELECT max(written_at) FROM w) END AS newest
+      FROM s JOIN ({JOB_STATUS_SQL}) AS m USING (id))
+SELECT id, session, writes, first_at, last_at, longest_gap_sec,
+       (epoch_us(coalesce(following, newest)) - epoch_us(last_at)) / 1e6 AS silence_sec,
+       following IS NULL AND coalesce(epoch_us(newest) - epoch_us(last_at) > 15000000, false) AS stuck
+FROM n
+"""
+
+
 def latest_result_version(spark: SparkSession, root: str) -> DataFrame:
     """Highest written result number in the job log and the next result name."""
     results = read_table(spark, root, "job_updates").select("result")
-    number = F.regexp_extract("result", f"^{RESULT_PREFIX}-([0-9]+)$", 1).try_cast("long")
-    latest = (results.where(F.col("result").rlike(f"^{RESULT_PREFIX}-[0-9]+$"))
+    number = F.regexp_extract("result", rf"^{RESULT_PREFIX}-([0-9]+)\z", 1).try_cast("long")
+    latest = (results.where(F.col("result").rlike(rf"^{RESULT_PREFIX}-[0-9]+\z"))
                      .agg(F.max(number).alias("latest_n")))
     return latest.select(
         "latest_n",

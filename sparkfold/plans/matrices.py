@@ -9,13 +9,14 @@ join.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.operators import blocked, generate, matrix, spectral
+from sparkfold.operators import blocked, generate, matrix, report, spectral
 from sparkfold.operators.common import round_half_up
 from sparkfold.session import workspace_root
 from sparkfold.sources import sinks
@@ -442,7 +443,7 @@ def product_work_estimate(spark: SparkSession, root: str) -> DataFrame:
     work = fan.groupBy("pair_id").agg(
         F.sum("pairs").alias("joined_pairs"),
         F.max("pairs").alias("max_pairs"),
-        F.min_by("j", F.struct(-F.col("pairs"), F.col("j"))).alias("busiest_j"))
+        F.min_by(F.when(F.col("pairs") > 0, F.col("j")), F.struct(-F.col("pairs"), F.col("j"))).alias("busiest_j"))
     c = matrix.multiply(pc.a, pc.b, "pair_id").groupBy("pair_id").agg(F.count(F.lit(1)).alias("c_ct"))
     zero = F.lit(0).cast("long")
     return (pc.pairs.select("pair_id").join(work, "pair_id", "left").join(c, "pair_id", "left")
@@ -458,7 +459,7 @@ fan AS (SELECT coalesce(x.pair_id, y.pair_id) AS pair_id, coalesce(x.j, y.j) AS
         FULL JOIN (SELECT pair_id, "row" AS j, count(*) AS b_cells FROM cb GROUP BY ALL) y
         ON x.pair_id = y.pair_id AND x.j = y.j),
 w AS (SELECT pair_id, sum(pairs) AS joined_pairs, max(pairs) AS max_pairs,
-             arg_min(j, (-pairs, j)) AS busiest_j FROM fan GROUP BY pair_id),
+             arg_min(j, (-pairs, j)) FILTER (WHERE pairs > 0) AS busiest_j FROM fan GROUP BY pair_id),
 c AS (SELECT pair_id, count(*) AS c_ct FROM product GROUP BY pair_id)
 SELECT p.pair_id, CAST(coalesce(joined_pairs, 0) AS BIGINT) AS joined_pairs,
        coalesce(max_pairs, 0) AS max_pairs, busiest_j, coalesce(c_ct, 0) AS c_ct
@@ -489,7 +490,7 @@ FROM grid g LEFT JOIN cellmap cm ON g.matrix_id = cm.matrix_id AND g."row" = cm.
 
 def dense_product_rows(spark: SparkSession, root: str) -> DataFrame:
     """Zero-filled rows of the small products (P <= 1000, M <= 10000)."""
-    pc = pair_cells(spark, root)
+    pc = pair_cells(spark, root, where=(F.col("p") <= DENSE_MAX_COLS) & (F.col("m") <= DENSE_MAX_ROWS))
     product = matrix.multiply(pc.a, pc.b, "pair_id")
     shapes = pc.pairs.select("pair_id", F.col("m").alias("n_rows"), F.col("p").alias("n_cols"))
     return matrix.dense_rows(product, shapes, "pair_id", DENSE_MAX_COLS, DENSE_MAX_ROWS)
@@ -520,6 +521,43 @@ def random_matrix_job(spark: SparkSession, root: str, target: str, seed: int = 2
     sinks.replace_partitions(random_matrix(spark, root, seed), target, "matrix_id")
 
 
+def random_square(spark: SparkSession, root: str, seed: int = 20240101) -> DataFrame:
+    """Seeded random N x N cells for every size that the catalog has as a square."""
+    sizes = catalog(spark, root).where(F.col("n_rows") == F.col("n_cols")).select(F.col("n_rows").alias("n")).distinct()
+    cells = generate.random_matrix(generate.square_catalog(sizes), seed)
+    return cells.select(F.col("matrix_id").alias("n"), "row", "col", "val")
+
+
+def random_square_job(spark: SparkSession, root: str, target: str, seed: int = 20240101) -> None:
+    """Generate the square matrices and store them keyed by size, replacing earlier ones."""
+    sinks.replace_partitions(random_square(spark, root, seed), target, "n")
+
+
+def product_row_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Output rows of every product by the cell pairs they combine, heaviest first.
+
+    A row that holds a large share of a product's pairs is what makes one
+    partition of the product slow.
+    """
+    pc = pair_cells(spark, root)
+    b_rows = pc.b.groupBy("pair_id", F.col("row").alias("col")).agg(F.count(F.lit(1)).alias("b_cells"))
+    work = (pc.a.join(b_rows, ["pair_id", "col"], "left").groupBy("pair_id", "row")
+                .agg(F.count(F.lit(1)).alias("a_cells"), F.sum(F.coalesce("b_cells", F.lit(0))).alias("pairs"))
+                .where(F.col("pairs") > 0))
+    total = work.groupBy("pair_id").agg(F.sum("pairs").alias("_total"))
+    return report.ranked_within(work.join(total, "pair_id"), "pair_id", F.desc("pairs"), F.asc("row")).select(
+        "pair_id", "row", "a_cells", "pairs", (F.col("pairs") / F.col("_total")).alias("share"), "rank")
+
+
+PRODUCT_ROW_SKEW_SQL = _CLEAN_CTE + """,
+w AS (SELECT x.pair_id, x."row", count(*) AS a_cells, CAST(sum(coalesce(b_cells, 0)) AS BIGINT) AS pairs
+      FROM ca x LEFT JOIN (SELECT pair_id, "row" AS col, count(*) AS b_cells FROM cb GROUP BY ALL) y
+      ON x.pair_id = y.pair_id AND x.col = y.col GROUP BY ALL HAVING sum(coalesce(b_cells, 0)) > 0)
+SELECT pair_id, "row", a_cells, pairs, pairs / sum(pairs) OVER (PARTITION BY pair_id) AS share,
+       row_number() OVER (PARTITION BY pair_id ORDER BY pairs DESC, "row") AS rank FROM w
+"""
+
+
 def approx_product_nnz(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
     """Estimated non-zero cells per product, without forming any product value.
 
@@ -574,20 +612,19 @@ def multiply_and_record(spark: SparkSession, root: str, nodes: int = 1,
                         out_root: str | None = None) -> DataFrame:
     """Product job: multiply every pair, write each product, append run records.
 
-    Products go to ``out_root/products`` (partitioned by pair_id; a rerun
-    replaces the pairs it writes) and one run record per pair is appended to
-    ``out_root/run_history``.  ``elap_sec`` spans reading the inputs to the
-    end of the statistics, which are computed from the written product so
-    the join runs once.  Without ``out_root`` a folder under the cluster's
-    shared workspace is used.
+    Every run writes its products to the next ``out_root/products-<n>``; the
+    highest number holds the current ones.  One run record per pair is
+    appended to ``out_root/run_history``.  ``elap_sec`` spans reading the
+    inputs to the end of the statistics, which are computed from the written
+    product so the join runs once.  Without ``out_root`` a folder of this
+    ``root`` under the cluster's shared workspace is used.
     """
-    out = (out_root or workspace_root(spark) + "/matmult").rstrip("/")
+    source = hashlib.sha256(root.encode()).hexdigest()[:16]
+    out = (out_root or f"{workspace_root(spark)}/matmult-{source}").rstrip("/")
     started = time.time()
     pc = pair_cells(spark, root)
     product = matrix.multiply(pc.a, pc.b, "pair_id")
-    (product.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pair_id").parquet(f"{out}/products"))
-    written = spark.read.parquet(f"{out}/products").join(pc.pairs.select("pair_id"), "pair_id", "left_semi")
+    written = spark.read.schema(product.schema).parquet(sinks.write_versioned(product, out, "products"))
     summary = _summary(pc, written.select("pair_id", "row", "col", "val")).select(*SUMMARY_COLUMNS)
     staged = f"{out}/staged-summary-{int(started * 1000)}"
     summary.write.mode("errorifexists").parquet(staged)

@@ -64,6 +64,9 @@ def workspace_root(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/sparkfold-work"
 

@@ -17,6 +17,7 @@ header, its names lower-cased.
 from __future__ import annotations
 
 import csv
+import re
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -37,6 +38,7 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 _CHUNK = 4096
+_LONE_CR = re.compile(r"\r(?!\n)")
 
 csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
 
@@ -54,10 +56,17 @@ def parse_records(content: str) -> Iterator[tuple[list[str], bool]]:
     """Yield (fields, ended_with_crlf) for every record of one CSV text."""
     if content.startswith(BOM):
         content = content[1:]
+    # The reader takes a lone CR for a line end; here it is part of the value.
+    kept = None
+    if _LONE_CR.search(content):
+        kept = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in content)
+        content = _LONE_CR.sub(kept, content)
     lines = split_physical_lines(content)
     reader = csv.reader(iter(lines), strict=False)
     for fields in reader:
         last = lines[reader.line_num - 1]
+        if kept:
+            fields = [value.replace(kept, "\r") for value in fields]
         yield (fields if fields else [""]), last.endswith("\r\n")
 
 
@@ -131,11 +140,12 @@ def read_csv(spark, path: str, multi_line: bool = True, mode: str = "PERMISSIVE"
     """Read headed CSV files with Spark's reader: names lower-cased, every value a
     string, blanks kept as ''.  ``multi_line`` allows quoted line breaks but
     makes each file one split; turn it off for large single-line files."""
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("multiLine", multi_line).option("mode", mode)
-          .option("inferSchema", False).option("nullValue", None)
-          .option("emptyValue", "").csv(path))
-    lowered = [c.lower() for c in df.columns]
-    if len(set(lowered)) != len(lowered):
-        raise ValueError(f"header names collide once lower-cased: {df.columns}")
-    return df.toDF(*lowered).fillna("")
+    reader = (spark.read.option("escape", '"').option("multiLine", multi_line).option("mode", mode)
+              .option("inferSchema", False).option("nullValue", None).option("emptyValue", ""))
+    # Spark renames repeated header names, so they are read as a record first.
+    header = reader.option("header", False).csv(path).first()
+    names = [(name or "").lower() for name in header or ()]
+    if len(set(names)) != len(names):
+        raise ValueError(f"header names collide once lower-cased: {list(header)}")
+    df = reader.option("header", True).csv(path)
+    return df.toDF(*[c.lower() for c in df.columns]).fillna("")

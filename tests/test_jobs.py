@@ -81,3 +81,7 @@ def test_profile_job_failure_is_logged(spark):
         J.run_profile_job(spark, f"{work}/missing", f"{work}/results", f"{work}/log", "job-x")
     state = J.merged_status(spark.read.parquet(f"{work}/log")).collect()[0]
     assert state.status == "failed"
+
+
+def test_sessionized_job_writes(spark, root):
+    assert_same(J.sessionized_job_writes(spark, root), root, J.SESSIONIZED_JOB_WRITES_SQL)

@@ -7,6 +7,7 @@ import pytest
 
 from sparkfold.plans import manifest as M
 from sparkfold.plans.collection import FIELDS, KEY, KEYED_FIELDS
+from sparkfold.sources import csv_text
 from sparkfold.sources.csv_text import parse_records
 from tests.conftest import rows_of
 
@@ -174,3 +175,16 @@ def test_upsert_and_replace(spark, root):
             assert tuple(row[c] for c in KEYED_FIELDS) == stored[pid]
     replaced = {r.passengerid for r in M.passengers_to_replace(spark, root).collect()}
     assert replaced == set(stored) & set(latest)
+
+
+def test_lone_carriage_returns_stay_in_the_value():
+    # Text made up for the test: a CR inside an unquoted field, in quotes and at the end.
+    text = 'id,name\r\nx\ry,2\r\n3,"a\rb"\nx,2\r'
+    assert [fields for fields, _ in csv_text.parse_records(text)] == [
+        ["id", "name"], ["x\ry", "2"], ["3", "a\rb"], ["x", "2\r"]]
+
+
+def test_read_csv_refuses_colliding_names(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,Age,age\n1,2,3\n")
+    with pytest.raises(ValueError):
+        csv_text.read_csv(spark, str(tmp_path / "a.csv"))

@@ -100,17 +100,46 @@ def test_random_matrix_laws(spark, root):
         assert abs(counts.get(r.matrix_id, 0) - e) <= 4 * math.sqrt(e) + 5
 
 
-def test_spectral_norm(spark):
+@pytest.mark.parametrize("task_cells", [2_000_000, 3])
+def test_spectral_norm(spark, task_cells):
     rng = np.random.default_rng(3)
-    mats = {7: rng.integers(-5, 5, size=(6, 4)), 8: np.diag([3, -9, 2])}
+    mats = {7: rng.integers(-5, 5, size=(6, 4)), 8: np.diag([3, -9, 2]),
+            9: np.array([[300, 100], [100, -200]]), 10: np.diag([5000, 4999, 1])}
+    if task_cells > 3:
+        mats[11] = rng.integers(3, 10, size=(60, 60))
     rows = [(m, i + 1, j + 1, int(v)) for m, d in mats.items() for (i, j), v in np.ndenumerate(d) if v]
     cells = spark.createDataFrame(rows, "matrix_id long, row long, col long, val long")
-    got = {r.matrix_id: r.sigma_max for r in spectral.spectral_norm(cells).collect()}
+    got = {r.matrix_id: r.sigma_max for r in spectral.spectral_norm(cells, task_cells=task_cells).collect()}
+    assert got.keys() == mats.keys()
     for m, d in mats.items():
         want = np.linalg.svd(d.astype(float), compute_uv=False)[0]
         assert abs(got[m] - want) <= 1e-3 * want
 
 
+def test_one_cell_against_a_long_row_is_spread(spark):
+    a = spark.createDataFrame([(1, 1, 1, 2)], "pair_id long, row long, col long, val long")
+    b = spark.range(1, 1001).selectExpr("1L pair_id", "1L row", "id col", "id val")
+    rows = {(r.row, r.col, r.val) for r in matrix.multiply(a, b, hot_pairs=100).collect()}
+    assert rows == {(1, k, 2 * k) for k in range(1, 1001)}
+    hot = b.withColumn("_b_parts", F.lit(100)).withColumn("_a_parts", F.lit(1))
+    assert matrix._dealt(hot, "col", "_b_parts", "_a_parts").select("_b_parts_no").distinct().count() > 50
+
+
+def test_random_square(spark, root):
+    cells = X.random_square(spark, root)
+    assert cells.rdd.getNumPartitions() >= 1
+    assert generate.random_draws(generate.square_catalog(spark.range(100, 101).toDF("n")), 1).count() == 1948
+    counts = {r.n: r["count"] for r in cells.groupBy("n").count().collect()}
+    for n, count in counts.items():
+        k = 0.95 * round(math.log2(n) ** 4)
+        e = -n * n * math.expm1(-k / (n * n))
+        assert abs(count - e) <= 4 * math.sqrt(e) + 5
+
+
+def test_product_row_skew(spark, root):
+    assert_same(X.product_row_skew(spark, root), root, X.PRODUCT_ROW_SKEW_SQL)
+
+
 def test_spectral_norm_table(spark, root):
     rows = X.spectral_norm(spark, root).collect()
     maxabs = dict(sql_rows(root, X._CLEAN_CTE + "SELECT matrix_id, max(abs(val)) FROM clean GROUP BY ALL"))
@@ -134,7 +163,7 @@ def test_multiply_and_record(spark, root):
     assert {r.nodes for r in recs.collect()} == {3}
     X.multiply_and_record(spark, root, nodes=1, out_root=out)
     assert spark.read.parquet(f"{out}/run_history").count() == 2 * summary.count()
-    assert rows_of(spark.read.parquet(f"{out}/products").select("pair_id", "row", "col", "val")) == \
+    assert rows_of(spark.read.parquet(f"{out}/products-2").select("pair_id", "row", "col", "val")) == \
         rows_of(X.multiply_pairs(spark, root))
 
 

@@ -62,6 +62,22 @@ def test_global_position_many_partitions(spark):
     assert got == [(k, i) for i, k in enumerate(range(0, 5000, 7))]
 
 
+def test_global_position_many_values(spark):
+    from sparkfold.operators.ranking import global_position
+    df = spark.range(500_000).selectExpr("id * 3 AS k")
+    got = global_position(df, "k")
+    assert got.count() == 500_000
+    assert got.where("position * 3 <> k").count() == 0
+
+
+def test_node_count_without_timed_runs_has_no_line(spark):
+    from sparkfold.operators.report import scaling_exponents
+    runs = spark.createDataFrame([(1, 10, 5, 2.0), (1, 20, 9, 4.0), (2, 10, 5, None)],
+                                 "nodes long, n long, a_ct long, elap_sec double")
+    got = {r.nodes: (r.points, r.slope is None) for r in scaling_exponents(runs).collect()}
+    assert got == {1: (2, False), 2: (0, True)}
+
+
 def test_quantiles(spark, root):
     got = R.approx_elapsed_quantiles(spark, root).collect()
     groups = {}
