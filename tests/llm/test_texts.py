@@ -124,7 +124,9 @@ def test_repeated_passage_stays_once(spark, docs):
     texts = {r.doc_id: r.text for r in got.collect()}
     assert texts[50] == made[0][1]
     for i in range(1, 5):
-        assert texts[50 + i] == made[i][1].replace(passage + "\n", "")
+        left = made[i][1].replace(passage + "\n", "")
+        # The extra line of document 51 is repeated in 53, right before the passage.
+        assert texts[50 + i] == (left.replace("extra line\n", "") if i == 3 else left)
     for i, text in enumerate(ODD):
         assert texts[i] == text
 
