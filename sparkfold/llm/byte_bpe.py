@@ -125,7 +125,7 @@ class ByteBpe:
         table = MergeTable(ranks)
         self._pieces = table.pieces
         self._words = WordTable(lambda words: merge_words(
-            [word.encode("utf-8", "surrogatepass") for word in words], table))
+            [word.encode("utf-8", "surrogatepass") for word in words], table), MAX_WORDS // 3)
         self._spaced = WordTable(self._encode_spaced)
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
