@@ -50,10 +50,13 @@ def random_draws(catalog: DataFrame, seed: int, chunk: int = DEFAULT_CHUNK,
         (_uniform(seed, "v", 2 * F.col("elem_range")) - F.col("elem_range")).alias("val"))
 
 
-def square_catalog(sizes: DataFrame, size: str = "n", elem_range: int = 10) -> DataFrame:
-    """Catalog rows of the size-scaling workload: log2(N)^4 draws on N x N, from N alone."""
+def square_catalog(sizes: DataFrame, size: str = "n", elem_range: int = 10, key: str | None = None) -> DataFrame:
+    """Catalog rows of the size-scaling workload: log2(N)^4 draws on N x N, from N alone.
+
+    ``key`` names the column of matrix ids where one size has several matrices.
+    """
     n = F.col(size).cast("long")
-    return sizes.select(n.alias("matrix_id"), n.alias("n_rows"), n.alias("n_cols"),
+    return sizes.select(F.col(key or size).cast("long").alias("matrix_id"), n.alias("n_rows"), n.alias("n_cols"),
                         F.lit(elem_range).cast("long").alias("elem_range"),
                         round_half_up(F.pow(F.log2(n), F.lit(4.0))).alias("target_draws"))
 

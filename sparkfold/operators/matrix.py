@@ -14,6 +14,8 @@ to a shuffled join by itself.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,3 +161,30 @@ def dense_rows(cells: DataFrame, shapes: DataFrame, key: str = "matrix_id",
                                         .otherwise(F.array().cast("array<long>")).alias("values"))
                   .withColumn("line", F.concat(F.array_join(F.col("values").cast("array<string>"), ","),
                                                F.when(F.size("values") > 0, F.lit(",")).otherwise(F.lit("")))))
+
+
+def similar_columns(cells: DataFrame, min_cosine: float = 0.5, key: str = "matrix_id") -> DataFrame:
+    """Pairs of columns whose cosine is at least ``min_cosine`` (above 0), compared exactly.
+
+    The dot products are the product of the transposed matrix with the matrix
+    itself, so only columns that share a row ever meet.
+    """
+    limit = Fraction(str(min_cosine))
+    if limit <= 0:
+        raise ValueError("min_cosine must be above 0")
+    turned = cells.select(key, F.col("col").alias("row"), F.col("row").alias("col"), "val")
+    dots = (multiply(turned, cells.select(key, "row", "col", "val"), key)
+            .where((F.col("row") < F.col("col")) & (F.col("val") > 0))
+            .select(key, F.col("row").alias("col_a"), F.col("col").alias("col_b"), F.col("val").alias("dot")))
+    squares = cells.groupBy(key, "col").agg(F.sum(F.col("val") * F.col("val")).alias("sq"))
+    joined = (dots.join(squares.select(key, F.col("col").alias("col_a"), F.col("sq").alias("sq_a")), [key, "col_a"])
+                  .join(squares.select(key, F.col("col").alias("col_b"), F.col("sq").alias("sq_b")), [key, "col_b"]))
+
+    def scaled(x: str, y: str, factor: int) -> Column:
+        whole = "decimal(38,0)"
+        return F.col(x).cast(whole) * F.col(y).cast(whole) * F.lit(factor).cast(whole)
+
+    near = scaled("dot", "dot", limit.denominator ** 2) >= scaled("sq_a", "sq_b", limit.numerator ** 2)
+    return joined.where(near).select(
+        key, "col_a", "col_b", "dot",
+        (F.col("dot") / (F.sqrt(F.col("sq_a").cast("double")) * F.sqrt(F.col("sq_b").cast("double")))).alias("cosine"))

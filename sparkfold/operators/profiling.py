@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.operators.common import with_row
+
 
 def fields(df: DataFrame) -> list[str]:
     """Field names in stored order (the whole schema, not one record's keys)."""
@@ -106,3 +108,64 @@ def approx_cardinality(df: DataFrame, field_names: Sequence[str], lg_k: int = 16
     sketch = df.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)), F.lit(0))
                       .cast("double").alias(c) for c in field_names])
     return sketch.unpivot([], list(field_names), "field", "approx_distinct")
+
+
+def associations(df: DataFrame, field_names: Sequence[str]) -> DataFrame:
+    """Mutual information of every two fields, and its share of each one's entropy.
+
+    The counts ``c`` of a field's values (or of two fields' value pairs) among
+    ``n`` records give the entropy ``ln n - sum(c ln c) / n``, so one keyed
+    count of single and paired values is all that is shuffled.
+    """
+    names = sorted(field_names)
+    value = {name: F.col(name).cast("string") for name in names}
+    combined = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b"), value[a].alias("x"), value[b].alias("y"))
+        for a in names for b in names if a <= b]))
+    counts = df.select(combined.alias("v")).groupBy("v.field_a", "v.field_b", "v.x", "v.y").count()
+    entropy = F.ln(F.sum("count")) - F.sum(F.col("count") * F.ln("count")) / F.sum("count")
+    spread = counts.groupBy("field_a", "field_b").agg(
+        F.count(F.lit(1)).alias("value_pairs"),
+        F.when(F.count(F.lit(1)) > 1, entropy).otherwise(F.lit(0.0)).alias("h"))
+    own = spread.where(F.col("field_a") == F.col("field_b"))
+    joined = (spread.where(F.col("field_a") != F.col("field_b"))
+                    .join(own.select("field_a", F.col("h").alias("h_a")), "field_a")
+                    .join(own.select("field_b", F.col("h").alias("h_b")), "field_b"))
+    shared = F.when((F.col("h_a") == 0) | (F.col("h_b") == 0), F.lit(0.0)).otherwise(
+        F.greatest(F.lit(0.0), F.col("h_a") + F.col("h_b") - F.col("h")))
+    return joined.withColumn("mutual_info", shared).select(
+        "field_a", "field_b", "value_pairs", "mutual_info",
+        *[F.when(F.col(h) > 0, F.col("mutual_info") / F.col(h)).alias(name)
+          for h, name in (("h_a", "a_explained"), ("h_b", "b_explained"))])
+
+
+def profile_history(writes: DataFrame, key: str, order: str, field_names: Sequence[str], period: str,
+                    min_n: int = 2) -> DataFrame:
+    """The profile of the records current at the end of every period with writes.
+
+    A record counts for its values from the period it takes effect in and
+    against them from the one that replaces it.  Adding up those changes gives
+    every snapshot, so no snapshot's records are ever formed.
+    """
+    values = F.struct(*[F.col(name).cast("string").alias(name) for name in field_names])
+    last = writes.groupBy(key, period).agg(F.max(order).alias("_order"), F.max_by(values, F.col(order)).alias("_new"))
+    # A key has at most one row per period here, however often it was written.
+    by_key = Window.partitionBy(key).orderBy(period)
+    earlier = F.max("_order").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    effective = (last.withColumn("_earlier", earlier)
+                     .where(F.col("_earlier").isNull() | (F.col("_order") > F.col("_earlier")))
+                     .withColumn("_old", F.lag("_new").over(by_key)))
+    changes = effective.select(period, F.explode(F.array(
+        *[F.struct(F.lit(name).alias("field"), F.col("_new")[name].alias("val"), F.lit(1).alias("change"))
+          for name in field_names],
+        *[F.struct(F.lit(name).alias("field"), F.col("_old")[name].alias("val"),
+                   F.when(F.col("_old").isNull(), 0).otherwise(-1).alias("change")) for name in field_names])).alias("c"))
+    net = changes.groupBy(period, "c.field", "c.val").agg(F.sum("c.change").alias("change")).where(F.col("change") != 0)
+    by_value = Window.partitionBy("field", "val").orderBy(period)
+    counts = net.select("field", "val", F.col(period).alias("_from"), "change",
+                        F.sum("change").over(by_value).alias("count"), F.lead(period).over(by_value).alias("_until"))
+    periods = writes.agg(F.array_sort(F.collect_set(period)).alias("_periods"))
+    lasting = F.filter("_periods", lambda p: (p >= F.col("_from")) & (F.col("_until").isNull() | (p < F.col("_until"))))
+    return (with_row(min_count(counts, min_n), periods).withColumn(period, F.explode(lasting))
+            .select(period, "field", "val", "count", F.when(F.col(period) == F.col("_from"), F.col("count") - F.col("change"))
+                    .otherwise(F.col("count")).alias("previous_count")))

@@ -210,3 +210,48 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
 CUSTOMER_PROFILE_SQL = "SELECT field, val, count FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS field, CAST({c} AS VARCHAR) AS val, count(*) AS count FROM customer GROUP BY {c}"
     for c in CUSTOMER_FIELDS) + "\n) AS p WHERE count >= 2"
+
+
+def field_associations(spark: SparkSession, root: str) -> DataFrame:
+    """How much each field of the current records tells about each other one."""
+    return profiling.associations(current_passengers(spark, root, [*FIELDS]).select(*FIELDS), FIELDS)
+
+
+def _association_sql(a: str, b: str) -> str:
+    return f"""
+SELECT '{a}' AS field_a, '{b}' AS field_b, count(*) AS value_pairs,
+       sum(c / n * ln(c * n / (ca * cb))) AS mutual_info,
+       sum(c / n * ln(c * n / (ca * cb))) / nullif(-sum(c / n * ln(ca / n)), 0) AS a_explained,
+       sum(c / n * ln(c * n / (ca * cb))) / nullif(-sum(c / n * ln(cb / n)), 0) AS b_explained
+FROM (SELECT c, sum(c) OVER (PARTITION BY x)::DOUBLE AS ca, sum(c) OVER (PARTITION BY y)::DOUBLE AS cb,
+             sum(c) OVER ()::DOUBLE AS n
+      FROM (SELECT {a} AS x, {b} AS y, count(*) AS c FROM cur GROUP BY ALL) AS v) AS t
+HAVING count(*) > 0"""
+
+
+FIELD_ASSOCIATIONS_SQL = _CURRENT_CTE + "\nUNION ALL\n".join(
+    _association_sql(a, b) for a in sorted(FIELDS) for b in sorted(FIELDS) if a < b)
+
+
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """The value profile as it stood at the end of every month with writes."""
+    log = read_table(spark, root, "passengers").select(KEY, ORDER, "loaded_at", *FIELDS)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    return profiling.profile_history(log.withColumn("month", F.trunc(day, "month").cast("date")).drop("loaded_at"),
+                                     KEY, ORDER, KEYED_FIELDS, "month")
+
+
+PROFILE_HISTORY_SQL = """
+WITH m AS (SELECT month, lag(month) OVER (ORDER BY month) AS earlier
+           FROM (SELECT DISTINCT date_trunc('month', loaded_at) AS month FROM passengers) AS d),
+snap AS (SELECT * FROM (
+  SELECT m.month, p.*, row_number() OVER (PARTITION BY m.month, passengerid ORDER BY load_seq DESC) AS rn
+  FROM m JOIN passengers p ON p.loaded_at < m.month + INTERVAL 1 MONTH) AS w WHERE rn = 1),
+c AS (""" + "\nUNION ALL\n".join(
+    f"SELECT month, '{c}' AS field, {c} AS val, count(*) AS count FROM snap GROUP BY month, {c}"
+    for c in KEYED_FIELDS) + """)
+SELECT CAST(c.month AS DATE) AS month, c.field, c.val, c.count, coalesce(b.count, 0) AS previous_count
+FROM c JOIN m USING (month)
+LEFT JOIN c AS b ON b.month = m.earlier AND b.field = c.field AND b.val IS NOT DISTINCT FROM c.val
+WHERE c.count >= 2
+"""

@@ -15,12 +15,13 @@ from sparkfold.operators.common import with_row
 from sparkfold.plans.collection import FIELDS, KEY, KEYED_FIELDS, current_passengers
 from sparkfold.sources import csv_text
 from sparkfold.sources.sinks import replace_collection, write_new_collection
+from sparkfold.sources.staging import staged
 from sparkfold.sources.tables import read_table
 
 
-def manifest_records(spark: SparkSession, root: str) -> DataFrame:
+def manifest_records(spark: SparkSession, root: str, table: str = "manifest_files") -> DataFrame:
     """Every CSV record of every uploaded file, header included (record_no 0)."""
-    files = read_table(spark, root, "manifest_files")
+    files = read_table(spark, root, table)
     return csv_text.parse_csv_column(files, carry=["uploaded_at"])
 
 
@@ -66,9 +67,9 @@ def manifest_row_issues(spark: SparkSession, root: str) -> DataFrame:
                 .select("file_id", "record_no", "issue", "n_fields", "n_header"))
 
 
-def _all_header_names(recs: DataFrame) -> DataFrame:
+def _all_header_names(headers: DataFrame) -> DataFrame:
     """One row: the sorted union of every file's lower-cased header names."""
-    names = recs.where(F.col("record_no") == 0).select(F.explode("header").alias("name"))
+    names = headers.select(F.explode("header").alias("name"))
     return names.agg(F.array_sort(F.collect_set("name")).alias("all_names"))
 
 
@@ -88,7 +89,7 @@ def manifest_header_audit(spark: SparkSession, root: str) -> DataFrame:
         F.min_by(F.struct("header", "crlf"), "record_no").alias("_head"),
         F.max("record_no").alias("n_records"))
     # The union of names is one small row (distinct header names), broadcast to every file.
-    names = _all_header_names(recs)
+    names = _all_header_names(per_file.select("_head.header"))
     first_copy = files.groupBy("_digest", "_len").agg(F.min("file_id").alias("_first"))
     joined = with_row(files.join(per_file, "file_id", "left")
                            .join(first_copy, ["_digest", "_len"], "left"), names)
@@ -134,12 +135,12 @@ def profile_manifest_records(spark: SparkSession, root: str) -> DataFrame:
                    .select("field", F.coalesce(F.try_element_at("fields", F.col("_i") + 1),
                                                F.lit("")).alias("val"))
                    .groupBy("field", "val").agg(F.count(F.lit(1)).alias("count")))
-    per_file = data.groupBy("file_id").agg(F.first("header").alias("header"),
-                                           F.count(F.lit(1)).alias("n"))
-    names = _all_header_names(recs)
+    per_file = recs.groupBy("file_id").agg(F.first("header").alias("header"),
+                                           F.count_if(F.col("record_no") > 0).alias("n"))
+    names = _all_header_names(per_file)
     absent = (with_row(per_file, names)
                       .select(F.explode(F.array_except("all_names", "header")).alias("field"), "n")
-                      .groupBy("field").agg(F.sum("n").alias("count"))
+                      .groupBy("field").agg(F.sum("n").alias("count")).where(F.col("count") > 0)
                       .select("field", F.lit(None).cast("string").alias("val"), "count"))
     counts = present.unionByName(absent)
     return profiling.min_count(counts, 2).select("field", "val", F.col("count").cast("long"))
@@ -150,3 +151,51 @@ def passengers_to_replace(spark: SparkSession, root: str) -> DataFrame:
     ids = _loadable(manifest_records(spark, root)).select(KEY)
     current = current_passengers(spark, root, [KEY, "load_seq", *FIELDS]).select(KEY, "load_seq", *FIELDS)
     return records.lookup(current, KEY, ids)
+
+
+def manifest_load_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What each waiting file would do to the stored records: add, change or leave them the same.
+
+    Every file is compared by itself; its last record of an id counts.  Files
+    with colliding header names have no rows here; ``staged_load_report`` lists
+    them with the names.
+    """
+    waiting = records.latest_per_key(_loadable(manifest_records(spark, root, "staged_files")), ["file_id", KEY], "record_no")
+    stored = current_passengers(spark, root, [*FIELDS]).select(KEY, F.struct(*FIELDS).alias("_stored"))
+    joined = waiting.join(stored, KEY, "left")
+    differing = F.filter(F.array(*[F.when(~F.col(name).eqNullSafe(F.col("_stored")[name]), F.lit(name))
+                                   for name in sorted(FIELDS)]), lambda name: name.isNotNull())
+    new = F.col("_stored").isNull()
+    changed = F.when(new, F.array().cast("array<string>")).otherwise(differing)
+    return joined.select("file_id", KEY, F.when(new, "add").when(F.size(changed) > 0, "change").otherwise("same").alias("action"),
+                         changed.alias("changed_fields"))
+
+
+def staged_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """What becomes of every record of the waiting files when all are loaded into an empty collection.
+
+    A file with colliding header names is rejected whole and lists them.
+    """
+    files = read_table(spark, root, "staged_files").select("file_id", "file_name")
+    header = F.col("header")
+    repeated = F.array_sort(F.array_distinct(F.filter(
+        header, lambda name: F.size(F.filter(header, lambda other: other == name)) > 1)))
+    recs = staged(manifest_records(spark, root, "staged_files").select(
+        "file_id", "record_no", "uploaded_at", "colliding", F.when(F.col("record_no") == 0, repeated).alias("clashing"),
+        (F.size("fields") - F.size("header")).alias("extra"),
+        F.coalesce(csv_text.field_by_name(KEY), F.lit("")).alias(KEY)), "staged-records")
+    data, accepted = F.col("record_no") > 0, ~F.col("colliding")
+    blank = F.col(KEY) == ""
+    per_file = recs.groupBy("file_id").agg(
+        F.max("clashing").alias("clashing"), F.count_if(data).alias("records"),
+        F.count_if(data & (F.col("extra") < 0)).alias("short_records"),
+        F.count_if(data & (F.col("extra") > 0)).alias("long_records"),
+        F.count_if(data & accepted & blank).alias("blank_key"),
+        F.count_if(data & accepted & ~blank).alias("_keyed"))
+    last = recs.where(data & accepted & ~blank).groupBy(KEY).agg(
+        F.max(F.struct("uploaded_at", "file_id", "record_no")).alias("_last"))
+    stored = last.groupBy("_last.file_id").agg(F.count(F.lit(1)).alias("stored"))
+    counts = files.join(per_file, "file_id", "left").join(stored, "file_id", "left").fillna(0)
+    return counts.select("file_id", "file_name", F.coalesce("clashing", F.array().cast("array<string>")).alias("clashing"),
+                         "records", "short_records", "long_records", "blank_key",
+                         (F.col("_keyed") - F.col("stored")).alias("superseded"), "stored")

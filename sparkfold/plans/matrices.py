@@ -20,6 +20,7 @@ from sparkfold.operators import blocked, generate, matrix, report, spectral
 from sparkfold.operators.common import round_half_up
 from sparkfold.session import workspace_root
 from sparkfold.sources import sinks
+from sparkfold.sources.staging import staged
 from sparkfold.sources.tables import read_table
 
 # Largest matrices printed densely: columns and rows.
@@ -608,6 +609,11 @@ def spectral_norm(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the product job
 
+def _product_folder(spark: SparkSession, root: str, out_root: str | None) -> str:
+    source = hashlib.sha256(root.encode()).hexdigest()[:16]
+    return (out_root or f"{workspace_root(spark)}/matmult-{source}").rstrip("/")
+
+
 def multiply_and_record(spark: SparkSession, root: str, nodes: int = 1,
                         out_root: str | None = None) -> DataFrame:
     """Product job: multiply every pair, write each product, append run records.
@@ -619,19 +625,96 @@ def multiply_and_record(spark: SparkSession, root: str, nodes: int = 1,
     product so the join runs once.  Without ``out_root`` a folder of this
     ``root`` under the cluster's shared workspace is used.
     """
-    source = hashlib.sha256(root.encode()).hexdigest()[:16]
-    out = (out_root or f"{workspace_root(spark)}/matmult-{source}").rstrip("/")
+    out = _product_folder(spark, root, out_root)
     started = time.time()
     pc = pair_cells(spark, root)
     product = matrix.multiply(pc.a, pc.b, "pair_id")
     written = spark.read.schema(product.schema).parquet(sinks.write_versioned(product, out, "products"))
     summary = _summary(pc, written.select("pair_id", "row", "col", "val")).select(*SUMMARY_COLUMNS)
-    staged = f"{out}/staged-summary-{int(started * 1000)}"
-    summary.write.mode("errorifexists").parquet(staged)
+    summary = staged(summary, "product-summary")
     elapsed = round(time.time() - started, 2)
     now_ms = int(time.time() * 1000)
-    records = spark.read.parquet(staged).select(
+    records = summary.select(
         "pair_id", F.lit(nodes).cast("long").alias("nodes"), F.lit(elapsed).alias("elap_sec"),
         F.lit(now_ms).cast("long").alias("time"), *SUMMARY_COLUMNS[1:])
     sinks.append_collection(records, f"{out}/run_history")
     return records
+
+
+def size_sweep(spark: SparkSession, root: str, seed: int = 20240101, nodes: int = 1,
+               out_root: str | None = None) -> DataFrame:
+    """Scaling benchmark: generate two N x N matrices per square pair, multiply them, record the run.
+
+    The matrices follow from the size, the pair and the seed.  Every product is
+    timed by itself, apart from the generation, so the pairs of the catalog run
+    one after the other.  Matrices and products go to the next numbered folder
+    beneath ``out_root``, the run records to its ``run_history``.
+    """
+    out = _product_folder(spark, root, out_root)
+    square = pairs(spark, root).where(_is_square()).select("pair_id", "m", "n", "p")
+    sides = square.select("pair_id", "n", F.explode(F.array(F.lit(0), F.lit(1))).alias("side"))
+    wanted = generate.square_catalog(sides.withColumn("id", 2 * F.col("pair_id") + F.col("side")), key="id")
+    generated = generate.random_matrix(wanted, seed).select(
+        F.floor(F.col("matrix_id") / 2).cast("long").alias("pair_id"),
+        F.when(F.pmod("matrix_id", F.lit(2)) == 0, "a").otherwise("b").alias("side"), "row", "col", "val")
+    cells = spark.read.schema(generated.schema).parquet(sinks.write_versioned(generated, out, "sweep-matrices"))
+    a, b = (cells.where(F.col("side") == side).drop("side") for side in "ab")
+
+    target = sinks.next_version_path(spark, out, "sweep-products")
+    timed = []
+    for pair_id in sorted(row.pair_id for row in square.select("pair_id").collect()):
+        started = time.time()
+        one = F.col("pair_id") == pair_id
+        # Uniform draws have no hot inner index, so the plain join does.
+        matrix.multiply(a.where(one), b.where(one), hot_pairs=None).drop("pair_id").write.parquet(f"{target}/pair_id={pair_id}")
+        timed.append((pair_id, nodes, time.time() - started, int(time.time() * 1000)))
+    product = (spark.read.schema(a.schema).parquet(target) if timed else a.limit(0)).select("pair_id", "row", "col", "val")
+
+    times = spark.createDataFrame(timed, "pair_id long, nodes long, elap_sec double, time long")
+    summary = _summary(PairCells(square, a, b), product)
+    records = staged(times.join(summary, "pair_id").select(*times.columns, *SUMMARY_COLUMNS[1:]), "size-sweep")
+    sinks.append_collection(records, f"{out}/run_history")
+    return records.drop("m", "p")
+
+
+# ---------------------------------------------------------------- comparisons
+
+def product_time_vs_work(spark: SparkSession, root: str) -> DataFrame:
+    """Measured times of the catalogued products next to what their joined cell pairs explain."""
+    runs = read_table(spark, root, "product_runs").dropDuplicates(["product_run_id"])
+    pc = pair_cells(spark, root)
+    work = matrix.inner_fanout(pc.a, pc.b, "pair_id").groupBy("pair_id").agg(F.sum("pairs").alias("joined_pairs"))
+    known = pc.pairs.select("pair_id").join(work, "pair_id", "left").select(
+        "pair_id", F.coalesce("joined_pairs", F.lit(0)).cast("long").alias("joined_pairs"))
+    means = report.mean_elapsed(runs, size="pair_id").join(known, "pair_id", "left")
+    return report.against_work(means).select("pair_id", "nodes", "runs", "timed", "mean_sec", "joined_pairs",
+                                             "expected_sec", "ratio")
+
+
+PRODUCT_TIME_VS_WORK_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM product_runs),
+t AS (SELECT pair_id, nodes, count(*) AS runs, count(elap_sec) AS timed, avg(elap_sec) AS mean_sec FROM r GROUP BY ALL),
+j AS (SELECT t.*, joined_pairs FROM t LEFT JOIN ({PRODUCT_WORK_ESTIMATE_SQL}) AS w USING (pair_id)),
+f AS (SELECT nodes, regr_slope(ln(mean_sec), ln(joined_pairs)) AS slope,
+             regr_intercept(ln(mean_sec), ln(joined_pairs)) AS intercept
+      FROM (SELECT * FROM j WHERE mean_sec > 0 AND joined_pairs > 0) AS u
+      GROUP BY nodes HAVING count(DISTINCT joined_pairs) > 1),
+e AS (SELECT j.*, CASE WHEN mean_sec > 0 AND joined_pairs > 0 THEN exp(intercept + slope * ln(joined_pairs)) END
+             AS expected_sec FROM j LEFT JOIN f USING (nodes))
+SELECT pair_id, nodes, runs, timed, mean_sec, joined_pairs, expected_sec, mean_sec / expected_sec AS ratio FROM e
+"""
+
+
+def similar_columns(spark: SparkSession, root: str, min_cosine: float = 0.5) -> DataFrame:
+    """Column pairs of every stored matrix that point in nearly the same direction."""
+    return matrix.similar_columns(clean_cells(spark, root), min_cosine)
+
+
+SIMILAR_COLUMNS_SQL = _CLEAN_CTE + """,
+s AS (SELECT matrix_id, col, sum(val * val) AS sq FROM clean GROUP BY ALL),
+d AS (SELECT x.matrix_id, x.col AS col_a, y.col AS col_b, sum(x.val * y.val) AS dot FROM clean x JOIN clean y
+      ON x.matrix_id = y.matrix_id AND x."row" = y."row" AND x.col < y.col GROUP BY ALL)
+SELECT d.matrix_id, col_a, col_b, CAST(dot AS BIGINT) AS dot, dot / (sqrt(a.sq) * sqrt(b.sq)) AS cosine
+FROM d JOIN s a ON a.matrix_id = d.matrix_id AND a.col = col_a JOIN s b ON b.matrix_id = d.matrix_id AND b.col = col_b
+WHERE dot > 0 AND 4 * dot * dot >= a.sq * b.sq
+"""

@@ -87,3 +87,22 @@ def test_approx_top_values(spark, root):
             assert key not in got
     for key, a in got.items():
         assert abs(a - exact[key]) <= 0.001 * n
+
+
+def test_field_associations(spark, root, odd_root):
+    for folder in (root, odd_root):
+        df = C.field_associations(spark, folder)
+        assert df.count() == 45
+        assert_same(df, folder, C.FIELD_ASSOCIATIONS_SQL)
+
+
+def test_profile_history(spark, root, odd_root):
+    for folder in (root, odd_root):
+        assert_same(C.profile_history(spark, folder), folder, C.PROFILE_HISTORY_SQL)
+
+
+def test_profile_history_ends_at_the_current_profile(spark, root):
+    history = C.profile_history(spark, root).collect()
+    last = max(r.month for r in history)
+    assert {(r.field, r.val, r["count"]) for r in history if r.month == last} == \
+        {tuple(r) for r in C.profile_collection(spark, root).collect()}

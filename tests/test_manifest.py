@@ -188,3 +188,53 @@ def test_read_csv_refuses_colliding_names(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,Age,age\n1,2,3\n")
     with pytest.raises(ValueError):
         csv_text.read_csv(spark, str(tmp_path / "a.csv"))
+
+
+def waiting(root):
+    """``file_id, file_name, uploaded_at, header, records by name`` of every waiting file."""
+    con = duckdb.connect()
+    for file_id, name, uploaded, content in con.sql(
+            f"SELECT file_id, file_name, uploaded_at, content FROM read_parquet('{root}/staged_files.parquet')").fetchall():
+        recs = brute_parse(content)[0] or [[]]
+        yield file_id, name, uploaded, [h.lower() for h in recs[0]], recs[1:]
+
+
+def _value(header, rec, name):
+    return (rec + [""] * len(header))[header.index(name)] if name in header else None
+
+
+@pytest.mark.parametrize("folder", ["root", "odd_root"])
+def test_staged_load_report(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    last, want = {}, []
+    for fid, _, uploaded, header, recs in waiting(root):
+        if len(set(header)) == len(header):
+            for no, rec in enumerate(recs):
+                key = _value(header, rec, KEY)
+                if key:
+                    last[key] = max(last.get(key, (uploaded, fid, no)), (uploaded, fid, no))
+    stored = collections.Counter(fid for _, fid, _ in last.values())
+    for fid, name, _, header, recs in waiting(root):
+        clashing = tuple(sorted(h for h, n in collections.Counter(header).items() if n > 1))
+        keyed = 0 if clashing else sum(bool(_value(header, rec, KEY)) for rec in recs)
+        want.append((fid, name, clashing, len(recs), sum(len(r) < len(header) for r in recs),
+                     sum(len(r) > len(header) for r in recs), 0 if clashing else len(recs) - keyed,
+                     keyed - stored[fid], stored[fid]))
+    assert rows_of(M.staged_load_report(spark, root)) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["root", "odd_root"])
+def test_manifest_load_diff(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    current = {r[0]: r[1:] for r in con.sql(
+        f"SELECT passengerid, {', '.join(FIELDS)} FROM read_parquet('{root}/passengers.parquet') ORDER BY load_seq").fetchall()}
+    want = {}
+    for fid, _, _, header, recs in waiting(root):
+        for rec in recs if len(set(header)) == len(header) else ():
+            key = _value(header, rec, KEY)
+            if key:
+                changed = tuple(sorted(f for f, old in zip(FIELDS, current.get(key, ()))
+                                       if _value(header, rec, f) != old))
+                want[fid, key] = (fid, key, "add" if key not in current else "change" if changed else "same", changed)
+    assert rows_of(M.manifest_load_diff(spark, root)) == sorted(want.values(), key=repr)

@@ -181,3 +181,35 @@ def test_random_matrix_value_shares(spark):
     size, k = 300 * 300, 60000 * 19 / 20
     e = -size * math.expm1(-k / size)
     assert abs(total - e) <= 4 * math.sqrt(e) + 5
+
+
+def test_similar_columns_and_times(spark, root, odd_root):
+    for folder in (root, odd_root):
+        assert_same(X.similar_columns(spark, folder), folder, X.SIMILAR_COLUMNS_SQL)
+        assert_same(X.product_time_vs_work(spark, folder), folder, X.PRODUCT_TIME_VS_WORK_SQL)
+
+
+def test_similar_columns_at_the_limit(spark):
+    # Columns made for the test: (1, 1) and (1, 0) have a cosine of sqrt(1/2), (1, 1) and (-1, -1) one of -1.
+    cells = spark.createDataFrame([(1, 1, 1, 1), (1, 2, 1, 1), (1, 1, 2, 1), (1, 1, 3, -1), (1, 2, 3, -1), (1, 1, 4, 7)],
+                                  "matrix_id long, row long, col long, val long")
+    assert {(r.col_a, r.col_b) for r in matrix.similar_columns(cells, 0.5).collect()} == {(1, 2), (1, 4), (2, 4)}
+    assert {(r.col_a, r.col_b) for r in matrix.similar_columns(cells, 1).collect()} == {(2, 4)}
+
+
+def test_size_sweep(spark, root, tmp_path):
+    small = str(tmp_path / "small")
+    X.catalog(spark, root).where("n_rows <= 3000").write.parquet(f"{small}/matrices.parquet")
+    root = small
+    runs = X.size_sweep(spark, root, out_root=str(tmp_path))
+    first = runs.collect()
+    assert len(first) == X.pairs(spark, root).where("m = n and n = p").count() > 0
+    for r in first:
+        cells = r.n * r.n
+        combined = r.a_ct * r.b_ct / r.n
+        expected = -cells * math.expm1(-combined / cells)
+        assert abs(r.c_ct - expected) <= 0.03 * expected + 5 * math.sqrt(expected) + 5
+        assert r.elap_sec > 0
+    again = X.size_sweep(spark, root, out_root=str(tmp_path)).drop("elap_sec", "time")
+    assert rows_of(again) == rows_of(runs.drop("elap_sec", "time"))
+    assert spark.read.parquet(f"{tmp_path}/run_history").count() == 2 * len(first)
