@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.llm.words import WordVectors, text_blocks
+from sparkfold.sources.staging import staged
 
 SAMPLE_ROWS = 10000
 MAX_VOTERS = 500
@@ -34,7 +36,7 @@ _STEMS = (5, 7)
 
 def terms_of(word: str) -> list[str]:
     """A word without its punctuation, and the stems it starts with."""
-    letters = _NOT_LETTERS.sub("", word)
+    letters = word if word.isalpha() else _NOT_LETTERS.sub("", word)
     return [letters, *(letters[:size] + "*" for size in _STEMS if len(letters) > size)] if letters else []
 
 
@@ -46,7 +48,9 @@ class ToxicityModel:
     bias: float
 
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
-        return np.array([[sum(self.weights.get(term, 0.0) for term in terms_of(word))] for word in words])
+        weight = self.weights.get
+        scores = (sum(map(weight, terms_of(word), repeat(0.0))) for word in words)
+        return np.fromiter(scores, float, len(words)).reshape(-1, 1)
 
     def score(self, texts: Iterable[str | None], known: WordVectors) -> list[float]:
         """Probability that each whole text is toxic."""
@@ -134,6 +138,8 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
         return ToxicityModel({}, 0.0)
     share = min(1.0, sample_rows / total)
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+    # The sample is small and read three times; all the texts are not.
+    sample = staged(sample, "toxicity-sample")
     sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts = (sample.mapInPandas(_term_counts, "term string, label int, texts long")
                     .groupBy("term").agg(F.sum(F.when(F.col("label") == 1, F.col("texts")).otherwise(0)).alias("toxic"),
