@@ -4,8 +4,9 @@ Lines that occur in more than one document form runs.  A rolling hash over the
 line hashes of a run chooses where to cut it, so two documents that share a
 passage cut it alike even when one has more lines before it.  A run is also cut
 where the next line is more or less common than the last, which is where a
-passage borders on other repeated lines.  Chunks found in several documents are compared byte for byte; the first document keeps its
-copy, the others lose it where the repeated chunks in a row hold enough words.
+passage borders on other repeated lines.  Chunks found in several documents are
+compared byte for byte; the first document keeps its copy, the others lose it
+where the repeated chunks in a row hold enough words.
 """
 
 from __future__ import annotations
