@@ -3,7 +3,7 @@
 Lines that occur in more than one document form runs.  A rolling hash over the
 line hashes of a run chooses where to cut it, so two documents that share a
 passage cut it alike even when one has more lines before it.  A run is also cut
-where the next line is more or less common than the last, which is where a
+where the next line stands in other documents than the last, which is where a
 passage borders on other repeated lines.  Chunks found in several documents are
 compared byte for byte; the first document keeps its copy, the others lose it
 where the repeated chunks in a row hold enough words.
@@ -26,18 +26,18 @@ MIN_WORDS = 50
 CUT_EVERY = 4
 
 
-def chunk_lines(places: Sequence[int], hashes: Sequence[int], uses: Sequence[int],
+def chunk_lines(places: Sequence[int], hashes: Sequence[int], owners: Sequence[int],
                 cut_every: int = CUT_EVERY) -> list[tuple[int, int, int]]:
     """``(first line, last line, hash)`` of the chunks of sorted repeated lines.
 
     A chunk ends where the next repeated line is not the next line of the
-    document or is used another number of times in all documents, or where
-    the hash of the last two lines of the chunk says so.
+    document or has other ``owners`` (a mark of the documents that hold it), or
+    where the hash of the last two lines of the chunk says so.
     """
     chunks = []
     start = 0
     for at, place in enumerate(places):
-        follows = at + 1 < len(places) and places[at + 1] == place + 1 and uses[at + 1] == uses[at]
+        follows = at + 1 < len(places) and places[at + 1] == place + 1 and owners[at + 1] == owners[at]
         window = np.array(hashes[max(start, at - 1):at + 1], np.int64).tobytes()
         if not follows or at > start and xxhash.xxh64_intdigest(window) % cut_every == 0:
             whole = np.array(hashes[start:at + 1], np.int64).tobytes()
@@ -56,18 +56,18 @@ def _repeated_chunks(docs: DataFrame, text: str) -> DataFrame:
     """``_row, first, last, hash, keep``: chunks that stand in several documents."""
     lines = staged(_lines(docs, text), "lines")
     common = (lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"), F.count(F.lit(1)).alias("uses"))
-                   .where(F.col("a") != F.col("b")).select("hash", "uses"))
+                   .where(F.col("a") != F.col("b")).select("hash", F.hash("a", "b", "uses").alias("owners")))
     runs = (lines.join(common, "hash").groupBy("_row")
-                 .agg(F.sort_array(F.collect_list(F.struct("pos", "hash", "uses"))).alias("_lines"))
+                 .agg(F.sort_array(F.collect_list(F.struct("pos", "hash", "owners"))).alias("_lines"))
                  .select("_row", F.col("_lines.pos").alias("places"), F.col("_lines.hash").alias("hashes"),
-                         F.col("_lines.uses").alias("uses")))
+                         F.col("_lines.owners").alias("owners")))
 
     @F.pandas_udf("array<struct<first:int,last:int,hash:long>>")
-    def cut(places: pd.Series, hashes: pd.Series, uses: pd.Series) -> pd.Series:
+    def cut(places: pd.Series, hashes: pd.Series, owners: pd.Series) -> pd.Series:
         return pd.Series([[{"first": a, "last": b, "hash": h} for a, b, h in chunk_lines(*lines)]
-                          for lines in zip(places, hashes, uses)], dtype=object)
+                          for lines in zip(places, hashes, owners)], dtype=object)
 
-    chunks = staged(runs.select("_row", F.explode(cut("places", "hashes", "uses")).alias("c")).select("_row", "c.*"), "chunks")
+    chunks = staged(runs.select("_row", F.explode(cut("places", "hashes", "owners")).alias("c")).select("_row", "c.*"), "chunks")
     seen = (chunks.groupBy("hash").agg(F.min("_row").alias("_keeper"), F.max("_row").alias("_other"))
                   .where(F.col("_keeper") != F.col("_other")))
     return chunks.join(seen, "hash").select("_row", "first", "last", "hash",
@@ -77,8 +77,8 @@ def _repeated_chunks(docs: DataFrame, text: str) -> DataFrame:
 def strip_chunks(text: str, chunks: Sequence[dict], min_words: int) -> tuple[str, list[tuple[int, str]]]:
     """The text without its repeated chunks, and ``(hash, bytes)`` of all chunks given.
 
-    Chunks to remove that follow each other count together; they go when they
-    hold at least ``min_words`` words.
+    Chunks to remove that follow each other count together, with the empty
+    lines between them; they go when they hold at least ``min_words`` words.
     """
     lines = text.split("\n")
     used = [(c["hash"], "\n".join(lines[c["first"]:c["last"] + 1])) for c in chunks]
@@ -86,10 +86,14 @@ def strip_chunks(text: str, chunks: Sequence[dict], min_words: int) -> tuple[str
     for chunk in chunks:
         if not chunk["keep"]:
             gone[chunk["first"]:chunk["last"] + 1] = True
-    edges = np.flatnonzero(np.diff(np.r_[False, gone])).reshape(-1, 2)
-    for first, end in edges:
-        if sum(len(line.split()) for line in lines[first:end]) < min_words:
-            gone[first:end] = False
+    runs: list[list[int]] = []
+    for first, end in np.flatnonzero(np.diff(np.r_[False, gone])).reshape(-1, 2):
+        if runs and not any(lines[runs[-1][1]:first]):
+            runs[-1][1] = end
+        else:
+            runs.append([first, end])
+    for first, end in runs:
+        gone[first:end] = sum(len(line.split()) for line in lines[first:end]) >= min_words
     return "\n".join(line for line, drop in zip(lines, gone) if not drop), used
 
 
@@ -102,7 +106,6 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     as they are; a text that consists of repeated passages becomes empty; a
     null key sorts before all others; an empty table stays empty.
     """
-    names = docs.columns
     row = F.struct(F.col(key), F.xxhash64(text)).alias("_row")
     plan = _repeated_chunks(docs.select(row, text), text)
 
@@ -112,19 +115,20 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
         return pd.DataFrame({"text": [t for t, _ in done],
                              "used": [None if u is None else [{"hash": h, "chunk": c} for h, c in u] for _, u in done]})
 
-    packed = docs.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("_doc"), row)
+    packed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_doc"), row)
     while True:
         by_row = plan.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("first", "last", "hash", "keep")))
                                            .alias("_chunks"))
         result = staged(packed.join(by_row, "_row", "left")
                               .withColumn("_new", strip(F.col("_doc")[text], "_chunks"))
-                              .select("_doc", "_new"), "stripped")
+                              .select(F.col("_doc").withField(f"`{text}`", F.col("_new.text")).alias("_doc"),
+                                      F.col("_new.used").alias("_used")), "stripped")
         # Chunks of one hash must be equal byte for byte; a hash that two
         # different chunks share is left out and the texts are done again.
-        used = result.select(F.explode("_new.used").alias("u")).select("u.*")
+        used = result.select(F.explode("_used").alias("u")).select("u.*")
         clashes = staged(used.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
                              .where(F.col("a") != F.col("b")).select("hash"), "clashes")
         if clashes.isEmpty():
             break
         plan = plan.join(clashes, "hash", "left_anti")
-    return result.select(*[(F.col("_new.text") if name == text else F.col("_doc")[name]).alias(name) for name in names])
+    return result.select("_doc.*")

@@ -131,6 +131,13 @@ def test_repeated_passage_stays_once(spark, docs):
         assert texts[i] == text
 
 
+def test_passage_with_empty_lines_counts_as_one(spark):
+    passage = "\n\n".join(" ".join(f"p{line}w{n}" for n in range(15)) for line in range(4))
+    table = spark.createDataFrame([(i, f"start {i}\n{passage}\nend {i}") for i in range(3)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table).collect()}
+    assert texts == {0: f"start 0\n{passage}\nend 0", 1: "start 1\nend 1", 2: "start 2\nend 2"}
+
+
 def test_chunks_do_not_depend_on_what_stands_before():
     hashes = np.random.default_rng(3).integers(0, 1 << 60, 200).tolist()
     whole = {h for _, _, h in line_chunks.chunk_lines(range(200), hashes, [2] * 200)}
