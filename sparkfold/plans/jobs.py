@@ -9,6 +9,8 @@ profiling job that writes numbered result sets and logs its status.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from sparkfold.operators import profiling, records, sequence
 from sparkfold.operators.common import with_row
 from sparkfold.plans.collection import KEYED_FIELDS, current_passengers
+from sparkfold.session import workspace_root
 from sparkfold.sources import sinks
+from sparkfold.sources.staging import staged
 from sparkfold.sources.tables import read_table
 
 STATUS_FIELDS = ["current", "total", "status", "start_time", "result"]
@@ -196,19 +200,15 @@ FROM (SELECT CAST(regexp_extract(result, '^{RESULT_PREFIX}-([0-9]+)$', 1) AS BIG
 """
 
 
-def _next_seq(spark: SparkSession, log_path: str) -> int:
-    if not sinks.path_exists(spark, log_path):
-        return 1
-    top = spark.read.parquet(log_path).agg(F.max("seq")).first()[0]
-    return (top or 0) + 1
+def _log(spark: SparkSession, log_path: str, row: tuple) -> None:
+    """Append one status write (a partial update) to the job log.
 
-
-def _log(spark: SparkSession, log_path: str, rows: list[tuple]) -> None:
-    """Append status writes (partial updates) to the job log."""
-    seq = _next_seq(spark, log_path)
+    Writes are numbered by the clock with random low bits, so jobs that log at
+    the same time need not agree on the next number.
+    """
     now = dt.datetime.now(dt.timezone.utc)
-    stamped = [(seq + i, *row, now) for i, row in enumerate(rows)]
-    sinks.append_collection(spark.createDataFrame(stamped, LOG_SCHEMA), log_path)
+    seq = int(now.timestamp() * 1e6) << 12 | secrets.randbits(12)
+    sinks.append_collection(spark.createDataFrame([(seq, *row, now)], LOG_SCHEMA), log_path)
 
 
 def run_profile_job(spark: SparkSession, collection_root: str, results_root: str,
@@ -216,22 +216,33 @@ def run_profile_job(spark: SparkSession, collection_root: str, results_root: str
     """Profile every field of the current collection and store it as the next
     ``passengers-results-<n>`` under ``results_root``.
 
-    Status writes go to ``log_path`` under ``job_id``: started, progress per
-    field, then finished with the result name; a failure is logged as failed
-    and re-raised, never reported as finished.
+    Status writes go to ``log_path`` under ``job_id``: started, progress after
+    each field, then finished with the result name; a failure is logged as
+    failed and re-raised, never reported as finished.  The current records are
+    written once; each field then reads only its own column of them.
     """
     start = dt.datetime.now(dt.timezone.utc)
-    _log(spark, log_path, [(job_id, 0, 100, "started", start, None)])
+    _log(spark, log_path, (job_id, 0, 100, "started", start, None))
     try:
-        current = current_passengers(spark, collection_root, KEYED_FIELDS).select(*KEYED_FIELDS)
-        counts = profiling.profile(current, KEYED_FIELDS, min_n=2)
-        path = sinks.write_versioned(counts, results_root, RESULT_PREFIX)
-        name = path.rstrip("/").rsplit("/", 1)[-1]
-        progress = [(job_id, (i + 1) * 95 // len(KEYED_FIELDS), None, "underway", None, None)
-                    for i in range(len(KEYED_FIELDS))]
-        _log(spark, log_path, progress)
+        current = staged(current_passengers(spark, collection_root, KEYED_FIELDS).select(*KEYED_FIELDS), "to-profile")
+        path = None
+        for done, field in enumerate(KEYED_FIELDS, 1):
+            counts = profiling.profile(current, [field], min_n=2)
+            if path is None:
+                path = sinks.write_versioned(counts, results_root, RESULT_PREFIX)
+            else:
+                sinks.append_collection(counts, path)
+            _log(spark, log_path, (job_id, 100 * done // len(KEYED_FIELDS), None, "underway", None, None))
     except Exception:
-        _log(spark, log_path, [(job_id, None, None, "failed", None, None)])
+        _log(spark, log_path, (job_id, None, None, "failed", None, None))
         raise
-    _log(spark, log_path, [(job_id, 100, None, "finished", None, name)])
+    _log(spark, log_path, (job_id, None, None, "finished", None, path.rstrip("/").rsplit("/", 1)[-1]))
     return path
+
+
+def stored_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Run the profile job in a folder of its own and read the result that its log names."""
+    work = f"{workspace_root(spark)}/profile-job-{uuid.uuid4().hex}"
+    run_profile_job(spark, root, f"{work}/results", f"{work}/log", "profile")
+    status = merged_status(spark.read.parquet(f"{work}/log")).first()
+    return spark.read.parquet(f"{work}/results/{status.result}")

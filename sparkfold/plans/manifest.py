@@ -7,12 +7,15 @@ last record per passengerid by upload time, file and record number.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators import profiling, records
 from sparkfold.operators.common import with_row
 from sparkfold.plans.collection import FIELDS, KEY, KEYED_FIELDS, current_passengers
+from sparkfold.session import workspace_root
 from sparkfold.sources import csv_text
 from sparkfold.sources.sinks import replace_collection, write_new_collection
 from sparkfold.sources.staging import staged
@@ -52,6 +55,11 @@ def load_manifest_job(spark: SparkSession, root: str, target: str,
     return replace_collection(load_manifest_csv(spark, root), target, partitions, key=KEY)
 
 
+def rebuilt_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the collection from the files in a folder of its own and read it back."""
+    return load_manifest_job(spark, root, f"{workspace_root(spark)}/passengers-{uuid.uuid4().hex}")
+
+
 def manifest_row_issues(spark: SparkSession, root: str) -> DataFrame:
     """Malformed data records: 'short', 'long' or 'blank_key' (one row per issue)."""
     data = manifest_records(spark, root).where(F.col("record_no") > 0)

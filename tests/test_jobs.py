@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.operators import records, sequence
 from sparkfold.plans import jobs as J
+from sparkfold.plans.collection import PROFILE_COLLECTION_SQL
 from tests.conftest import assert_same, rows_of
 
 
@@ -75,6 +76,20 @@ def test_profile_job_versions_and_log(spark, root):
     assert rows_of(spark.read.parquet(p1)) == rows_of(spark.read.parquet(p2))
 
 
+def test_stored_profile(spark, root):
+    assert_same(J.stored_profile(spark, root), root, PROFILE_COLLECTION_SQL)
+
+
+def test_profile_job_logs_progress_in_order(spark, root):
+    work = tempfile.mkdtemp(prefix="sparkfold-job-")
+    J.run_profile_job(spark, root, f"{work}/results", f"{work}/log", "job-a")
+    writes = spark.read.parquet(f"{work}/log").orderBy("seq").collect()
+    assert len({w.seq for w in writes}) == len(writes)
+    assert len({w.written_at for w in writes}) == len(writes)
+    done = [w.current for w in writes if w.status == "underway"]
+    assert done == sorted(set(done)) and done[-1] == 100
+
+
 def test_profile_job_failure_is_logged(spark):
     work = tempfile.mkdtemp(prefix="sparkfold-job-")
     with pytest.raises(Exception):

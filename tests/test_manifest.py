@@ -238,3 +238,7 @@ def test_manifest_load_diff(spark, request, folder):
                                        if _value(header, rec, f) != old))
                 want[fid, key] = (fid, key, "add" if key not in current else "change" if changed else "same", changed)
     assert rows_of(M.manifest_load_diff(spark, root)) == sorted(want.values(), key=repr)
+
+
+def test_rebuilt_collection(spark, root):
+    assert rows_of(M.rebuilt_collection(spark, root)) == rows_of(M.load_manifest_csv(spark, root))
