@@ -167,6 +167,5 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     groups = (prints.join(roots.withColumnRenamed("id", "print"), "print", "left")
                     .withColumn("root", F.coalesce("root", "print")))
     first = groups.groupBy("root").agg(F.min("_first").alias("component_id"))
-    # Only fingerprints that moved to another group's key need the second join.
     named = groups.join(first, "root").select(F.col("print").alias("simhash"), "component_id")
     return marked.join(named, "simhash").select(key, "simhash", "component_id")
