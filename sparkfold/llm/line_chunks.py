@@ -46,15 +46,21 @@ def chunk_lines(places: Sequence[int], hashes: Sequence[int], owners: Sequence[i
     return chunks
 
 
-def _lines(docs: DataFrame, text: str) -> DataFrame:
-    return (docs.select("_row", F.posexplode(F.split(text, "\n")))
-                .where(F.length("col") > 0)
-                .select("_row", "pos", F.xxhash64("col").alias("hash")))
+def _line_hashes(docs: DataFrame, text: str) -> DataFrame:
+    """``_row, hashes``: the hash of every line, null for empty ones; repeated rows give one."""
+    hashes = F.transform(F.split(text, "\n"), lambda line: F.when(F.length(line) > 0, F.xxhash64(line)))
+    return docs.select("_row", hashes.alias("hashes")).dropDuplicates(["_row"])
+
+
+def _lines(hashes: DataFrame) -> DataFrame:
+    return (hashes.select("_row", F.posexplode("hashes"))
+                  .where(F.col("col").isNotNull())
+                  .select("_row", "pos", F.col("col").alias("hash")))
 
 
 def _repeated_chunks(docs: DataFrame, text: str) -> DataFrame:
     """``_row, first, last, hash, keep``: chunks that stand in several documents."""
-    lines = staged(_lines(docs, text), "lines")
+    lines = _lines(staged(_line_hashes(docs, text), "lines"))
     common = (lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"), F.count(F.lit(1)).alias("uses"))
                    .where(F.col("a") != F.col("b")).select("hash", F.hash("a", "b", "uses").alias("owners")))
     runs = (lines.join(common, "hash").groupBy("_row")

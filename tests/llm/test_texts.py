@@ -138,6 +138,14 @@ def test_passage_with_empty_lines_counts_as_one(spark):
     assert texts == {0: f"start 0\n{passage}\nend 0", 1: "start 1\nend 1", 2: "start 2\nend 2"}
 
 
+def test_repeated_row_shares_a_passage(spark):
+    passage = "\n".join(" ".join(f"p{line}w{n}" for n in range(15)) for line in range(6))
+    rows = [(0, f"start 0\n{passage}\nend 0")] + [(1, f"start 1\n{passage}\nend 1")] * 2 + [(None, None)] * 2
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((tuple(r) for r in line_chunks.remove_repeated_chunks(table).collect()), key=str)
+    assert got == [rows[0], (1, "start 1\nend 1"), (1, "start 1\nend 1"), (None, None), (None, None)]
+
+
 def test_chunks_do_not_depend_on_what_stands_before():
     hashes = np.random.default_rng(3).integers(0, 1 << 60, 200).tolist()
     whole = {h for _, _, h in line_chunks.chunk_lines(range(200), hashes, [2] * 200)}
