@@ -1,10 +1,11 @@
 """Remove passages that repeat across documents, as chunks of whole lines.
 
-Lines that occur in more than one document form runs.  A rolling hash over the
-line hashes of a run chooses where to cut it, so two documents that share a
-passage cut it alike even when one has more lines before it.  A run is also cut
-where the next line stands in other documents than the last, which is where a
-passage borders on other repeated lines.  Chunks found in several documents are
+Lines that occur in more than one document form runs.  A run is cut between two
+lines unless they always stand together: every occurrence of the first is
+followed by the second, and both occur equally often.  So no chunk crosses the
+border of a shared passage, whatever stands around it.  Long chunks are cut
+further where a rolling hash over their line hashes says so, which is the same
+place in every document.  Chunks found in several documents are
 compared byte for byte; the first document keeps its copy, the others lose it
 where the repeated chunks in a row hold enough words.
 """
@@ -26,18 +27,20 @@ MIN_WORDS = 50
 CUT_EVERY = 4
 
 
-def chunk_lines(places: Sequence[int], hashes: Sequence[int], owners: Sequence[int],
-                cut_every: int = CUT_EVERY) -> list[tuple[int, int, int]]:
+def chunk_lines(places: Sequence[int], hashes: Sequence[int], uses: Sequence[int],
+                forks: Sequence[bool] | None = None, cut_every: int = CUT_EVERY) -> list[tuple[int, int, int]]:
     """``(first line, last line, hash)`` of the chunks of sorted repeated lines.
 
     A chunk ends where the next repeated line is not the next line of the
-    document or has other ``owners`` (a mark of the documents that hold it), or
-    where the hash of the last two lines of the chunk says so.
+    document or has another number of ``uses``, after a line that ``forks`` (not
+    all its occurrences have the same next line), or where the hash of the last
+    two lines of the chunk says so.
     """
     chunks = []
     start = 0
     for at, place in enumerate(places):
-        follows = at + 1 < len(places) and places[at + 1] == place + 1 and owners[at + 1] == owners[at]
+        follows = (at + 1 < len(places) and places[at + 1] == place + 1 and uses[at + 1] == uses[at]
+                   and not (forks is not None and forks[at]))
         window = np.array(hashes[max(start, at - 1):at + 1], np.int64).tobytes()
         if not follows or at > start and xxhash.xxh64_intdigest(window) % cut_every == 0:
             whole = np.array(hashes[start:at + 1], np.int64).tobytes()
@@ -53,27 +56,33 @@ def _line_hashes(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _lines(hashes: DataFrame) -> DataFrame:
-    return (hashes.select("_row", F.posexplode("hashes"))
-                  .where(F.col("col").isNotNull())
-                  .select("_row", "pos", F.col("col").alias("hash")))
+    """``_row, pos, hash, next``: all lines but empty ones; ``next`` is null before an empty line and at the end."""
+    following = F.slice("hashes", 2, F.size("hashes"))
+    pairs = F.arrays_zip(F.col("hashes").alias("hash"), following.alias("next"))
+    return (hashes.select("_row", F.posexplode(pairs).alias("pos", "line"))
+                  .select("_row", "pos", "line.hash", "line.next")
+                  .where(F.col("hash").isNotNull()))
 
 
 def _repeated_chunks(docs: DataFrame, text: str) -> DataFrame:
     """``_row, first, last, hash, keep``: chunks that stand in several documents."""
     lines = _lines(staged(_line_hashes(docs, text), "lines"))
-    common = (lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"), F.count(F.lit(1)).alias("uses"))
-                   .where(F.col("a") != F.col("b")).select("hash", F.hash("a", "b", "uses").alias("owners")))
-    runs = (lines.join(common, "hash").groupBy("_row")
-                 .agg(F.sort_array(F.collect_list(F.struct("pos", "hash", "owners"))).alias("_lines"))
+    uses = F.count(F.lit(1))
+    same_next = (F.count("next") == uses) & (F.min("next") == F.max("next"))
+    common = (lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"), uses.alias("uses"),
+                                        (~F.coalesce(same_next, F.lit(False))).alias("forks"))
+                   .where(F.col("a") != F.col("b")).select("hash", "uses", "forks"))
+    runs = (lines.drop("next").join(common, "hash").groupBy("_row")
+                 .agg(F.sort_array(F.collect_list(F.struct("pos", "hash", "uses", "forks"))).alias("_lines"))
                  .select("_row", F.col("_lines.pos").alias("places"), F.col("_lines.hash").alias("hashes"),
-                         F.col("_lines.owners").alias("owners")))
+                         F.col("_lines.uses").alias("uses"), F.col("_lines.forks").alias("forks")))
 
     @F.pandas_udf("array<struct<first:int,last:int,hash:long>>")
-    def cut(places: pd.Series, hashes: pd.Series, owners: pd.Series) -> pd.Series:
+    def cut(places: pd.Series, hashes: pd.Series, uses: pd.Series, forks: pd.Series) -> pd.Series:
         return pd.Series([[{"first": a, "last": b, "hash": h} for a, b, h in chunk_lines(*lines)]
-                          for lines in zip(places, hashes, owners)], dtype=object)
+                          for lines in zip(places, hashes, uses, forks)], dtype=object)
 
-    chunks = staged(runs.select("_row", F.explode(cut("places", "hashes", "owners")).alias("c")).select("_row", "c.*"), "chunks")
+    chunks = staged(runs.select("_row", F.explode(cut("places", "hashes", "uses", "forks")).alias("c")).select("_row", "c.*"), "chunks")
     seen = (chunks.groupBy("hash").agg(F.min("_row").alias("_keeper"), F.max("_row").alias("_other"))
                   .where(F.col("_keeper") != F.col("_other")))
     return chunks.join(seen, "hash").select("_row", "first", "last", "hash",

@@ -138,6 +138,18 @@ def test_passage_with_empty_lines_counts_as_one(spark):
     assert texts == {0: f"start 0\n{passage}\nend 0", 1: "start 1\nend 1", 2: "start 2\nend 2"}
 
 
+def test_passage_is_found_whatever_stands_around_it(spark):
+    rows = []
+    for n in range(12):
+        one, two, three, four = (" ".join(f"n{n}p{line}w{k}" for k in range(30)) for line in range(4))
+        # A line more inside the first text; the same blocks in another order.
+        rows += [(4 * n, f"{one}\nonly {n}\n{two}\n{three}"), (4 * n + 1, f"{one}\n{two}\n{three}"),
+                 (4 * n + 2, f"{four}\n{four} a\n{one} b\n{two} b"), (4 * n + 3, f"{one} b\n{two} b\n{four}\n{four} a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table).collect()}
+    assert texts == {i: "" if i % 2 else text for i, text in rows}
+
+
 def test_repeated_row_shares_a_passage(spark):
     passage = "\n".join(" ".join(f"p{line}w{n}" for n in range(15)) for line in range(6))
     rows = [(0, f"start 0\n{passage}\nend 0")] + [(1, f"start 1\n{passage}\nend 1")] * 2 + [(None, None)] * 2
