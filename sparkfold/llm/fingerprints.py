@@ -3,15 +3,17 @@
 A fingerprint has two parts.  The first sums eight 64-bit numbers hashed from
 each paragraph modulo 2^64: equal documents, and documents that differ only in
 the order of their paragraphs, are equal there and others are not.  The second
-sums, modulo 2^16, 128 signs hashed from each run of words in a paragraph; the
-inner product of two such sums estimates how many runs the documents share.
+sums, modulo 2^32, 128 signs hashed from each run of four words in a paragraph.
+Runs start at every word, so an inserted word changes only the runs around it;
+the inner product of two such sums estimates how many runs the documents share.
 A paragraph is inserted or deleted by adding or subtracting its vector.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, islice
 
 import numpy as np
 import pandas as pd
@@ -26,32 +28,40 @@ from sparkfold.sources.staging import staged
 EXACT_LANES = 8
 SIGN_LANES = 128
 RUN_WORDS = 4
-SIZE = EXACT_LANES * 8 + SIGN_LANES * 2
+SIZE = EXACT_LANES * 8 + SIGN_LANES * 4
+
+# Runs are counted in slices of this many, so a long text needs little more memory.
+_SLICE = 1 << 14
+
+
+def _runs(lines: Iterable[bytes]) -> Iterator[bytes]:
+    """Every run of ``RUN_WORDS`` words within a line; a shorter line is one run."""
+    for line in lines:
+        words = line.split()
+        yield from map(b" ".join, zip(*(islice(words, k, None) for k in range(min(RUN_WORDS, len(words))))))
 
 
 def fingerprint(text: str | None) -> bytes:
     """The summed vector of a text's paragraphs (its lines); null counts as empty."""
     lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
     exact = np.frombuffer(b"".join(hashlib.blake2b(line).digest() for line in lines), "<u8")
-    digest, runs = xxhash.xxh3_128_digest, []
-    for line in lines:
-        words = line.split()
-        runs += [digest(b" ".join(words[k:k + RUN_WORDS])) for k in range(0, len(words), RUN_WORDS)]
-    bits = np.unpackbits(np.frombuffer(b"".join(runs), np.uint8).reshape(-1, SIGN_LANES // 8), axis=1)
-    signs = 2 * bits.sum(axis=0, dtype=np.int64) - len(runs)
+    signs = np.zeros(SIGN_LANES, np.int64)
+    for digests in batched(map(xxhash.xxh3_128_digest, _runs(lines)), _SLICE):
+        bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, SIGN_LANES // 8), axis=1)
+        signs += 2 * bits.sum(axis=0, dtype=np.int64) - len(digests)
     return (exact.reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64).astype("<u8").tobytes()
-            + signs.astype("<i2").tobytes())
+            + signs.astype("<i4").tobytes())
 
 
 def _parts(prints: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(prints, "<u8", EXACT_LANES), np.frombuffer(prints, "<i2", SIGN_LANES, EXACT_LANES * 8)
+    return np.frombuffer(prints, "<u8", EXACT_LANES), np.frombuffer(prints, "<i4", SIGN_LANES, EXACT_LANES * 8)
 
 
 def combine(left: bytes, right: bytes, sign: int = 1) -> bytes:
     """The fingerprint after inserting (``sign`` 1) or deleting (-1) paragraphs."""
     (a, b), (c, d) = _parts(left), _parts(right)
     return ((a + c if sign > 0 else a - c).astype("<u8").tobytes()
-            + (b + d if sign > 0 else b - d).astype("<i2").tobytes())
+            + (b + d if sign > 0 else b - d).astype("<i4").tobytes())
 
 
 def likeness(left: bytes, right: bytes) -> float:

@@ -104,6 +104,15 @@ def test_fingerprints_add_up():
     assert fingerprints.combine(whole, fingerprints.fingerprint("six"), -1) == fingerprints.fingerprint("one two three\nfour five")
 
 
+def test_likeness_of_one_long_line():
+    words = [f"w{n}" for n in np.random.default_rng(5).integers(0, 900, 5000)]
+    whole, longer, other = (fingerprints.fingerprint(" ".join(w)) for w in (words, ["new", *words], words[::-1]))
+    assert fingerprints.likeness(whole, longer) > 0.95
+    assert fingerprints.likeness(whole, other) < 0.5
+    often, more = (fingerprints.fingerprint("word " * n) for n in (30_003, 40_003))
+    assert fingerprints.likeness(often, more) == pytest.approx(0.75)
+
+
 def test_next_document(docs):
     rows = sorted(docs.dropDuplicates(["doc_id"]).collect(), key=lambda r: r.doc_id)
     texts = [r.text or "" for r in rows]
