@@ -57,7 +57,7 @@ def commit_batch(changes: DataFrame, path: str, batch: str) -> bool:
     if path_exists(changes.sparkSession, f"{target}/_SUCCESS"):
         return False
     sums = changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    sums.coalesce(1).write.mode("overwrite").parquet(target)
+    sums.write.mode("overwrite").parquet(target)
     return True
 
 

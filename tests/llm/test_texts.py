@@ -229,3 +229,17 @@ def test_rollup_ignores_a_repeated_batch(spark, docs, tmp_path):
     assert before[0].documents == docs.count()
     token_rollups.commit_batch(token_rollups.deleted(counts), path, "2")
     assert token_rollups.token_totals(spark, path).count() == 0
+
+
+def test_rollup_of_many_sources_is_spread_over_tasks(spark, tmp_path):
+    counts = spark.range(20000).selectExpr("concat('host', id) AS source", "'en' AS lang", "'t' AS tokenizer", "id AS tokens")
+    path = str(tmp_path / "rollup")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # it would merge partitions as small as these
+    try:
+        token_rollups.commit_batch(token_rollups.inserted(counts), path, "1")
+    finally:
+        spark.conf.set(merging, before)
+    assert len([name for name in os.listdir(f"{path}/batch=1") if name.startswith("part-")]) > 1
+    assert token_rollups.token_totals(spark, path).count() == 20000
