@@ -42,9 +42,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    first = simhash_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The first document of each group of near copies.
+
+    Documents are told apart by id and text, so null and shared ids lose none.
+    """
+    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text")))
+    first = simhash_groups(marked, key="_row").where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return marked.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sparkfold.llm import byte_bpe, fingerprints, language, line_chunks, packing, simhash, token_rollups, toxicity
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -96,6 +97,14 @@ def test_simhash_groups(spark, docs, bucket):
     assert sorted((r.doc_id, r.simhash % 2 ** 64, r.component_id) for r in got) == want
 
 
+def test_near_copies_with_null_and_shared_ids(spark):
+    texts = [" ".join(f"t{t}w{n}" for n in range(60)) for t in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[3]), (3, texts[4]), (3, texts[4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, table, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({*rows} - {(2, texts[3])}, key=str)
+
+
 def test_fingerprints_add_up():
     whole = fingerprints.fingerprint("one two three\nfour five\nsix")
     assert whole == fingerprints.fingerprint("six\none two three\nfour five")
