@@ -15,6 +15,7 @@ from sparkfold.llm.fingerprints import compare_with_next
 from sparkfold.llm.language import identify_languages, train_language_model
 from sparkfold.llm.line_chunks import remove_repeated_chunks
 from sparkfold.llm.packing import pack_documents
+from sparkfold.llm.sentence_pieces import load_piece_model
 from sparkfold.llm.simhash import simhash_groups
 from sparkfold.llm.toxicity import score_toxicity, train_toxicity_model
 from sparkfold.llm.url_reputation import judge_pages
@@ -71,6 +72,24 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of what they decode to.
+
+    ``n_bytes`` counts the bytes of the text that the pieces stand for.
+    """
+    path = tokenizer_file("piece_bpe_32k.model")
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, n_bytes long")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        model = load_piece_model(path)
+        return pd.DataFrame([(len(ids), sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+                              sha256(model.decode(ids).encode()).hexdigest(), int((ends - begins).sum()))
+                             for ids, begins, ends in model.encode(texts)],
+                            columns=["n_tokens", "ids_sha256", "decoded_sha256", "n_bytes"])
+
+    return read_table(spark, root, "documents").select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+
+
 def _fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
 
