@@ -15,6 +15,7 @@ from sparkfold.llm.fingerprints import compare_with_next
 from sparkfold.llm.language import identify_languages, train_language_model
 from sparkfold.llm.line_chunks import remove_repeated_chunks
 from sparkfold.llm.packing import pack_documents
+from sparkfold.llm.ranked_search import search
 from sparkfold.llm.sentence_pieces import load_piece_model
 from sparkfold.llm.simhash import simhash_groups
 from sparkfold.llm.toxicity import score_toxicity, train_toxicity_model
@@ -90,6 +91,11 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
 
 
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def _fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
 
