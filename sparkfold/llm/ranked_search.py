@@ -196,7 +196,8 @@ def _best_of_block(top: int):
 
 def _score(docs: DataFrame, pairs: DataFrame, queries: Queries) -> DataFrame:
     """``query, key, score`` of the documents in ``pairs`` that hold a term of the query."""
-    wanted = pairs.groupBy("mark").agg(F.collect_set("query").alias("queries"))
+    # Written first, so that Spark knows its size when it plans the join.
+    wanted = staged(pairs.groupBy("mark").agg(F.collect_set("query").alias("queries")), "wanted")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -221,7 +222,8 @@ def _weigh(index: DataFrame, texts: Sequence[str | None], documents: int, length
     counts = [Counter(terms_of(text)) for text in texts]
     asked = index.sparkSession.createDataFrame([(bytearray(term),) for term in set().union(*counts)], "term binary")
     entries = index.where(F.col("terms").isNotNull()).select(F.explode(F.arrays_zip("terms", "documents")).alias("e"))
-    held = (entries.select(F.col("e.terms").alias("term"), F.col("e.documents").alias("n")).join(asked, "term")
+    # The terms of one pass fit in QUERY_CHARS characters, or stand in a single query.
+    held = (entries.select(F.col("e.terms").alias("term"), F.col("e.documents").alias("n")).join(F.broadcast(asked), "term")
                    .groupBy("term").agg(F.sum("n").alias("n")).collect())
     weights = {bytes(row.term): math.floor(1000 * math.log((2 * documents + 2) / (2 * row.n + 1))) for row in held}
     known = [Counter({term: n for term, n in count.items() if term in weights}) for count in counts]
