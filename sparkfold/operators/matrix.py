@@ -109,21 +109,13 @@ def _dealt(cells: DataFrame, by: str, own: str, other: str) -> DataFrame:
                  .drop(own, other))
 
 
-def multiply(a: DataFrame, b: DataFrame, key: str = "pair_id",
-             hot_pairs: int | None = 50_000_000) -> DataFrame:
-    """C = A x B per ``key``: C[i,k] = sum_j A[i,j] * B[j,k], zero sums dropped.
+def joined_terms(a: DataFrame, b: DataFrame, key: str, hot_pairs: int | None) -> DataFrame:
+    """``key, row, col, x, y``: every A[row,j] = x with every B[j,col] = y.
 
-    ``a`` and ``b`` hold ``key, row, col, val``.  The plan is an equi-join on
-    (key, inner index), a partial sum in every task, an exchange on the
-    output cell and a final sum.  An inner index whose pair count
-    ``a_j * b_j`` exceeds ``hot_pairs`` becomes a grid: its A cells are spread
-    by row and its B cells by column into parts of about ``sqrt(hot_pairs)``
-    cells, and each part meets every part of the other side in a task of its
-    own.  A side that is short stays in one part, however long the other is.  Pass ``hot_pairs=None`` for the plain join (adaptive
-    execution still splits skewed partitions at run time).
+    Further columns of ``a`` and ``b`` stay.  See ``multiply`` for ``hot_pairs``.
     """
-    left = a.select(key, F.col("row"), F.col("col").alias("mid"), F.col("val").alias("x"))
-    right = b.select(key, F.col("row").alias("mid"), F.col("col"), F.col("val").alias("y"))
+    left = a.withColumnsRenamed({"col": "mid", "val": "x"})
+    right = b.withColumnsRenamed({"row": "mid", "val": "y"})
     join_keys = [key, "mid"]
     if hot_pairs is not None:
         fan = inner_fanout(a, b, key)
@@ -135,11 +127,40 @@ def multiply(a: DataFrame, b: DataFrame, key: str = "pair_id",
         left = _dealt(left.join(hot, join_keys, "left"), "row", "_a_parts", "_b_parts")
         right = _dealt(right.join(hot, join_keys, "left"), "col", "_b_parts", "_a_parts")
         join_keys = join_keys + ["_a_parts_no", "_b_parts_no"]
-    pairs = left.join(right, join_keys, "inner")
-    return (pairs.groupBy(key, "row", "col").agg(F.sum(F.col("x") * F.col("y")).alias("val"))
+    return left.join(right, join_keys, "inner").drop("mid", "_a_parts_no", "_b_parts_no")
+
+
+def multiply(a: DataFrame, b: DataFrame, key: str = "pair_id",
+             hot_pairs: int | None = 50_000_000) -> DataFrame:
+    """C = A x B per ``key``: C[i,k] = sum_j A[i,j] * B[j,k], zero sums dropped.
+
+    ``a`` and ``b`` hold ``key, row, col, val``.  The plan is an equi-join on
+    (key, inner index), a partial sum in every task, an exchange on the
+    output cell and a final sum.  An inner index whose pair count
+    ``a_j * b_j`` exceeds ``hot_pairs`` becomes a grid: its A cells are spread
+    by row and its B cells by column into parts of about ``sqrt(hot_pairs)``
+    cells, and each part meets every part of the other side in a task of its
+    own.  A side that is short stays in one part, however long the other is.  Pass ``hot_pairs=None`` for the plain join (adaptive
+    execution still splits skewed partitions at run time).
+    """
+    cells = [key, "row", "col", "val"]
+    terms = joined_terms(a.select(*cells), b.select(*cells), key, hot_pairs)
+    return (terms.groupBy(key, "row", "col").agg(F.sum(F.col("x") * F.col("y")).alias("val"))
                  .where(F.col("val") != 0))
 
 
+def multiply_steps(a: DataFrame, b: DataFrame, key: str = "pair_id", hot_pairs: int | None = 50_000_000) -> DataFrame:
+    """How C = A x B changes as its inputs do: ``key, step, row, col, val``.
+
+    ``a`` and ``b`` hold ``key, step, row, col, val``: what ``step`` adds to a
+    cell.  A change of A made in step s and one of B made in step t first stand
+    together in the later of the two, so one join gives the changes of all steps.
+    """
+    terms = joined_terms(a.withColumnRenamed("step", "_a_step"), b.withColumnRenamed("step", "_b_step"), key, hot_pairs)
+    return (terms.groupBy(key, F.greatest("_a_step", "_b_step").alias("step"), "row", "col")
+                 .agg(F.sum(F.col("x") * F.col("y")).alias("val")).where(F.col("val") != 0))
+
+
 def dense_rows(cells: DataFrame, shapes: DataFrame, key: str = "matrix_id",
                max_cols: int = 1000, max_rows: int = 10000) -> DataFrame:
     """Zero-filled rows of small matrices with a comma-joined ``line``.

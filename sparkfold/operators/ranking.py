@@ -29,3 +29,19 @@ def global_position(df: DataFrame, order: str, name: str = "position") -> DataFr
     return (local.join(F.broadcast(offsets), "_part")
                  .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local") - 1).cast("long"))
                  .drop("_part", "_local", "_offset"))
+
+
+def running_total(df: DataFrame, position: str, value: str, name: str, chunk_bits: int = 20) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one by ``position``.
+
+    Rows are summed within chunks of positions; one row per chunk carries the
+    totals of the chunks before it.
+    """
+    chunked = df.withColumn("_chunk", F.shiftright(position, chunk_bits))
+    sums = chunked.groupBy("_chunk").agg(F.sum(value).alias("_sum"))
+    before = sums.select("_chunk", F.sum("_sum").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
+                         .alias("_before"))
+    within = Window.partitionBy("_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (chunked.join(before, "_chunk")
+                   .withColumn(name, (F.coalesce("_before", F.lit(0)) + F.sum(value).over(within)).cast("long"))
+                   .drop("_chunk", "_before"))

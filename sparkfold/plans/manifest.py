@@ -28,7 +28,7 @@ def manifest_records(spark: SparkSession, root: str, table: str = "manifest_file
     return csv_text.parse_csv_column(files, carry=["uploaded_at"])
 
 
-def _loadable(recs: DataFrame) -> DataFrame:
+def loadable_records(recs: DataFrame) -> DataFrame:
     """Data records of files whose names do not collide, projected by name,
     blank keys held out."""
     named = csv_text.records_by_name(recs.where(~F.col("colliding")), KEYED_FIELDS,
@@ -39,7 +39,7 @@ def _loadable(recs: DataFrame) -> DataFrame:
 def load_manifest_csv(spark: SparkSession, root: str) -> DataFrame:
     """One record per passengerid from all files; the last record by
     (uploaded_at, file_id, record_no) replaces earlier ones whole."""
-    loaded = _loadable(manifest_records(spark, root)).withColumn(
+    loaded = loadable_records(manifest_records(spark, root)).withColumn(
         "_order", F.struct("uploaded_at", "file_id", "record_no"))
     latest = records.latest_per_key(loaded, KEY, "_order")
     return latest.select(*KEYED_FIELDS, "file_id", "record_no")
@@ -156,7 +156,7 @@ def profile_manifest_records(spark: SparkSession, root: str) -> DataFrame:
 
 def passengers_to_replace(spark: SparkSession, root: str) -> DataFrame:
     """Current records whose ids appear among the loadable CSV records."""
-    ids = _loadable(manifest_records(spark, root)).select(KEY)
+    ids = loadable_records(manifest_records(spark, root)).select(KEY)
     current = current_passengers(spark, root, [KEY, "load_seq", *FIELDS]).select(KEY, "load_seq", *FIELDS)
     return records.lookup(current, KEY, ids)
 
@@ -168,7 +168,7 @@ def manifest_load_diff(spark: SparkSession, root: str) -> DataFrame:
     with colliding header names have no rows here; ``staged_load_report`` lists
     them with the names.
     """
-    waiting = records.latest_per_key(_loadable(manifest_records(spark, root, "staged_files")), ["file_id", KEY], "record_no")
+    waiting = records.latest_per_key(loadable_records(manifest_records(spark, root, "staged_files")), ["file_id", KEY], "record_no")
     stored = current_passengers(spark, root, [*FIELDS]).select(KEY, F.struct(*FIELDS).alias("_stored"))
     joined = waiting.join(stored, KEY, "left")
     differing = F.filter(F.array(*[F.when(~F.col(name).eqNullSafe(F.col("_stored")[name]), F.lit(name))

@@ -7,10 +7,12 @@ list or test paths, never to move data.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfold.sources.staging import staged
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -45,13 +47,25 @@ def replace_collection(df: DataFrame, path: str, partitions: int | None = None,
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
+def clear_partitions(like: DataFrame, path: str, by: str, values: Iterable) -> None:
+    """Leave no rows in the partitions of ``by`` with these values; ``like`` has the other columns."""
+    for value in values:
+        like.limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by}={value}")
+
+
+def replace_partitions(df: DataFrame, path: str, by: str, covered: DataFrame | None = None) -> None:
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it covers.
 
-    A rerun for the same keys replaces them; other keys' data stay.
+    A rerun for the same keys replaces them; other keys' data stay.  ``covered``
+    lists keys that ``df`` stands for even where it has no rows: what is stored
+    of those goes.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(by).format(fmt).save(path))
+    rows = df if covered is None else staged(df, "partitions")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+    if covered is not None:
+        stored = {name.removeprefix(f"{by}=") for name in list_names(df.sparkSession, path) if name.startswith(f"{by}=")}
+        without = covered.select(by).distinct().join(rows.select(by).distinct(), by, "left_anti")
+        clear_partitions(rows.drop(by), path, by, sorted(stored & {str(row[0]) for row in without.collect()}))
 
 
 def append_collection(df: DataFrame, path: str, fmt: str = "parquet") -> None:

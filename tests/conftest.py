@@ -9,7 +9,8 @@ from sparkfold.session import build_session, ensure_checkpoint_dir
 
 # Tables a DuckDB comparison may reference.
 TABLES = ["passengers", "manifest_files", "changelog_lines", "matrices", "cell_draws",
-          "run_stats", "product_runs", "job_updates", "customer", "lineitem", "documents"]
+          "run_stats", "product_runs", "job_updates", "customer", "lineitem", "documents",
+          "document_changes", "staged_files"]
 
 
 def data_root(sf: str = "sf0.01") -> str:
