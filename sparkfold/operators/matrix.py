@@ -68,11 +68,17 @@ def with_cell_id(cells: DataFrame) -> DataFrame:
                                                    F.col("col").cast("string")))
 
 
+def square_sum(column: str = "val") -> Column:
+    """The sum of squares as a double: exact up to 2^53, and beyond 64 bits no overflow."""
+    value = F.col(column).cast("double")
+    return F.sum(value * value)
+
+
 def sparsity_norms(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog matrix: stored cells, zero cells, density and Frobenius norm."""
     stats = cells.groupBy("matrix_id").agg(
         F.count(F.lit(1)).alias("nnz"),
-        F.sum(F.col("val") * F.col("val")).alias("sumsq"))
+        square_sum().alias("sumsq"))
     size = F.col("n_rows") * F.col("n_cols")
     return (catalog.select("matrix_id", "n_rows", "n_cols")
                    .join(stats, "matrix_id", "left")

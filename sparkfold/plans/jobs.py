@@ -12,6 +12,7 @@ import datetime as dt
 import secrets
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -184,9 +185,10 @@ FROM n
 def latest_result_version(spark: SparkSession, root: str) -> DataFrame:
     """Highest written result number in the job log and the next result name."""
     results = read_table(spark, root, "job_updates").select("result")
-    number = F.regexp_extract("result", rf"^{RESULT_PREFIX}-([0-9]+)\z", 1).try_cast("long")
+    # A number beyond 64 bits is an error, not a result to pass over.
+    number = F.regexp_extract("result", rf"^{RESULT_PREFIX}-([0-9]+)\z", 1)
     latest = (results.where(F.col("result").rlike(rf"^{RESULT_PREFIX}-[0-9]+\z"))
-                     .agg(F.max(number).alias("latest_n")))
+                     .agg(F.max(F.when(number != "", number).cast("long")).alias("latest_n")))
     return latest.select(
         "latest_n",
         F.concat(F.lit(RESULT_PREFIX + "-"),
@@ -225,14 +227,12 @@ def run_profile_job(spark: SparkSession, collection_root: str, results_root: str
     _log(spark, log_path, (job_id, 0, 100, "started", start, None))
     try:
         current = staged(current_passengers(spark, collection_root, KEYED_FIELDS).select(*KEYED_FIELDS), "to-profile")
-        path = None
+        counts = []
         for done, field in enumerate(KEYED_FIELDS, 1):
-            counts = profiling.profile(current, [field], min_n=2)
-            if path is None:
-                path = sinks.write_versioned(counts, results_root, RESULT_PREFIX)
-            else:
-                sinks.append_collection(counts, path)
+            counts.append(staged(profiling.profile(current, [field], min_n=2), "field-profile"))
             _log(spark, log_path, (job_id, 100 * done // len(KEYED_FIELDS), None, "underway", None, None))
+        # One write, so that readers find all fields or no version.
+        path = sinks.write_versioned(reduce(DataFrame.unionByName, counts), results_root, RESULT_PREFIX)
     except Exception:
         _log(spark, log_path, (job_id, None, None, "failed", None, None))
         raise
@@ -241,8 +241,7 @@ def run_profile_job(spark: SparkSession, collection_root: str, results_root: str
 
 
 def stored_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Run the profile job in a folder of its own and read the result that its log names."""
+    """Run the profile job in a folder of its own and read the result that it stored."""
     work = f"{workspace_root(spark)}/profile-job-{uuid.uuid4().hex}"
     run_profile_job(spark, root, f"{work}/results", f"{work}/log", "profile")
-    status = merged_status(spark.read.parquet(f"{work}/log")).first()
-    return spark.read.parquet(f"{work}/results/{status.result}")
+    return spark.read.parquet(sinks.latest_version_path(spark, f"{work}/results", RESULT_PREFIX))

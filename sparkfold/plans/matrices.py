@@ -20,6 +20,7 @@ from sparkfold.operators import blocked, generate, matrix, report, spectral
 from sparkfold.operators.common import round_half_up
 from sparkfold.session import workspace_root
 from sparkfold.sources import sinks
+from sparkfold.sources.batches import append_batch, read_batches
 from sparkfold.sources.staging import staged
 from sparkfold.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def pairs(spark: SparkSession, root: str, check: bool = True) -> DataFrame:
     """One row per product: pair_id, a_id, b_id, m, n, p.
 
     With ``check``, a pair whose A.n_cols differs from B.n_rows fails the
-    job that reads it (``raise_error`` inside the plan, no extra job).
+    job that reads it (``raise_error`` in a filter, no extra job).
     """
     cat = catalog(spark, root)
     a = cat.where(F.col("side") == "a").select("pair_id", F.col("matrix_id").alias("a_id"),
@@ -49,12 +50,10 @@ def pairs(spark: SparkSession, root: str, check: bool = True) -> DataFrame:
     b = cat.where(F.col("side") == "b").select("pair_id", F.col("matrix_id").alias("b_id"),
                                                F.col("n_rows").alias("b_rows"), F.col("n_cols").alias("p"))
     joined = a.join(b, "pair_id")
-    n = F.col("n")
     if check:
-        n = F.when(F.col("n") == F.col("b_rows"), F.col("n")).otherwise(
-            F.raise_error(F.concat(F.lit("shapes do not conform in pair "), F.col("pair_id").cast("string"))
-                          ).cast("long"))
-    return joined.select("pair_id", "a_id", "b_id", "m", n.alias("n"), "p")
+        refusal = F.raise_error(F.concat(F.lit("shapes do not conform in pair "), F.col("pair_id").cast("string")))
+        joined = joined.where(F.when(F.col("n") == F.col("b_rows"), F.lit(True)).otherwise(refusal.cast("boolean")))
+    return joined.select("pair_id", "a_id", "b_id", "m", "n", "p")
 
 
 @dataclass
@@ -92,10 +91,15 @@ def collapse_cell_draws(spark: SparkSession, root: str) -> DataFrame:
 
 def collapse_cell_draws_job(spark: SparkSession, root: str, cells_path: str,
                             quarantine_path: str) -> None:
-    """Store each matrix's clean cells (replacing that matrix's earlier cells)
-    and append the rejected writes to the quarantine collection."""
-    sinks.replace_partitions(collapse_cell_draws(spark, root), cells_path, "matrix_id")
-    sinks.append_collection(cell_draw_quarantine(spark, root), quarantine_path)
+    """Store each matrix's clean cells, replacing that matrix's earlier cells, and
+    append the rejected writes that the quarantine collection doesn't hold yet."""
+    sinks.replace_partitions(collapse_cell_draws(spark, root), cells_path, "matrix_id", covered=catalog(spark, root))
+    rejected = cell_draw_quarantine(spark, root)
+    held = read_batches(spark, quarantine_path, "draw_id long").select("draw_id")
+    new = staged(rejected.join(held, "draw_id", "left_anti"), "rejected")
+    last = new.agg(F.max("draw_id")).first()[0]
+    if last is not None:
+        append_batch(new, quarantine_path, f"to-{last}")
 
 
 _CLEAN_CTE = """
@@ -355,10 +359,10 @@ FROM stats s LEFT JOIN (SELECT pair_id, count(*) AS blocks FROM (SELECT DISTINCT
 def _summary(pc: PairCells, product: DataFrame) -> DataFrame:
     stats = _pair_stats(pc)
     load = blocked.block_load(stats, pc.a, pc.b).select("pair_id", "grp_cnt_avg")
-    a_sq = pc.a.groupBy("pair_id").agg(F.sum(F.col("val") * F.col("val")).alias("a_sq"))
-    b_sq = pc.b.groupBy("pair_id").agg(F.sum(F.col("val") * F.col("val")).alias("b_sq"))
+    a_sq = pc.a.groupBy("pair_id").agg(matrix.square_sum().alias("a_sq"))
+    b_sq = pc.b.groupBy("pair_id").agg(matrix.square_sum().alias("b_sq"))
     c = product.groupBy("pair_id").agg(F.count(F.lit(1)).alias("c_ct"),
-                                       F.sum(F.col("val") * F.col("val")).alias("c_sq"))
+                                       matrix.square_sum().alias("c_sq"))
     t = (stats.join(a_sq, "pair_id", "left").join(b_sq, "pair_id", "left")
               .join(c, "pair_id", "left").join(load, "pair_id", "left"))
 
@@ -519,19 +523,22 @@ def random_matrix(spark: SparkSession, root: str, seed: int = 20240101) -> DataF
 def random_matrix_job(spark: SparkSession, root: str, target: str, seed: int = 20240101) -> None:
     """Generate every catalog matrix and store it keyed by matrix_id,
     replacing an earlier matrix with the same id."""
-    sinks.replace_partitions(random_matrix(spark, root, seed), target, "matrix_id")
+    sinks.replace_partitions(random_matrix(spark, root, seed), target, "matrix_id", covered=catalog(spark, root))
+
+
+def _square_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return catalog(spark, root).where(F.col("n_rows") == F.col("n_cols")).select(F.col("n_rows").alias("n")).distinct()
 
 
 def random_square(spark: SparkSession, root: str, seed: int = 20240101) -> DataFrame:
     """Seeded random N x N cells for every size that the catalog has as a square."""
-    sizes = catalog(spark, root).where(F.col("n_rows") == F.col("n_cols")).select(F.col("n_rows").alias("n")).distinct()
-    cells = generate.random_matrix(generate.square_catalog(sizes), seed)
+    cells = generate.random_matrix(generate.square_catalog(_square_sizes(spark, root)), seed)
     return cells.select(F.col("matrix_id").alias("n"), "row", "col", "val")
 
 
 def random_square_job(spark: SparkSession, root: str, target: str, seed: int = 20240101) -> None:
     """Generate the square matrices and store them keyed by size, replacing earlier ones."""
-    sinks.replace_partitions(random_square(spark, root, seed), target, "n")
+    sinks.replace_partitions(random_square(spark, root, seed), target, "n", covered=_square_sizes(spark, root))
 
 
 def product_row_skew(spark: SparkSession, root: str) -> DataFrame:
@@ -600,7 +607,7 @@ def spectral_norm(spark: SparkSession, root: str) -> DataFrame:
     """Largest singular value and Frobenius norm of every catalog matrix."""
     cells = clean_cells(spark, root)
     sigma = spectral.spectral_norm(cells)
-    frob = cells.groupBy("matrix_id").agg(F.sqrt(F.sum(F.col("val") * F.col("val")).cast("double")).alias("frob"))
+    frob = cells.groupBy("matrix_id").agg(F.sqrt(matrix.square_sum()).alias("frob"))
     return (catalog(spark, root).select("matrix_id").join(sigma, "matrix_id", "left")
               .join(frob, "matrix_id", "left")
               .select("matrix_id", F.coalesce("sigma_max", F.lit(0.0)).alias("sigma_max"),
@@ -614,13 +621,21 @@ def _product_folder(spark: SparkSession, root: str, out_root: str | None) -> str
     return (out_root or f"{workspace_root(spark)}/matmult-{source}").rstrip("/")
 
 
+def store_products(product: DataFrame, products: DataFrame, out: str) -> DataFrame:
+    """Replace the stored products of all pairs in ``products`` and read them back."""
+    sinks.replace_partitions(product, f"{out}/products", "pair_id", covered=products)
+    stored = product.sparkSession.read.schema(product.schema).parquet(f"{out}/products")
+    return stored.join(products.select("pair_id"), "pair_id", "left_semi").select(*product.columns)
+
+
 def multiply_and_record(spark: SparkSession, root: str, nodes: int = 1,
                         out_root: str | None = None) -> DataFrame:
     """Product job: multiply every pair, write each product, append run records.
 
-    Every run writes its products to the next ``out_root/products-<n>``; the
-    highest number holds the current ones.  One run record per pair is
-    appended to ``out_root/run_history``.  ``elap_sec`` spans reading the
+    Products are stored by pair in ``out_root/products``, each replacing the
+    earlier one; a pair whose shapes do not conform stops the job before it
+    writes.  One run record per pair is appended to ``out_root/run_history``.
+    ``elap_sec`` spans reading the
     inputs to the end of the statistics, which are computed from the written
     product so the join runs once.  Without ``out_root`` a folder of this
     ``root`` under the cluster's shared workspace is used.
@@ -628,9 +643,9 @@ def multiply_and_record(spark: SparkSession, root: str, nodes: int = 1,
     out = _product_folder(spark, root, out_root)
     started = time.time()
     pc = pair_cells(spark, root)
-    product = matrix.multiply(pc.a, pc.b, "pair_id")
-    written = spark.read.schema(product.schema).parquet(sinks.write_versioned(product, out, "products"))
-    summary = _summary(pc, written.select("pair_id", "row", "col", "val")).select(*SUMMARY_COLUMNS)
+    pc.pairs.count()
+    written = store_products(matrix.multiply(pc.a, pc.b, "pair_id"), pc.pairs, out)
+    summary = _summary(pc, written).select(*SUMMARY_COLUMNS)
     summary = staged(summary, "product-summary")
     elapsed = round(time.time() - started, 2)
     now_ms = int(time.time() * 1000)

@@ -94,6 +94,15 @@ def next_version_path(spark: SparkSession, root: str, prefix: str) -> str:
     return f"{root.rstrip('/')}/{prefix}-{max(numbers, default=0) + 1}"
 
 
+def latest_version_path(spark: SparkSession, root: str, prefix: str) -> str | None:
+    """The highest version whose write has finished, or None."""
+    for number in sorted(version_numbers(list_names(spark, root), prefix), reverse=True):
+        path = f"{root.rstrip('/')}/{prefix}-{number}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
+
+
 def write_versioned(df: DataFrame, root: str, prefix: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the next numbered version under ``root`` and return its path.
 

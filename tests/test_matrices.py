@@ -127,7 +127,6 @@ def test_one_cell_against_a_long_row_is_spread(spark):
 
 def test_random_square(spark, root):
     cells = X.random_square(spark, root)
-    assert cells.rdd.getNumPartitions() >= 1
     assert generate.random_draws(generate.square_catalog(spark.range(100, 101).toDF("n")), 1).count() == 1948
     counts = {r.n: r["count"] for r in cells.groupBy("n").count().collect()}
     for n, count in counts.items():
@@ -163,10 +162,31 @@ def test_multiply_and_record(spark, root):
     assert {r.nodes for r in recs.collect()} == {3}
     X.multiply_and_record(spark, root, nodes=1, out_root=out)
     assert spark.read.parquet(f"{out}/run_history").count() == 2 * summary.count()
-    assert rows_of(spark.read.parquet(f"{out}/products-2").select("pair_id", "row", "col", "val")) == \
+    # The second run replaced what the first one stored.
+    assert rows_of(spark.read.parquet(f"{out}/products").select("pair_id", "row", "col", "val")) == \
         rows_of(X.multiply_pairs(spark, root))
 
 
+def test_pairs_that_do_not_conform_are_refused(spark, tmp_path):
+    small, out = str(tmp_path / "small"), str(tmp_path / "out")
+    shapes = [(1, 7, "a", 2, 3), (2, 7, "b", 5, 2)]
+    spark.createDataFrame(shapes, "matrix_id long, pair_id long, side string, n_rows long, n_cols long").write.parquet(f"{small}/matrices.parquet")
+    draws = [(1, 1, 1, 1, 4), (2, 2, 1, 1, 5)]
+    spark.createDataFrame(draws, "draw_id long, matrix_id long, row long, col long, val long").write.parquet(f"{small}/cell_draws.parquet")
+    for job in (X.multiply_pairs, X.multiply_rect, X.multiply_blocked, X.dense_product_rows, X.product_summary):
+        with pytest.raises(Exception, match="do not conform in pair 7"):
+            job(spark, small).collect()
+    with pytest.raises(Exception, match="do not conform in pair 7"):
+        X.multiply_and_record(spark, small, out_root=out)
+    assert not (tmp_path / "out").exists()
+
+
+def test_norms_beyond_64_bits(spark):
+    cells = spark.createDataFrame([(1, 1, 1, 4 * 10**9), (1, 1, 2, -3 * 10**9)], "matrix_id long, row long, col long, val long")
+    shapes = spark.createDataFrame([(1, 2, 2)], "matrix_id long, n_rows long, n_cols long")
+    assert matrix.sparsity_norms(cells, shapes).first().norm == 5e9
+
+
 def test_random_matrix_value_shares(spark):
     # A catalog row built for the test: dense enough for 10,000+ stored cells.
     cat = spark.createDataFrame([(900, 300, 300, 10, 60000)],
