@@ -8,7 +8,6 @@ probabilities are fitted by expectation maximisation on labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,63 +21,91 @@ from sparkfold.llm.words import WordVectors, text_blocks
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 1600
-LONGEST_PIECE = 6
-# Longer words are scored in parts of this many characters.
-PART = 24
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+SAMPLE_SEED = 11
+# The piece probabilities are fitted on words of up to this many letters.
+FIT_LETTERS = 64
 _START = "▁"
+# Forward values are brought back to 1 after this many characters, before they get too small.
+_RESCALE = 16
+# Characters of words that are scored side by side.
+_LATTICE = 1 << 17
 
 
 @lru_cache(maxsize=2)
 def load_pieces(path: str) -> dict[str, int]:
-    """Lower-case pieces of up to ``LONGEST_PIECE`` characters of a sentencepiece model."""
+    """Lower-case pieces of a sentencepiece model."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    kept = dict.fromkeys(p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and not p.startswith("<"))
+    kept = dict.fromkeys(p for p in pieces if p == p.lower() and not p.startswith("<"))
     return {piece: number for number, piece in enumerate(kept)}
 
 
-def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word numbers and characters of each group of parts of equal length."""
+@lru_cache(maxsize=2)
+def longest_piece(path: str) -> int:
+    return max(map(len, load_pieces(path)))
+
+
+def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Numbers and marked letters of the words of each length; words without letters are left out."""
     groups: dict[int, tuple[list[int], list[str]]] = {}
     for number, word in enumerate(words):
-        letters = _NOT_LETTERS.sub("", word)
+        letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
         if letters:
-            marked = _START + letters
-            for start in range(0, len(marked), PART):
-                part = marked[start:start + PART]
-                numbers, parts = groups.setdefault(len(part), ([], []))
-                numbers.append(number)
-                parts.append(part)
-    for numbers, parts in groups.values():
-        yield np.array(numbers), parts
-
-
-def _lattice(parts: list[str], pieces: dict[str, int]) -> np.ndarray:
-    """Piece numbers by part, end and length; one past the last piece for single
+            numbers, marked = groups.setdefault(len(letters), ([], []))
+            numbers.append(number)
+            marked.append(_START + letters)
+    for numbers, marked in groups.values():
+        yield np.array(numbers), marked
+
+
+def _lattice(words: list[str], vocabulary: str) -> np.ndarray:
+    """Piece numbers by end, length and word; one past the last piece for single
     characters outside the vocabulary and two past it for other strings."""
-    size, length = len(pieces), len(parts[0])
-    out = np.full((length, LONGEST_PIECE, len(parts)), size + 1, np.int32)
+    pieces = load_pieces(vocabulary)
+    size, length, longest = len(pieces), len(words[0]), longest_piece(vocabulary)
+    out = np.full((length, longest, len(words)), size + 1, np.int32)
     find = pieces.get
     for end in range(1, length + 1):
-        for span in range(1, min(end, LONGEST_PIECE) + 1):
+        for span in range(1, min(end, longest) + 1):
             missing = size if span == 1 else size + 1
-            out[end - 1, span - 1] = [find(part[end - span:end], missing) for part in parts]
+            out[end - 1, span - 1] = [find(word[end - span:end], missing) for word in words]
     return out
 
 
+def _step(alpha: np.ndarray, end: int, lattice: np.ndarray, table: np.ndarray) -> None:
+    """Sum over the pieces that end here, by word and language."""
+    for span in range(1, min(end, lattice.shape[1]) + 1):
+        places = lattice[end - 1, span - 1]
+        # Most longer strings are no piece of any word.
+        if span == 1 or places.min() < len(table) - 1:
+            alpha[end] += alpha[end - span] * table[places]
+
+
 def _forward(lattice: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Summed probability of all segmentations up to each end, by part and language."""
+    """Summed probability of all segmentations up to each end, by word and language."""
     alpha = np.zeros((len(lattice) + 1, lattice.shape[2], table.shape[1]))
     alpha[0] = 1
     for end in range(1, len(alpha)):
-        for span in range(1, min(end, LONGEST_PIECE) + 1):
-            alpha[end] += alpha[end - span] * table[lattice[end - 1, span - 1]]
+        _step(alpha, end, lattice, table)
     return alpha
 
 
+def _log_probability(lattice: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log of the summed probability of all segmentations of words of any length."""
+    alpha = np.zeros((len(lattice) + 1, lattice.shape[2], table.shape[1]))
+    alpha[0] = 1
+    scale = np.zeros(alpha.shape[1:])
+    for end in range(1, len(alpha)):
+        _step(alpha, end, lattice, table)
+        if end % _RESCALE == 0:
+            now = alpha[end].copy()
+            scale += np.log(now)
+            alpha[max(0, end - lattice.shape[1]):end + 1] /= now
+    return np.log(alpha[-1]) + scale
+
+
 @dataclass
 class LanguageModel:
     """Learned languages with their piece probabilities and log priors."""
@@ -91,9 +118,11 @@ class LanguageModel:
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
         """Log probability of each word by language, and 1 if it has letters."""
         out = np.zeros((len(words), len(self.languages) + 1))
-        for numbers, parts in _by_length(words):
-            scores = np.log(_forward(_lattice(parts, load_pieces(self.vocabulary)), self.table)[-1])
-            np.add.at(out[:, :-1], numbers, scores)
+        for numbers, marked in _by_length(words):
+            # A block's share of the lattice stays small for long words, too.
+            for start in range(0, len(marked), part := max(1, _LATTICE // len(marked[0]))):
+                held = slice(start, start + part)
+                out[numbers[held], :-1] = _log_probability(_lattice(marked[held], self.vocabulary), self.table)
             out[numbers, -1] = 1
         return out
 
@@ -120,7 +149,8 @@ def fit_pieces(counts: dict[str, np.ndarray], languages: list[str], prior: np.nd
     """Piece probabilities from word counts by language, by expectation maximisation."""
     size = len(load_pieces(vocabulary))
     words, weights = list(counts), np.array(list(counts.values()), float)
-    groups = [(weights[numbers], _lattice(parts, load_pieces(vocabulary))) for numbers, parts in _by_length(words)]
+    groups = [(weights[numbers], _lattice(marked, vocabulary)) for numbers, marked in _by_length(words)
+              if len(marked[0]) <= FIT_LETTERS + 1]
     table = np.full((size + 2, len(languages)), 1.0 / (size + 1))
     for _ in range(rounds):
         table[-1] = 0
@@ -130,7 +160,7 @@ def fit_pieces(counts: dict[str, np.ndarray], languages: list[str], prior: np.nd
             beta = np.zeros_like(alpha)
             beta[-1] = weight / alpha[-1]
             for end in range(len(lattice), 0, -1):
-                for span in range(1, min(end, LONGEST_PIECE) + 1):
+                for span in range(1, min(end, lattice.shape[1]) + 1):
                     place = lattice[end - 1, span - 1]
                     passed = beta[end] * table[place]
                     for language in range(len(languages)):
@@ -145,10 +175,10 @@ def fit_pieces(counts: dict[str, np.ndarray], languages: list[str], prior: np.nd
 
 def train_language_model(labelled: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang",
                          sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on about ``sample_rows`` of the labelled texts, chosen by a hash of the text.
+    """Fit on about ``sample_rows`` of the labelled texts, drawn at random by row.
 
     Rows with a null text or language are not used.  Only word counts of the
-    sample reach the driver, so their size is bounded by ``sample_rows``.
+    sample reach the driver.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
@@ -159,7 +189,7 @@ def train_language_model(labelled: DataFrame, vocabulary: str, text: str = "text
     # The same number of texts from each language, so rare ones are learned too.
     share = F.element_at(F.create_map(*[F.lit(x) for name in languages for x in (
         name, min(1.0, sample_rows / len(languages) / sizes[name]))]), F.col("lang"))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = rows.where(F.rand(SAMPLE_SEED) < share)
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
                    .groupBy("word").pivot("lang", languages).count().na.fill(0).toPandas())
     counts = dict(zip(words["word"], words[languages].to_numpy()))
@@ -167,8 +197,9 @@ def train_language_model(labelled: DataFrame, vocabulary: str, text: str = "text
     return fit_pieces(counts, languages, np.log(total / total.sum()), vocabulary)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
+                       names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the predicted language and its probability (0 to 1) to every row.
 
     Texts that are null or have no letter get ``und`` and 0, as all do when the
     model has learned no language.  Repeated rows are judged alike.
@@ -183,4 +214,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             found = learned.predict(batch, known) if learned.languages else [(UNKNOWN, 0.0)] * len(batch)
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_lang", predict(text)).select(*docs.columns, "_lang.lang_pred", "_lang.score")
+    return (docs.withColumn("_lang", predict(text))
+                .withColumns({names[0]: F.col("_lang.lang_pred"), names[1]: F.col("_lang.score")}).drop("_lang"))

@@ -25,6 +25,7 @@ from sparkfold.llm.words import WordVectors, text_blocks
 from sparkfold.sources.staging import staged
 
 SAMPLE_ROWS = 10000
+SAMPLE_SEED = 11
 MAX_VOTERS = 500
 MIN_TEXTS = 4
 # A term counts by its occurrences in a hundred words; short texts are read as
@@ -106,7 +107,7 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, label in zip(frame["text"], frame["label"]):
             counts[label].update({term for word in set(text.lower().split()) for term in terms_of(word)})
         for label, found in counts.items():
-            yield pd.DataFrame({"term": list(found), "label": label, "texts": list(found.values())})
+            yield pd.DataFrame({"term": list(found), "label": label, "texts": list(found.values())}, dtype=object)
 
 
 def _densities(terms: list[str]):
@@ -126,7 +127,7 @@ def _densities(terms: list[str]):
 
 def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "toxic",
                          sample_rows: int = SAMPLE_ROWS, max_voters: int = MAX_VOTERS) -> ToxicityModel:
-    """Fit on about ``sample_rows`` of the labelled texts, chosen by a hash of the text.
+    """Fit on about ``sample_rows`` of the labelled texts, drawn at random by row.
 
     Rows with a null text or label are not used; without any the model scores
     every text 0.5.
@@ -136,11 +137,13 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
     total = rows.count()
     if not total:
         return ToxicityModel({}, 0.0)
-    share = min(1.0, sample_rows / total)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+    # By row, so that copies of one text are sampled like any others.
+    sample = rows.where(F.rand(SAMPLE_SEED) < sample_rows / total)
     # The sample is small and read three times; all the texts are not.
     sample = staged(sample, "toxicity-sample")
     sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return ToxicityModel({}, 0.0)
     counts = (sample.mapInPandas(_term_counts, "term string, label int, texts long")
                     .groupBy("term").agg(F.sum(F.when(F.col("label") == 1, F.col("texts")).otherwise(0)).alias("toxic"),
                                          F.sum(F.when(F.col("label") == 0, F.col("texts")).otherwise(0)).alias("clean")))

@@ -189,10 +189,10 @@ def test_languages_and_odd_texts(spark, root):
     judged = language.identify_languages(table.where("doc_id % 2 = 1"), model)
     total, right = judged.selectExpr("count(*)", "count_if(lang = lang_pred)").first()
     assert right >= 0.97 * total
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("½ ² Ⅷ",)], "text string")
     assert {tuple(r)[1:] for r in language.identify_languages(odd, model).collect()} == {("und", 0.0)}
     untaught = language.train_language_model(table.limit(0), PIECES)
-    assert language.identify_languages(odd, untaught).count() == 3
+    assert language.identify_languages(odd, untaught).count() == 4
 
 
 def test_forward_pass_sums_all_segmentations():
@@ -202,12 +202,15 @@ def test_forward_pass_sums_all_segmentations():
 
     def brute(text):
         return 1.0 if not text else sum(
-            0.01 * brute(text[size:]) for size in range(1, min(len(text), language.LONGEST_PIECE) + 1)
+            0.01 * brute(text[size:]) for size in range(1, len(text) + 1)
             if size == 1 or text[:size] in pieces)
 
     model = language.LanguageModel(["x"], table, np.zeros(1), PIECES)
-    got = model.word_scores(["thing", "the"])[:, 0]
-    assert np.allclose(got, np.log([brute("▁thing"), brute("▁the")]))
+    got = model.word_scores(["thing", "the", "interna-tional"])[:, 0]
+    assert np.allclose(got, np.log([brute("▁thing"), brute("▁the"), brute("▁international")]))
+    # Long words keep their place in order, where plain products would end at zero.
+    long, longer = model.word_scores(["thing" * 60, "thing" * 4000])[:, 0]
+    assert np.isfinite(longer) and longer / long == pytest.approx(4000 / 60, rel=0.01)
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -227,6 +230,26 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train_toxicity_model(table.limit(0)).bias == 0
 
 
+def test_posterior_weighs_voters_by_their_accuracy():
+    rng = np.random.default_rng(9)
+    truth = rng.random(4000) < 0.3
+    good, weak = rng.random((4000, 3)) < np.where(truth, 0.8, 0.02)[:, None], rng.random((4000, 3)) < np.where(truth, 0.3, 0.25)[:, None]
+    given = np.where(rng.random(4000) < 0.1, ~truth, truth).astype(int)  # one label in ten is wrong
+    # A voter that only repeats another one adds no say.
+    votes = np.column_stack([good, weak, good[:, 0]])
+    posterior = toxicity.label_posterior(votes, given)
+    assert ((posterior > 0.5) == truth).mean() > 0.97 > 0.92 > (given == truth).mean()
+
+
+def test_toxicity_with_one_text_repeated_many_times(spark):
+    texts = ["blorgh snarfle you grobnik", "a plain and quiet sentence"]  # made-up insults
+    rows = spark.range(30000).selectExpr("id AS doc_id", f"'{texts[0]}' AS text", "1 AS toxic")
+    table = rows.unionByName(spark.range(300).selectExpr("id AS doc_id", f"'{texts[1]}' AS text", "0 AS toxic"))
+    model = toxicity.train_toxicity_model(table, sample_rows=2000)
+    scores = {r.text: r.score for r in toxicity.score_toxicity(table.dropDuplicates(["text"]), model).collect()}
+    assert 0 <= scores[texts[1]] < scores[texts[0]] <= 1
+
+
 def test_rollup_ignores_a_repeated_batch(spark, docs, tmp_path):
     counts = token_rollups.count_tokens(docs.selectExpr("doc_id", "text", "length AS source", "cast(null AS string) AS lang"), WORDS)
     path = str(tmp_path / "rollup")
