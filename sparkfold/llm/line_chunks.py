@@ -5,9 +5,12 @@ lines unless they always stand together: every occurrence of the first is
 followed by the second, and both occur equally often.  So no chunk crosses the
 border of a shared passage, whatever stands around it.  Long chunks are cut
 further where a rolling hash over their line hashes says so, which is the same
-place in every document.  Chunks found in several documents are
-compared byte for byte; the first document keeps its copy, the others lose it
-where the repeated chunks in a row hold enough words.
+place in every document.
+
+A passage is the fewest chunks in a row that hold enough words, counted from a
+chunk onwards or back from it.  Passages found whole in several documents are
+removed from all but the first, after their lines were compared byte for byte.
+Empty lines don't count.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfold.functions.text import word_count
 from sparkfold.sources.staging import staged
 
 MIN_WORDS = 50
@@ -49,101 +53,124 @@ def chunk_lines(places: Sequence[int], hashes: Sequence[int], uses: Sequence[int
     return chunks
 
 
-def _line_hashes(docs: DataFrame, text: str) -> DataFrame:
-    """``_row, hashes``: the hash of every line, null for empty ones; repeated rows give one."""
-    hashes = F.transform(F.split(text, "\n"), lambda line: F.when(F.length(line) > 0, F.xxhash64(line)))
-    return docs.select("_row", hashes.alias("hashes")).dropDuplicates(["_row"])
-
+def passages(chunks: Sequence[tuple[int, int, int]], words: Sequence[int], first: Sequence[int],
+             min_words: int) -> list[tuple[int, int]]:
+    """Index ranges ``(start, end)`` of repeated lines that form passages of at least ``min_words`` words.
 
-def _lines(hashes: DataFrame) -> DataFrame:
-    """``_row, pos, hash, next``: all lines but empty ones; ``next`` is null before an empty line and at the end."""
-    following = F.slice("hashes", 2, F.size("hashes"))
-    pairs = F.arrays_zip(F.col("hashes").alias("hash"), following.alias("next"))
-    return (hashes.select("_row", F.posexplode(pairs).alias("pos", "line"))
-                  .select("_row", "pos", "line.hash", "line.next")
-                  .where(F.col("hash").isNotNull()))
+    ``chunks`` are those of ``chunk_lines`` over lines at places ``first``;
+    ``words`` has the number of words of each line.
+    """
+    index = {place: at for at, place in enumerate(first)}
+    spans = [(index[a], index[b] + 1) for a, b, _ in chunks]
+    total = np.r_[0, np.cumsum(words)]
+    # Chunks follow each other when no other line stands between them.
+    joined = [at and chunks[at][0] == chunks[at - 1][1] + 1 for at in range(len(chunks))]
+    runs = np.flatnonzero(~np.array(joined, bool)).tolist() + [len(chunks)]
+    found = set()
+    for start, end in zip(runs, runs[1:]):
+        bounds = np.array([spans[at][0] for at in range(start, end)] + [spans[end - 1][1]])
+        sums = total[bounds]
+        # The chunk border where enough words are gathered, onwards and back.
+        onward = np.searchsorted(sums, sums[:-1] + min_words)
+        back = np.searchsorted(sums, sums[1:] - min_words, side="right") - 1
+        found.update((int(bounds[at]), int(bounds[to])) for at, to in enumerate(onward) if to < len(bounds))
+        found.update((int(bounds[at]), int(bounds[to])) for to, at in enumerate(back, 1) if at >= 0)
+    return sorted(found)
+
+
+def _lines(docs: DataFrame, text: str) -> DataFrame:
+    """``_row, pos, hash, words, next``: all lines but empty ones, numbered without those.
+
+    ``next`` is the hash of the following line; repeated rows give their lines once.
+    """
+    lines = F.transform(F.split(text, "\n"), lambda line: F.when(
+        F.length(line) > 0, F.struct(F.xxhash64(line).alias("hash"), word_count(line).alias("words"))))
+    held = staged(docs.select("_row", F.array_compact(lines).alias("lines")).dropDuplicates(["_row"]), "lines")
+    pairs = F.arrays_zip(F.col("lines").alias("line"), F.slice("lines.hash", 2, F.size("lines")).alias("next"))
+    return (held.select("_row", F.posexplode(pairs).alias("pos", "l"))
+                .select("_row", "pos", "l.line.hash", "l.line.words", "l.next"))
 
 
-def _repeated_chunks(docs: DataFrame, text: str) -> DataFrame:
-    """``_row, first, last, hash, keep``: chunks that stand in several documents."""
-    lines = _lines(staged(_line_hashes(docs, text), "lines"))
+def _repeated_passages(docs: DataFrame, text: str, min_words: int) -> DataFrame:
+    """``_row, first, last, hashes, keep``: passages that stand in several documents."""
+    lines = _lines(docs, text)
     uses = F.count(F.lit(1))
     same_next = (F.count("next") == uses) & (F.min("next") == F.max("next"))
-    common = (lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"), uses.alias("uses"),
-                                        (~F.coalesce(same_next, F.lit(False))).alias("forks"))
-                   .where(F.col("a") != F.col("b")).select("hash", "uses", "forks"))
+    # Written apart, so that Spark can split the lines of a very common hash over tasks when it joins them.
+    common = staged(lines.groupBy("hash").agg(F.min("_row").alias("a"), F.max("_row").alias("b"), uses.alias("uses"),
+                                              (~F.coalesce(same_next, F.lit(False))).alias("forks"))
+                         .where(F.col("a") != F.col("b")).select("hash", "uses", "forks"), "common")
+    fields = ["pos", "hash", "uses", "forks", "words"]
     runs = (lines.drop("next").join(common, "hash").groupBy("_row")
-                 .agg(F.sort_array(F.collect_list(F.struct("pos", "hash", "uses", "forks"))).alias("_lines"))
-                 .select("_row", F.col("_lines.pos").alias("places"), F.col("_lines.hash").alias("hashes"),
-                         F.col("_lines.uses").alias("uses"), F.col("_lines.forks").alias("forks")))
+                 .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_lines"))
+                 .select("_row", *[F.col("_lines")[name].alias(name) for name in fields]))
 
-    @F.pandas_udf("array<struct<first:int,last:int,hash:long>>")
-    def cut(places: pd.Series, hashes: pd.Series, uses: pd.Series, forks: pd.Series) -> pd.Series:
-        return pd.Series([[{"first": a, "last": b, "hash": h} for a, b, h in chunk_lines(*lines)]
-                          for lines in zip(places, hashes, uses, forks)], dtype=object)
+    @F.pandas_udf("array<struct<first:int,last:int,hashes:array<long>>>")
+    def cut(places: pd.Series, hashes: pd.Series, uses: pd.Series, forks: pd.Series, words: pd.Series) -> pd.Series:
+        out = []
+        for place, line_hashes, use, fork, count in zip(places, hashes, uses, forks, words):
+            chunks = chunk_lines(place, line_hashes, use, fork)
+            out.append([{"first": int(place[start]), "last": int(place[end - 1]), "hashes": line_hashes[start:end]}
+                        for start, end in passages(chunks, count, place, min_words)])
+        return pd.Series(out, dtype=object)
 
-    chunks = staged(runs.select("_row", F.explode(cut("places", "hashes", "uses", "forks")).alias("c")).select("_row", "c.*"), "chunks")
-    seen = (chunks.groupBy("hash").agg(F.min("_row").alias("_keeper"), F.max("_row").alias("_other"))
-                  .where(F.col("_keeper") != F.col("_other")))
-    return chunks.join(seen, "hash").select("_row", "first", "last", "hash",
-                                            (F.col("_row") == F.col("_keeper")).alias("keep"))
+    found = staged(runs.select("_row", F.explode(cut(*fields)).alias("p")).select("_row", "p.*"), "passages")
+    seen = staged(found.groupBy("hashes").agg(F.min("_row").alias("_keeper"), F.max("_row").alias("_other"))
+                       .where(F.col("_keeper") != F.col("_other")).drop("_other"), "repeated")
+    return found.join(seen, "hashes").select("_row", "first", "last", "hashes", (F.col("_row") == F.col("_keeper")).alias("keep"))
 
 
-def strip_chunks(text: str, chunks: Sequence[dict], min_words: int) -> tuple[str, list[tuple[int, str]]]:
-    """The text without its repeated chunks, and ``(hash, bytes)`` of all chunks given.
+def strip_passages(text: str, found: Sequence[dict]) -> tuple[str, dict[int, str]]:
+    """The text without the passages that another document keeps, and the lines of all passages by their hash.
 
-    Chunks to remove that follow each other count together, with the empty
-    lines between them; they go when they hold at least ``min_words`` words.
+    Empty lines within what is removed go, too.
     """
     lines = text.split("\n")
-    used = [(c["hash"], "\n".join(lines[c["first"]:c["last"] + 1])) for c in chunks]
-    gone = np.zeros(len(lines) + 1, bool)
-    for chunk in chunks:
-        if not chunk["keep"]:
-            gone[chunk["first"]:chunk["last"] + 1] = True
-    runs: list[list[int]] = []
-    for first, end in np.flatnonzero(np.diff(np.r_[False, gone])).reshape(-1, 2):
-        if runs and not any(lines[runs[-1][1]:first]):
-            runs[-1][1] = end
-        else:
-            runs.append([first, end])
-    for first, end in runs:
-        gone[first:end] = sum(len(line.split()) for line in lines[first:end]) >= min_words
-    return "\n".join(line for line, drop in zip(lines, gone) if not drop), used
+    places = [at for at, line in enumerate(lines) if line]
+    gone = np.zeros(len(places), bool)
+    used = {}
+    for passage in found:
+        used.update(zip(passage["hashes"].tolist(), (lines[at] for at in places[passage["first"]:passage["last"] + 1])))
+        if not passage["keep"]:
+            gone[passage["first"]:passage["last"] + 1] = True
+    drop = np.zeros(len(lines), bool)
+    for first, end in np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2):
+        drop[places[first]:places[end - 1] + 1] = True
+    return "\n".join(line for line, out in zip(lines, drop) if not out), used
 
 
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, all columns kept.
 
-    The document with the smallest key keeps a passage.  Repeated rows of one
+    A passage has at least ``min_words`` words.  The document with the smallest
+    key keeps it.  Repeated rows of one
     key count as one document and are treated alike.  Null and empty texts stay
     as they are; a text that consists of repeated passages becomes empty; a
     null key sorts before all others; an empty table stays empty.
     """
     row = F.struct(F.col(key), F.xxhash64(text)).alias("_row")
-    plan = _repeated_chunks(docs.select(row, text), text)
+    plan = _repeated_passages(docs.select(row, text), text, min_words)
 
-    @F.pandas_udf("text string, used array<struct<hash:long,chunk:string>>")
-    def strip(texts: pd.Series, chunks: pd.Series) -> pd.DataFrame:
-        done = [(t, None) if c is None else strip_chunks(t, c, min_words) for t, c in zip(texts, chunks)]
+    @F.pandas_udf("text string, used array<struct<hash:long,line:string>>")
+    def strip(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        done = [(t, None) if f is None else strip_passages(t, f) for t, f in zip(texts, found)]
         return pd.DataFrame({"text": [t for t, _ in done],
-                             "used": [None if u is None else [{"hash": h, "chunk": c} for h, c in u] for _, u in done]})
+                             "used": [None if u is None else [{"hash": h, "line": c} for h, c in u.items()] for _, u in done]},
+                            dtype=object)
 
     packed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_doc"), row)
     while True:
-        by_row = plan.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("first", "last", "hash", "keep")))
-                                           .alias("_chunks"))
+        by_row = plan.groupBy("_row").agg(F.collect_list(F.struct("first", "last", "hashes", "keep")).alias("_found"))
         result = staged(packed.join(by_row, "_row", "left")
-                              .withColumn("_new", strip(F.col("_doc")[text], "_chunks"))
+                              .withColumn("_new", strip(F.col("_doc")[text], "_found"))
                               .select(F.col("_doc").withField(f"`{text}`", F.col("_new.text")).alias("_doc"),
                                       F.col("_new.used").alias("_used")), "stripped")
-        # Chunks of one hash must be equal byte for byte; a hash that two
-        # different chunks share is left out and the texts are done again.
+        # Lines of one hash must be equal byte for byte; passages with a hash
+        # that two different lines share stay and the texts are done again.
         used = result.select(F.explode("_used").alias("u")).select("u.*")
-        clashes = staged(used.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
-                             .where(F.col("a") != F.col("b")).select("hash"), "clashes")
-        if clashes.isEmpty():
-            break
-        plan = plan.join(clashes, "hash", "left_anti")
-    return result.select("_doc.*")
+        clashes = [r.hash for r in used.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b"))
+                                       .where(F.col("a") != F.col("b")).select("hash").collect()]
+        if not clashes:
+            return result.select("_doc.*")
+        plan = plan.where(~F.arrays_overlap("hashes", F.array(*map(F.lit, clashes))))

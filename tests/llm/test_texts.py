@@ -165,7 +165,43 @@ def test_passage_is_found_whatever_stands_around_it(spark):
                  (4 * n + 2, f"{four}\n{four} a\n{one} b\n{two} b"), (4 * n + 3, f"{one} b\n{two} b\n{four}\n{four} a")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     texts = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table).collect()}
-    assert texts == {i: "" if i % 2 else text for i, text in rows}
+    # The first line of every other text is shared, but too short to go by itself.
+    assert texts == {i: {0: text, 1: text.split("\n")[0], 2: text, 3: ""}[i % 4] for i, text in rows}
+
+
+def test_lines_shared_with_different_documents_stay(spark):
+    lines = [" ".join(f"p{line}w{n}" for n in range(20)) for line in range(3)]
+    rows = [(0, "\n".join(lines)), *((i + 1, f"start {i}\n{line}\nend {i}") for i, line in enumerate(lines))]
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == rows
+
+
+def test_removed_lines_stand_in_a_shared_passage(spark):
+    rng = np.random.default_rng(12)
+    lines = [" ".join(f"l{line}w{n}" for n in range(rng.integers(1, 30))) for line in range(60)]
+    blocks = [lines[at:at + 6] for at in range(0, 60, 6)]
+    rows = []
+    for i in range(60):
+        parts = [blocks[b] if rng.random() < 0.5 else [lines[b]] for b in rng.integers(0, 10, 3)]
+        rows.append((i, "\n".join(line for part in parts for line in [f"own {i} {rng.integers(99)}", *part])))
+    got = dict(line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+    def long_runs(at):
+        """Lines of a text that stand in a run of 50 words or more which an earlier text has, too."""
+        own, found = rows[at][1].split("\n"), set()
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                run = "\n".join(own[start:end])
+                if len(run.split()) >= 50 and any(f"\n{run}\n" in f"\n{text}\n" for _, text in rows[:at]):
+                    found.update(range(start, end))
+        return found
+
+    removed = 0
+    for i, text in rows:
+        gone = long_runs(i)
+        assert got[i] == "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+        removed += len(gone)
+    assert removed > 100
 
 
 def test_repeated_row_shares_a_passage(spark):
