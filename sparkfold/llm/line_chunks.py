@@ -140,16 +140,17 @@ def strip_passages(text: str, found: Sequence[dict]) -> tuple[str, dict[int, str
 
 
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                           min_words: int = MIN_WORDS) -> DataFrame:
+                           min_words: int = MIN_WORDS, last: str | None = None) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, all columns kept.
 
     A passage has at least ``min_words`` words.  The document with the smallest
-    key keeps it.  Repeated rows of one
-    key count as one document and are treated alike.  Null and empty texts stay
-    as they are; a text that consists of repeated passages becomes empty; a
-    null key sorts before all others; an empty table stays empty.
+    key keeps it; documents for which the boolean column ``last`` is true keep
+    only what no other has.  Repeated rows of one key count as one document and
+    are treated alike.  Null and empty texts stay as they are; a text that
+    consists of repeated passages becomes empty; a null key sorts before all
+    others; an empty table stays empty.
     """
-    row = F.struct(F.col(key), F.xxhash64(text)).alias("_row")
+    row = F.struct(F.col(last) if last else F.lit(False).alias("_last"), F.col(key), F.xxhash64(text)).alias("_row")
     plan = _repeated_passages(docs.select(row, text), text, min_words)
 
     @F.pandas_udf("text string, used array<struct<hash:long,line:string>>")

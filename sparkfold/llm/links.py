@@ -35,7 +35,12 @@ def local_components(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 
 def _smallest(links: DataFrame) -> DataFrame:
-    return links.groupBy("src").agg(F.min("dst").alias("low"))
+    """Smallest neighbour of every vertex.
+
+    Written apart from the links that it is joined with, so that Spark can split
+    those of a vertex with very many over several tasks.
+    """
+    return staged(links.groupBy("src").agg(F.min("dst").alias("low")), "smallest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,6 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Larger neighbours move to the smallest vertex around src ...
         large = (both.join(_smallest(both), "src").where(F.col("dst") > F.col("src"))
                      .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+        large = staged(large, "links")
         # ... then smaller neighbours do, and src follows them.
         small = large.join(_smallest(large), "src")
         links = staged(small.select(F.explode(F.array(F.struct("dst", "low"), F.struct(F.col("src").alias("dst"), "low")))
