@@ -32,22 +32,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones teach."""
     model = train_language_model(docs, tokenizer_file("piece_bpe_32k.model"))
-    judged = identify_languages(docs, model)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_FROM)).select(*docs.columns)
+    judged = identify_languages(docs, model, names=("_language", "_sure"))
+    return judged.where((F.col("_language") != UNKNOWN) & (F.col("_sure") >= LANGUAGE_FROM)).select(*docs.columns)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has."""
-    return remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long"))
+def _with_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``_row``, which tells documents apart by id and text, and the ``_row`` of each group's first one."""
+    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text")))
+    groups = simhash_groups(marked, key="_row")
+    return marked, groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies.
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that another one keeps.
 
-    Documents are told apart by id and text, so null and shared ids lose none.
+    Near copies go in the next stage, so they are the last to keep a passage.
     """
-    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text")))
-    first = simhash_groups(marked, key="_row").where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    marked, first = _with_copies(docs)
+    marked = marked.join(first.withColumn("_first", F.lit(True)), "_row", "left").withColumn("_copy", F.col("_first").isNull())
+    stripped = remove_repeated_chunks(marked.drop("_row", "_first"), last="_copy")
+    return stripped.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group of near copies; null and shared ids lose none."""
+    marked, first = _with_copies(docs)
     return marked.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
