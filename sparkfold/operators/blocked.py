@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.operators.common import ceil_div, round_half_up
+from sparkfold.operators.ranking import running_total
 
 
 def pair_stats(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
@@ -73,6 +74,60 @@ def block_products(copies: DataFrame) -> DataFrame:
                   .where(F.col("val") != 0))
 
 
+def largest_block(stats: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per pair, the cell pairs that its fullest block combines, counted without copying a cell.
+
+    A block joins one row group of A with one column group of B over the inner
+    indexes of one band.
+    """
+    sizes = stats.select("pair_id", F.col("grp_size").alias("s"))
+    rows = (a.join(sizes, "pair_id").groupBy("pair_id", "s", F.col("col").alias("mid"), ceil_div(F.col("row"), F.col("s")).alias("i"))
+             .agg(F.count(F.lit(1)).alias("x")))
+    columns = (b.join(sizes, "pair_id").groupBy("pair_id", F.col("row").alias("mid"), ceil_div(F.col("col"), F.col("s")).alias("k"))
+                .agg(F.count(F.lit(1)).alias("y")))
+    blocks = (rows.join(columns, ["pair_id", "mid"])
+                  .groupBy("pair_id", "i", ceil_div(2 * F.col("mid"), F.col("s")).alias("j"), "k")
+                  .agg(F.sum(F.col("x") * F.col("y")).alias("pairs")))
+    return blocks.groupBy("pair_id").agg(F.max("pairs").alias("blocked_task"))
+
+
+def balanced_bands(stats: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """``pair_id, axis, index, cells, band``: borders that follow the stored cells.
+
+    Axis 'row' holds A's cells by row, 'col' B's by column, 'inner' A's by
+    column and B's by row.  An index goes to the band that the cells before it
+    have filled up to, so a band holds little more than its share unless a
+    single index does.
+    """
+    axes = (a.select("pair_id", F.explode(F.array(F.struct(F.lit("row").alias("axis"), F.col("row").alias("index")),
+                                                  F.struct(F.lit("inner").alias("axis"), F.col("col").alias("index")))).alias("e"))
+             .unionByName(b.select("pair_id", F.explode(F.array(
+                 F.struct(F.lit("col").alias("axis"), F.col("col").alias("index")),
+                 F.struct(F.lit("inner").alias("axis"), F.col("row").alias("index")))).alias("e"))))
+    by = ["pair_id", "axis"]
+    counts = axes.select("pair_id", "e.*").groupBy(*by, "index").agg(F.count(F.lit(1)).alias("cells"))
+    total = counts.groupBy(*by).agg(F.sum("cells").alias("t"))
+    bands = F.when(F.col("axis") == "inner", 2 * F.col("g")).otherwise(F.col("g"))
+    placed = (running_total(counts, "index", "cells", "up_to", by).join(total, by)
+              .join(stats.select("pair_id", "g"), "pair_id").withColumns({"n": bands, "before": F.col("up_to") - F.col("cells")}))
+    return placed.select(*by, "index", "cells", (F.expr("(n * before) div t") + 1).alias("band"))
+
+
+def balanced_copies(bands: DataFrame, stats: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """Copies of every cell for the blocks that the bands form, as ``block_cells`` has them."""
+    def placed(cells: DataFrame, axis: str, by: str, name: str) -> DataFrame:
+        known = bands.where(F.col("axis") == axis).select("pair_id", F.col("index").alias(by), F.col("band").alias(name))
+        return cells.join(known, ["pair_id", by])
+
+    every = F.explode(F.sequence(F.lit(1).cast("long"), F.col("g")))
+    sizes = stats.select("pair_id", "g")
+    left = placed(placed(a, "row", "row", "i"), "inner", "col", "j").join(sizes, "pair_id").withColumn("k", every)
+    right = placed(placed(b, "col", "col", "k"), "inner", "row", "j").join(sizes, "pair_id").withColumn("i", every)
+    columns = ["pair_id", "side", "i", "j", "k", "row", "col", "val"]
+    return (left.withColumn("side", F.lit("a")).select(*columns)
+                .unionByName(right.withColumn("side", F.lit("b")).select(*columns)))
+
+
 def multiply_blocked(copies: DataFrame) -> DataFrame:
     """Add the block partial sums per output cell and drop cells that cancel."""
     return (block_products(copies).groupBy("pair_id", "row", "col")

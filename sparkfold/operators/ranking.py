@@ -9,6 +9,8 @@ partitioned rows are written once, so both steps see the same partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,17 +33,18 @@ def global_position(df: DataFrame, order: str, name: str = "position") -> DataFr
                  .drop("_part", "_local", "_offset"))
 
 
-def running_total(df: DataFrame, position: str, value: str, name: str, chunk_bits: int = 20) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows up to this one by ``position``.
+def running_total(df: DataFrame, position: str, value: str, name: str, by: Sequence[str] = (),
+                  chunk_bits: int = 20) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one by ``position``, within ``by``.
 
     Rows are summed within chunks of positions; one row per chunk carries the
     totals of the chunks before it.
     """
     chunked = df.withColumn("_chunk", F.shiftright(position, chunk_bits))
-    sums = chunked.groupBy("_chunk").agg(F.sum(value).alias("_sum"))
-    before = sums.select("_chunk", F.sum("_sum").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
-                         .alias("_before"))
-    within = Window.partitionBy("_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (chunked.join(before, "_chunk")
+    sums = chunked.groupBy(*by, "_chunk").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*by, "_chunk", F.sum("_sum").over(earlier).alias("_before"))
+    within = Window.partitionBy(*by, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (chunked.join(before, [*by, "_chunk"])
                    .withColumn(name, (F.coalesce("_before", F.lit(0)) + F.sum(value).over(within)).cast("long"))
                    .drop("_chunk", "_before"))
