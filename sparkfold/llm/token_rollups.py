@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.llm.packing import document_ids
 from sparkfold.llm.words import text_blocks
-from sparkfold.sources.sinks import path_exists
+from sparkfold.sources.batches import append_batch, read_batches
 
 KEYS = ("source", "lang", "tokenizer")
 _SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -51,24 +51,19 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return deleted(before).unionByName(inserted(after))
 
 
+def _sums(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+
+
 def commit_batch(changes: DataFrame, path: str, batch: str) -> bool:
     """Add a batch of changes to the rollup at ``path``; False if it is there already."""
-    target = f"{path.rstrip('/')}/batch={batch}"
-    if path_exists(changes.sparkSession, f"{target}/_SUCCESS"):
-        return False
-    sums = changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    sums.write.mode("overwrite").parquet(target)
-    return True
+    return append_batch(_sums(changes), path, batch)
 
 
 def token_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version over all batches.
+    """Documents and tokens by source, language and tokenizer version over all finished batches.
 
     Null sources and languages are groups of their own; groups whose documents
     were all deleted are left out; a rollup without batches has no rows.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _SCHEMA)
-    batches = spark.read.schema(_SCHEMA).parquet(path)
-    return (batches.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-                   .where((F.col("documents") != 0) | (F.col("tokens") != 0)))
+    return _sums(read_batches(spark, path, _SCHEMA)).where((F.col("documents") != 0) | (F.col("tokens") != 0))

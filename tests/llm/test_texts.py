@@ -295,7 +295,11 @@ def test_rollup_ignores_a_repeated_batch(spark, docs, tmp_path):
     assert not token_rollups.commit_batch(token_rollups.inserted(counts), path, "1")
     assert token_rollups.token_totals(spark, path).collect() == before
     assert before[0].documents == docs.count()
+    # A batch whose write was stopped doesn't count until it is written again.
     token_rollups.commit_batch(token_rollups.deleted(counts), path, "2")
+    os.remove(f"{path}/batch=2/_SUCCESS")
+    assert token_rollups.token_totals(spark, path).collect() == before
+    assert token_rollups.commit_batch(token_rollups.deleted(counts), path, "2")
     assert token_rollups.token_totals(spark, path).count() == 0
 
 
