@@ -1,11 +1,13 @@
 """Exact near-duplicate vectors by dual traversal of cover trees.
 
-Vectors are dealt into groups of bounded size.  Each group gets a cover tree:
-nested levels whose radii halve, every vector within the radius of its centre.
-Two trees are walked together; a pair of nodes is dropped when their centres
-are further apart than both covering radii and the threshold allow.  Every two
-groups meet in one task, so the work grows with the square of the number of
-groups: no exact method avoids that for vectors without structure.
+A shared top level of centres comes first: every vector belongs to its nearest
+centre, and it visits another centre's group only if a near vector could lie
+there.  The groups are cut into parts of bounded size.  Each part gets a cover
+tree: nested levels whose radii halve, every vector within the radius of its
+centre.  The tree of a part and that of its visitors are walked together; a pair
+of nodes is dropped when their centres are further apart than both covering
+radii and the threshold allow.  Groups that lie apart never meet.  Vectors
+without any structure visit every group; no exact method avoids that.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from sparkfold.sources.staging import staged
 
 RADII = (1.0, 0.5, 0.25)
 GROUP_ROWS = 8192
+# Centres of the top level at most; with more vectors the groups have more parts.
+MAX_CENTRES = 1024
 _PAIRS = 1 << 16
 # Covers rounding in distances, so a bound never drops a pair at the threshold.
 _SLACK = 1e-6
@@ -130,32 +134,112 @@ def _rooted(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.assign(path=list(cover(unit(np.stack(frame["vector"]).astype(np.float64)))))
 
 
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, 2 - 2 * unit(vectors) @ centres.T))
+
+
+def _choose_centres(usable: DataFrame, count: int) -> dict[int, np.ndarray]:
+    """Vectors for the top level, by length; which ones they are changes the work and no result."""
+    chosen = usable.orderBy(F.xxhash64("row")).limit(count).select("size", "vector").collect()
+    return {size: unit(np.array([r.vector for r in chosen if r.size == size], np.float64)) for size in {r.size for r in chosen}}
+
+
+def _nearest(centres: dict[int, np.ndarray]):
+    @F.pandas_udf("home int, away double")
+    def nearest(vectors: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        home, away = np.zeros(len(vectors), np.int32), np.full(len(vectors), 2.0)
+        for size, known in centres.items():
+            rows = np.flatnonzero(sizes == size)
+            if len(rows):
+                apart = _distances(np.stack(vectors.iloc[rows]).astype(np.float64), known)
+                home[rows], away[rows] = apart.argmin(axis=1), apart.min(axis=1)
+        return pd.DataFrame({"home": home, "away": away})
+
+    return nearest
+
+
+def _visits(centres: dict[int, np.ndarray], radii: dict[tuple[int, int], float], cosine: float):
+    """The groups with a higher number in which a vector near this one could lie.
+
+    Such a vector is within its group's radius of that centre and no nearer to
+    this one's, which bounds how far this vector can be from that centre.
+    """
+    reach = math.sqrt(2 - 2 * cosine) + _SLACK
+
+    @F.pandas_udf("array<int>")
+    def visits(vectors: pd.Series, sizes: pd.Series, homes: pd.Series, away: pd.Series) -> pd.Series:
+        out = pd.Series([[]] * len(vectors), dtype=object)
+        for size, known in centres.items():
+            rows = np.flatnonzero(sizes == size)
+            if len(rows):
+                apart = _distances(np.stack(vectors.iloc[rows]).astype(np.float64), known)
+                covered = np.array([radii.get((size, centre), -np.inf) for centre in range(len(known))])
+                near = apart <= np.minimum(covered + reach, away.to_numpy()[rows, None] + 2 * reach)
+                near &= np.arange(len(known)) > homes.to_numpy()[rows, None]
+                for row, groups in zip(rows, near):
+                    out.iat[row] = np.flatnonzero(groups).tolist()
+        return out
+
+    return visits
+
+
+def _tree(rows: pd.DataFrame) -> tuple[Tree, np.ndarray]:
+    """One tree over vectors of any parts, each part beneath a node of its own."""
+    paths = np.column_stack([rows["home"], rows["part"], np.stack(rows["path"])])
+    order = np.lexsort(paths.T[::-1])
+    return Tree(unit(np.stack(rows["vector"]).astype(np.float64))[order], paths[order]), rows["row"].to_numpy()[order]
+
+
 def _meet(cosine: float):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        """Links of one pair of groups: their number by vector, and a star per local component."""
-        trees, rows = [], []
-        for _, side in frame.groupby("part", sort=True):
-            paths = np.stack(side["path"])
-            order = np.lexsort(paths.T[::-1])
-            trees.append(Tree(unit(np.stack(side["vector"]).astype(np.float64))[order], paths[order]))
-            rows.append(side["row"].to_numpy()[order])
-        if len(trees) == 1 and frame["a"].iloc[0] != frame["b"].iloc[0]:
+        """Links of a part with itself and its visitors: their number by vector, and a star per local component."""
+        stored = frame["stored"].to_numpy()
+        if not stored.any():
             return pd.DataFrame({"row": [], "links": [], "root": []}, dtype=np.int64)
-        shift = len(rows[0]) if len(trees) == 2 else 0
-        names = np.concatenate(rows)
+        own, names = _tree(frame[stored])
+        walks = [(own, own, 0)]
+        if not stored.all():
+            guests, others = _tree(frame[~stored])
+            walks.append((own, guests, len(names)))
+            names = np.r_[names, others]
         count = np.zeros(len(names), np.int64)
         root = np.arange(len(names))
-        for i, j in near_pairs(trees[0], trees[-1], cosine):
-            j = j + shift
-            count += np.bincount(i, minlength=len(names)) + np.bincount(j, minlength=len(names))
-            seen = np.arange(len(names))
-            root = local_components(len(names), np.r_[i, seen], np.r_[j, root])
+        for left, right, shift in walks:
+            for i, j in near_pairs(left, right, cosine):
+                j = j + shift
+                count += np.bincount(i, minlength=len(names)) + np.bincount(j, minlength=len(names))
+                seen = np.arange(len(names))
+                root = local_components(len(names), np.r_[i, seen], np.r_[j, root])
         linked = count > 0
         return pd.DataFrame({"row": names[linked], "links": count[linked], "root": names[root[linked]]})
 
     return run
 
 
+def placed_vectors(usable: DataFrame, cosine: float, group_rows: int) -> DataFrame:
+    """Every vector in the part that stores it, and copies of it where it visits: ``cell_home, cell_part, stored``.
+
+    ``usable`` holds ``row, vector, size``.
+    """
+    centres = _choose_centres(usable, min(MAX_CENTRES, max(1, math.ceil(usable.count() / group_rows))))
+    homes = staged(usable.withColumn("_near", _nearest(centres)("vector", "size")).select("row", "vector", "size", "_near.*"), "homes")
+    groups = homes.groupBy("size", "home").agg(F.max("away").alias("radius"), F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias("parts"))
+    # One row per centre and vector length.
+    known = groups.collect()
+    parts = groups.select("size", F.col("home").alias("cell_home"), "parts")
+    dealt = homes.join(groups.select("size", "home", "parts"), ["size", "home"]).withColumn(
+        "part", F.pmod(F.xxhash64("row"), "parts").cast("int")).drop("parts")
+    schema = T.StructType([*dealt.schema.fields, T.StructField("path", T.ArrayType(T.IntegerType()))])
+    trees = staged(dealt.groupBy("size", "home", "part").applyInPandas(_rooted, schema), "trees")
+    visits = _visits(centres, {(r.size, r.home): r.radius + _SLACK for r in known}, cosine)("vector", "size", "home", "away")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    copies = (trees.withColumn("cell_home", F.explode(F.concat(F.array("home"), visits)))
+                   .join(parts, ["size", "cell_home"]).withColumn("cell_part", every)
+                   # Two parts of one group meet in the later of them.
+                   .where((F.col("home") != F.col("cell_home")) | (F.col("part") <= F.col("cell_part"))))
+    return copies.withColumn("stored", (F.col("home") == F.col("cell_home")) & (F.col("part") == F.col("cell_part"))).drop("parts", "away")
+
+
 def vector_links(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id", vector: str = "embedding",
                  group_rows: int = GROUP_ROWS) -> DataFrame:
     """``key, n_links, component_id, kept`` for every row of ``vectors``.
@@ -170,15 +254,9 @@ def vector_links(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id",
     number = F.col("vector").cast("array<double>")
     usable = rows.where(F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                         & F.exists(number, lambda x: x != 0))
-    groups = max(1, math.ceil(usable.count() / group_rows))
-    part = usable.select("row", "vector", F.size("vector").alias("size"),
-                         F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int").alias("part"))
-    schema = T.StructType([*part.schema.fields, T.StructField("path", T.ArrayType(T.IntegerType()))])
-    trees = staged(part.groupBy("size", "part").applyInPandas(_rooted, schema), "trees")
-    other = F.col("other")
-    cells = (trees.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-                  .withColumns({"a": F.least("part", other), "b": F.greatest("part", other)}))
-    links = staged(cells.groupBy("size", "a", "b").applyInPandas(_meet(cosine), "row long, links long, root long"), "near")
+    copies = placed_vectors(usable.select("row", "vector", F.size("vector").alias("size")), cosine, group_rows)
+    links = staged(copies.groupBy("size", "cell_home", "cell_part")
+                         .applyInPandas(_meet(cosine), "row long, links long, root long"), "near")
     roots = connected_components(links.select(F.col("row").alias("src"), F.col("root").alias("dst")))
     named = (rows.select("row", "_key").join(links.groupBy("row").agg(F.sum("links").alias("n_links")), "row", "left")
                  .join(roots.withColumnRenamed("id", "row"), "row", "left")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sparkfold.llm.cover_tree import vector_links
+from sparkfold.llm.cover_tree import placed_vectors, vector_links
 from sparkfold.llm.links import connected_components, local_components
 from sparkfold.llm.url_reputation import host_reputation, judge_pages
 
@@ -34,6 +34,21 @@ def test_vector_links_against_all_pairs(spark, group_rows):
     assert vector_links(table.limit(0)).count() == 0
 
 
+def test_distant_groups_never_meet(spark):
+    rng = np.random.default_rng(6)
+    centres = np.linalg.qr(rng.normal(size=(24, 24)))[0]  # at right angles to each other
+    rows = [(i, (centres[i % 24] + 0.01 * rng.normal(size=24)).tolist(), 24) for i in range(2400)]
+    table = spark.createDataFrame(rows, "row long, vector array<double>, size int")
+    copies = placed_vectors(table, 0.95, group_rows=10).collect()
+    # Several centres lie in each direction; vectors visit those and no others.
+    cells = {}
+    for copy in copies:
+        cells.setdefault((copy.cell_home, copy.cell_part), set()).add((copy.row % 24, copy.stored))
+    visited = [{way for way, stored in cell if not stored} - {way for way, stored in cell if stored} for cell in cells.values()]
+    assert not any(visited)
+    assert len(copies) < 12 * len(rows)  # of 240 groups
+
+
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "com/de/"))
 
 
