@@ -18,7 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.llm.words import WordVectors, text_blocks
@@ -127,20 +127,27 @@ def _densities(terms: list[str]):
 
 def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "toxic",
                          sample_rows: int = SAMPLE_ROWS, max_voters: int = MAX_VOTERS) -> ToxicityModel:
-    """Fit on about ``sample_rows`` of the labelled texts, drawn at random by row.
+    """Fit on about ``sample_rows`` of the labelled texts, chosen by a hash of everything but the label.
 
     Rows with a null text or label are not used; without any the model scores
     every text 0.5.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    total = rows.count()
+    usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
+    total = usable.count()
     if not total:
         return ToxicityModel({}, 0.0)
-    # By row, so that copies of one text are sampled like any others.
-    sample = rows.where(F.rand(SAMPLE_SEED) < sample_rows / total)
-    # The sample is small and read three times; all the texts are not.
-    sample = staged(sample, "toxicity-sample")
+    share = min(1.0, sample_rows / total)
+
+    def drawn(by: Column) -> DataFrame:
+        """The sample, written once: it is small and read three times; all the texts are not."""
+        return staged(usable.where(by < share).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")), "toxicity-sample")
+
+    # The hash doesn't use the label, so texts are sampled before they are joined with theirs.
+    others = [F.col(f"`{name}`") for name in labelled.columns if name != label]
+    sample = drawn(F.pmod(F.xxhash64(*others), F.lit(1 << 20)) / (1 << 20))
+    if not 0.5 < sample.count() / (share * total) < 2:
+        # Many rows are equal in everything and share a hash.
+        sample = drawn(F.rand(SAMPLE_SEED))
     sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return ToxicityModel({}, 0.0)

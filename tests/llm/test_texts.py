@@ -277,9 +277,10 @@ def test_posterior_weighs_voters_by_their_accuracy():
     assert ((posterior > 0.5) == truth).mean() > 0.97 > 0.92 > (given == truth).mean()
 
 
-def test_toxicity_with_one_text_repeated_many_times(spark):
+@pytest.mark.parametrize("ids", ["id", "1"])
+def test_toxicity_with_one_text_repeated_many_times(spark, ids):
     texts = ["blorgh snarfle you grobnik", "a plain and quiet sentence"]  # made-up insults
-    rows = spark.range(30000).selectExpr("id AS doc_id", f"'{texts[0]}' AS text", "1 AS toxic")
+    rows = spark.range(30000).selectExpr(f"{ids} AS doc_id", f"'{texts[0]}' AS text", "1 AS toxic")
     table = rows.unionByName(spark.range(300).selectExpr("id AS doc_id", f"'{texts[1]}' AS text", "0 AS toxic"))
     model = toxicity.train_toxicity_model(table, sample_rows=2000)
     scores = {r.text: r.score for r in toxicity.score_toxicity(table.dropDuplicates(["text"]), model).collect()}
