@@ -28,6 +28,7 @@ RADII = (1.0, 0.5, 0.25)
 GROUP_ROWS = 8192
 # Centres of the top level at most; with more vectors the groups have more parts.
 MAX_CENTRES = 1024
+CELL = ("size", "cell_home", "cell_part", "chunk")
 _PAIRS = 1 << 16
 # Covers rounding in distances, so a bound never drops a pair at the threshold.
 _SLACK = 1e-6
@@ -197,7 +198,8 @@ def _meet(cosine: float):
         if not stored.any():
             return pd.DataFrame({"row": [], "links": [], "root": []}, dtype=np.int64)
         own, names = _tree(frame[stored])
-        walks = [(own, own, 0)]
+        # Parts with many visitors stand in several cells and are compared with themselves in the first.
+        walks = [(own, own, 0)] if frame["chunk"].iloc[0] == 0 else []
         if not stored.all():
             guests, others = _tree(frame[~stored])
             walks.append((own, guests, len(names)))
@@ -217,9 +219,10 @@ def _meet(cosine: float):
 
 
 def placed_vectors(usable: DataFrame, cosine: float, group_rows: int) -> DataFrame:
-    """Every vector in the part that stores it, and copies of it where it visits: ``cell_home, cell_part, stored``.
+    """Every vector in the part that stores it, and copies of it where it visits.
 
-    ``usable`` holds ``row, vector, size``.
+    ``usable`` holds ``row, vector, size``.  Vectors with the same ``CELL``
+    columns meet; a cell holds at most about twice ``group_rows`` of them.
     """
     centres = _choose_centres(usable, min(MAX_CENTRES, max(1, math.ceil(usable.count() / group_rows))))
     homes = staged(usable.withColumn("_near", _nearest(centres)("vector", "size")).select("row", "vector", "size", "_near.*"), "homes")
@@ -230,14 +233,20 @@ def placed_vectors(usable: DataFrame, cosine: float, group_rows: int) -> DataFra
     dealt = homes.join(groups.select("size", "home", "parts"), ["size", "home"]).withColumn(
         "part", F.pmod(F.xxhash64("row"), "parts").cast("int")).drop("parts")
     schema = T.StructType([*dealt.schema.fields, T.StructField("path", T.ArrayType(T.IntegerType()))])
-    trees = staged(dealt.groupBy("size", "home", "part").applyInPandas(_rooted, schema), "trees")
     visits = _visits(centres, {(r.size, r.home): r.radius + _SLACK for r in known}, cosine)("vector", "size", "home", "away")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    copies = (trees.withColumn("cell_home", F.explode(F.concat(F.array("home"), visits)))
-                   .join(parts, ["size", "cell_home"]).withColumn("cell_part", every)
+    trees = staged(dealt.groupBy("size", "home", "part").applyInPandas(_rooted, schema)
+                        .withColumn("groups", F.concat(F.array("home"), visits)).drop("away"), "trees")
+    same_group = F.col("home") == F.col("cell_home")
+    copies = (trees.withColumn("cell_home", F.explode("groups")).drop("groups").join(parts, ["size", "cell_home"])
+                   .withColumn("cell_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                    # Two parts of one group meet in the later of them.
-                   .where((F.col("home") != F.col("cell_home")) | (F.col("part") <= F.col("cell_part"))))
-    return copies.withColumn("stored", (F.col("home") == F.col("cell_home")) & (F.col("part") == F.col("cell_part"))).drop("parts", "away")
+                   .where(~same_group | (F.col("part") <= F.col("cell_part")))
+                   .withColumn("stored", same_group & (F.col("part") == F.col("cell_part"))).drop("parts"))
+    chunks = (copies.groupBy("size", "cell_home", "cell_part").agg(F.count_if(~F.col("stored")).alias("guests"))
+                    .select("size", "cell_home", "cell_part", F.greatest(F.ceil(F.col("guests") / group_rows), F.lit(1)).alias("chunks")))
+    places = F.when(F.col("stored"), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("row", F.lit(1)), "chunks")))
+    return copies.join(chunks, ["size", "cell_home", "cell_part"]).withColumn("chunk", F.explode(places)).drop("chunks")
 
 
 def vector_links(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id", vector: str = "embedding",
@@ -255,7 +264,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id",
     usable = rows.where(F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                         & F.exists(number, lambda x: x != 0))
     copies = placed_vectors(usable.select("row", "vector", F.size("vector").alias("size")), cosine, group_rows)
-    links = staged(copies.groupBy("size", "cell_home", "cell_part")
+    links = staged(copies.groupBy(*CELL)
                          .applyInPandas(_meet(cosine), "row long, links long, root long"), "near")
     roots = connected_components(links.select(F.col("row").alias("src"), F.col("root").alias("dst")))
     named = (rows.select("row", "_key").join(links.groupBy("row").agg(F.sum("links").alias("n_links")), "row", "left")

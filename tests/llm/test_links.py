@@ -46,7 +46,7 @@ def test_distant_groups_never_meet(spark):
         cells.setdefault((copy.cell_home, copy.cell_part), set()).add((copy.row % 24, copy.stored))
     visited = [{way for way, stored in cell if not stored} - {way for way, stored in cell if stored} for cell in cells.values()]
     assert not any(visited)
-    assert len(copies) < 12 * len(rows)  # of 240 groups
+    assert len(copies) < 20 * len(rows)  # of 240 groups
 
 
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "com/de/"))
