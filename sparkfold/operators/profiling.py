@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.functions.text import words
 from sparkfold.operators.common import with_row
+from sparkfold.sources.staging import staged
 
 
 def fields(df: DataFrame) -> list[str]:
@@ -169,3 +171,30 @@ def profile_history(writes: DataFrame, key: str, order: str, field_names: Sequen
     return (with_row(min_count(counts, min_n), periods).withColumn(period, F.explode(lasting))
             .select(period, "field", "val", "count", F.when(F.col(period) == F.col("_from"), F.col("count") - F.col("change"))
                     .otherwise(F.col("count")).alias("previous_count")))
+
+
+def spelling_key(column: str) -> Column:
+    """What spellings of one value have in common: white space, letter case and zeros behind a point don't count."""
+    text = F.lower(F.array_join(words(column), " "))
+    return F.when(text.rlike(r"\A[0-9]+\.[0-9]+\z"), F.regexp_replace(text, r"\.?0*\z", "")).otherwise(text)
+
+
+def value_variants(df: DataFrame, field_names: Sequence[str]) -> DataFrame:
+    """Values of each field that are spelled in several ways, with their count and the ``preferred`` spelling.
+
+    The most frequent spelling is preferred, on ties the first by code points.
+    Nulls take no part; blank values are variants of each other.
+    """
+    counts = staged(field_values(df, field_names).where(F.col("val").isNotNull()).groupBy("field", "val").count()
+                    .withColumn("_key", spelling_key("val")), "spellings")
+    best = (counts.groupBy("field", "_key").agg(F.min(F.struct((-F.col("count")).alias("order"), "val")).alias("_best"),
+                                                F.count(F.lit(1)).alias("_spellings")).where(F.col("_spellings") > 1))
+    return counts.join(best, ["field", "_key"]).select("field", "val", "count", F.col("_best.val").alias("preferred"))
+
+
+def settle_variants(df: DataFrame, variants: DataFrame, field_names: Sequence[str]) -> DataFrame:
+    """``df`` with every value replaced by its preferred spelling."""
+    for name in field_names:
+        known = variants.where(F.col("field") == name).select(F.col("val").alias(name), F.col("preferred").alias("_preferred"))
+        df = df.join(known, name, "left").withColumn(name, F.coalesce("_preferred", name)).drop("_preferred")
+    return df

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.text import char_count, word_count, words
 from sparkfold.operators import sketches
+from sparkfold.operators.common import with_row
+from sparkfold.sources.staging import staged
 
 
 def split_lines(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -90,3 +92,31 @@ def approx_top_words(lines: DataFrame, column: str = "value", phi: float = 0.001
     toks = lines.select(F.explode(words(column)).alias("word"))
     totals = lines.agg(F.coalesce(F.sum(word_count(column)), F.lit(0)).alias("n"))
     return sketches.frequent_items(toks, [], "word", totals, phi, eps)
+
+
+def word_pairs(lines: DataFrame, column: str = "value", min_score: float = 10.83) -> DataFrame:
+    """Neighbouring words that stand together more often than chance.
+
+    ``score`` is the log-likelihood ratio of the pair's 2 x 2 table: all pairs
+    by whether they start with ``first`` and whether they end with ``second``.
+    """
+    found = lines.select(words(column).alias("w"))
+    both = F.arrays_zip(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))).alias("first"), F.slice("w", 2, F.size("w")).alias("second"))
+    counts = staged(found.select(F.explode(both).alias("p")).groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("count")), "word-pairs")
+    firsts = counts.groupBy("first").agg(F.sum("count").alias("first_count"))
+    seconds = counts.groupBy("second").agg(F.sum("count").alias("second_count"))
+    joined = with_row(counts.where(F.col("count") >= 2).join(firsts, "first").join(seconds, "second"), counts.agg(F.sum("count").alias("n")))
+    n, whole = F.col("n"), "decimal(38,0)"
+    # How far the pair is above chance, times n: exact, as are the sizes below.
+    above = F.col("count").cast(whole) * n - F.col("first_count").cast(whole) * F.col("second_count")
+
+    def part(starts: Column, ends: Column, sign: int) -> Column:
+        """A group's share of the score; it is 0 or more, so nothing cancels in the sum."""
+        expected = starts.cast("double") * ends / n
+        off = sign * above.cast("double") / n / expected
+        return F.when(expected > 0, F.when(off > -1, expected * ((1 + off) * F.log1p(off) - off)).otherwise(expected)).otherwise(0.0)
+
+    first, second = F.col("first_count"), F.col("second_count")
+    score = 2 * (part(first, second, 1) + part(first, n - second, -1) + part(n - first, second, -1) + part(n - first, n - second, 1))
+    return (joined.where(above > 0).withColumn("score", score).where(F.col("score") >= min_score)
+                  .select("first", "second", "count", "first_count", "second_count", "score"))

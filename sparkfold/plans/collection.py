@@ -7,11 +7,17 @@ collection keeps, per id, the whole record of its latest write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.functions.time import utc_month
 from sparkfold.operators import profiling, records, sequence, sketches
+from sparkfold.plans.text import WORD_REGEX_SQL
+from sparkfold.session import workspace_root
 from sparkfold.sources import sinks
+from sparkfold.sources.staging import staged
 from sparkfold.sources.tables import read_table
 
 KEY = "passengerid"
@@ -236,8 +242,7 @@ FIELD_ASSOCIATIONS_SQL = _CURRENT_CTE + "\nUNION ALL\n".join(
 def profile_history(spark: SparkSession, root: str) -> DataFrame:
     """The value profile as it stood at the end of every month with writes."""
     log = read_table(spark, root, "passengers").select(KEY, ORDER, "loaded_at", *FIELDS)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
-    return profiling.profile_history(log.withColumn("month", F.trunc(day, "month").cast("date")).drop("loaded_at"),
+    return profiling.profile_history(log.withColumn("month", utc_month("loaded_at")).drop("loaded_at"),
                                      KEY, ORDER, KEYED_FIELDS, "month")
 
 
@@ -255,3 +260,25 @@ FROM c JOIN m USING (month)
 LEFT JOIN c AS b ON b.month = m.earlier AND b.field = c.field AND b.val IS NOT DISTINCT FROM c.val
 WHERE c.count >= 2
 """
+
+
+def value_variants(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Values of the current records that are spelled in several ways, each with the spelling to settle on.
+
+    The collection with every variant replaced is written to ``target`` (by
+    default a new folder of the workspace).
+    """
+    current = staged(current_passengers(spark, root, FIELDS).select(*KEYED_FIELDS), "to-settle")
+    variants = staged(profiling.value_variants(current, FIELDS), "variants")
+    sinks.write_new_collection(profiling.settle_variants(current, variants, FIELDS).select(*KEYED_FIELDS),
+                               target or f"{workspace_root(spark)}/settled-{uuid.uuid4().hex}")
+    return variants
+
+
+VALUE_VARIANTS_SQL = _CURRENT_CTE + ", v AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS field, {c} AS val, count(*) AS count FROM cur WHERE {c} IS NOT NULL GROUP BY {c}" for c in FIELDS) + f"""),
+w AS (SELECT *, lower(array_to_string(regexp_extract_all(val, '{WORD_REGEX_SQL}'), ' ')) AS t FROM v),
+k AS (SELECT *, CASE WHEN regexp_full_match(t, '[0-9]+\\.[0-9]+') THEN regexp_replace(t, '\\.?0*$', '') ELSE t END AS key FROM w)
+SELECT field, val, count, first_value(val) OVER (PARTITION BY field, key ORDER BY count DESC, val) AS preferred
+FROM k QUALIFY count(*) OVER (PARTITION BY field, key) > 1
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.text import word_count
+from sparkfold.functions.time import utc_month
 from sparkfold.operators.sequence import previous_row
 from sparkfold.plans.text import WORD_REGEX_SQL
 from sparkfold.session import workspace_root
@@ -29,7 +30,7 @@ _STATE = f"kind string, {_CHANGE}, " + ", ".join(f"{name} long" for name in _TOT
 
 def compact_changes(changes: DataFrame) -> DataFrame:
     """``changes`` with the number of words instead of the text, each change once."""
-    rows = changes.select("doc_id", "change_id", F.trunc("changed_at", "month").alias("month"), "source",
+    rows = changes.select("doc_id", "change_id", utc_month("changed_at").alias("month"), "source",
                           word_count("text").alias("tokens"), (~F.col("op").eqNullSafe("delete")).alias("present"))
     return rows.dropDuplicates(["change_id"])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfold.functions.time import utc_month
 from sparkfold.operators import matrix
 from sparkfold.plans.matrices import catalog, pairs
 from sparkfold.sources.batches import append_batch, is_finished, read_batches
@@ -29,7 +30,7 @@ def cell_changes(draws: DataFrame, shapes: DataFrame) -> DataFrame:
     valid write with the highest ``draw_id`` among those written by then.
     """
     valid = matrix.shaped_draws(draws.select("draw_id", "matrix_id", "row", "col", "val", "written_at"), shapes).where(matrix.valid_draw())
-    by_month = valid.groupBy("matrix_id", "row", "col", F.trunc("written_at", "month").alias("step")).agg(
+    by_month = valid.groupBy("matrix_id", "row", "col", utc_month("written_at").alias("step")).agg(
         F.max(F.struct("draw_id", "val")).alias("last"))
     # A cell has one row per month here, however often it was written.
     cell = Window.partitionBy("matrix_id", "row", "col").orderBy("step")

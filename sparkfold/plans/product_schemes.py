@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators import blocked, matrix
+from sparkfold.operators.components import connected_components
 from sparkfold.plans.matrices import _COPIES_CTE, _STATS_CTE, PairCells, _pair_stats, pair_cells, store_products
 from sparkfold.session import workspace_root
 from sparkfold.sources.sinks import replace_collection
@@ -99,3 +100,26 @@ banded AS (SELECT p.*, (CASE WHEN axis = 'inner' THEN 2 * g ELSE g END) * before
 SELECT pair_id, axis, CAST(band AS BIGINT) AS band, min(x) AS first_index, max(x) AS last_index, CAST(sum(n) AS BIGINT) AS cells
 FROM banded GROUP BY pair_id, axis, band
 """
+
+
+def independent_products(spark: SparkSession, root: str) -> DataFrame:
+    """Parts of every product that share no row, inner index or column, each named by its smallest inner index."""
+    pc = _staged_cells(spark, root)
+    a = pc.a.select("pair_id", F.col("row").alias("outer"), F.col("col").alias("j"))
+    b = pc.b.select("pair_id", F.col("col").alias("outer"), F.col("row").alias("j"))
+    # Inner indexes that share a row or a column hang together through the smallest of them.
+    links = None
+    for side in (a, b):
+        low = staged(side.groupBy("pair_id", "outer").agg(F.min("j").alias("low")), "lowest")
+        found = side.join(low, ["pair_id", "outer"]).select(F.struct("pair_id", "j").alias("src"), F.struct("pair_id", F.col("low").alias("j")).alias("dst"))
+        links = found if links is None else links.unionByName(found)
+    roots = connected_components(links).select("id.pair_id", "id.j", F.col("root.j").alias("root"))
+    fan = matrix.inner_fanout(pc.a, pc.b, "pair_id").join(roots, ["pair_id", "j"], "left").withColumn("part", F.coalesce("root", "j"))
+    fan = staged(fan.drop("root"), "parts")
+    sums = fan.groupBy("pair_id", "part").agg(F.count(F.lit(1)).alias("n_inner"), F.sum("a_cells").alias("a_cells"),
+                                              F.sum("b_cells").alias("b_cells"), F.sum("pairs").alias("joined_pairs"))
+    for side, name in ((a, "n_rows"), (b, "n_cols")):
+        # All inner indexes of a row or column are in one part.
+        one = side.groupBy("pair_id", "outer").agg(F.min("j").alias("j")).join(fan.select("pair_id", "j", "part"), ["pair_id", "j"])
+        sums = sums.join(one.groupBy("pair_id", "part").agg(F.count(F.lit(1)).alias(name)), ["pair_id", "part"], "left")
+    return sums.fillna(0).select("pair_id", "part", "n_rows", "n_inner", "n_cols", "a_cells", "b_cells", "joined_pairs")

@@ -127,3 +127,20 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 def lines_of(df: DataFrame, column: str) -> DataFrame:
     """Any text column as one row per line (``value``), for the word count job."""
     return text.split_lines(df.where(F.col(column).isNotNull()), column)
+
+
+def word_pairs(spark: SparkSession, root: str, min_score: float = 10.83) -> DataFrame:
+    """Words that follow each other in the changelog far more often than chance (by default, one in a thousand)."""
+    return text.word_pairs(changelog(spark, root).select("value"), min_score=min_score)
+
+
+WORD_PAIRS_SQL = f"""
+WITH l AS (SELECT regexp_extract_all(value, '{WORD_REGEX_SQL}') AS w FROM changelog_lines),
+p AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM l WHERE len(w) > 1),
+c AS (SELECT first, second, count(*) AS count FROM p GROUP BY ALL),
+m AS (SELECT *, sum(count) OVER (PARTITION BY first) AS r, sum(count) OVER (PARTITION BY second) AS s, sum(count) OVER () AS n FROM c),
+o AS (SELECT *, [count, r - count, s - count, n - r - s + count] AS o, [r * s / n, r * (n - s) / n, (n - r) * s / n, (n - r) * (n - s) / n] AS e
+      FROM m WHERE count >= 2 AND count * n > r * s),
+g AS (SELECT *, 2 * list_sum([CASE WHEN o[i] > 0 THEN o[i] * ln(o[i] / e[i]) ELSE 0 END FOR i IN [1, 2, 3, 4]]) AS score FROM o)
+SELECT first, second, count, CAST(r AS BIGINT) AS first_count, CAST(s AS BIGINT) AS second_count, score FROM g WHERE score >= 10.83
+"""

@@ -1,3 +1,6 @@
+import tempfile
+
+from sparkfold.operators import profiling
 from sparkfold.plans import collection as C
 from tests.conftest import assert_same, rows_of
 
@@ -106,3 +109,19 @@ def test_profile_history_ends_at_the_current_profile(spark, root):
     last = max(r.month for r in history)
     assert {(r.field, r.val, r["count"]) for r in history if r.month == last} == \
         {tuple(r) for r in C.profile_collection(spark, root).collect()}
+
+
+def test_value_variants(spark, root, odd_root):
+    for folder in (root, odd_root):
+        target = tempfile.mkdtemp(prefix="sparkfold-settled-") + "/c"
+        variants = C.value_variants(spark, folder, target)
+        assert_same(variants, folder, C.VALUE_VARIANTS_SQL)
+        settled = spark.read.parquet(target)
+        assert settled.count() == C.passengers_current(spark, folder).count()
+        assert profiling.value_variants(settled, C.FIELDS).count() == 0
+
+
+def test_spelling_key(spark):
+    values = ["Male ", "male", "30", "30.0", "030", "30.50", "30.5", "100", "1.", "\u00a0 a \t B", "a b", "", " "]
+    table = spark.createDataFrame([(v,) for v in values], "v string").select(profiling.spelling_key("v").alias("k"))
+    assert [r.k for r in table.collect()] == ["male", "male", "30", "30", "030", "30.5", "30.5", "100", "1.", "a b", "a b", "", ""]

@@ -104,3 +104,8 @@ def test_frequent_items_small_budget(spark):
     n = len(words)
     assert "hot" in got and abs(got["hot"] - 900) <= 0.1 * n
     assert all(c >= 0.1 * n for c in got.values())
+
+
+def test_word_pairs(spark, root, odd_root):
+    for folder in (root, odd_root):
+        assert_same(X.word_pairs(spark, folder), folder, X.WORD_PAIRS_SQL)
