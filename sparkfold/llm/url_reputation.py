@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 LEVELS = ("suffix", "domain", "host")
 
-# Suffixes of two labels under which domains are registered.
+# The usual suffixes of two labels under which domains are registered.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp", "or.jp",
                  "com.br", "com.cn", "co.in", "co.kr", "co.nz", "co.za", "com.mx", "com.tr")
 
@@ -43,21 +43,27 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _groups(host: Column) -> dict[str, Column]:
+def _groups(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
+    """Suffix and registered domain of a host, without its port; an IP address is a domain of its own."""
+    host = F.regexp_replace(host, r":[0-9]*\z", "")
+    address = host.rlike(r"\A([0-9]+(\.[0-9]+){3}|\[.*\])\z")
     labels = F.split(host, r"\.")
     last = lambda n: F.array_join(F.slice(labels, -F.least(F.lit(n), F.size(labels)), n), ".")
-    long = last(2).isin(*LONG_SUFFIXES)
-    return {"suffix": F.when(long, last(2)).otherwise(last(1)), "domain": F.when(long, last(3)).otherwise(last(2))}
+    long = last(2).isin(*suffixes)
+    return {"suffix": F.when(address, "").when(long, last(2)).otherwise(last(1)),
+            "domain": F.when(address, host).when(long, last(3)).otherwise(last(2))}
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, z: float = 1.645, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """``host, share, lower, upper`` for every host of ``outcomes``.
 
+    ``suffixes`` lists the suffixes of two labels under which domains are registered.
+
     ``outcomes`` holds ``host`` and ``blocked`` (true, false or null for pages
     without a known outcome).  Counts are exact over all rows.
     """
     hosts = outcomes.groupBy("host").agg(F.count("blocked").alias("n"),
-                                         F.count_if("blocked").alias("k")).withColumns(_groups(F.col("host")))
+                                         F.count_if("blocked").alias("k")).withColumns(_groups(F.col("host"), suffixes))
     prior = hosts.agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("mean"))
     level = prior.withColumn("all", F.lit(1))
     hosts = hosts.withColumn("all", F.lit(1))
@@ -83,17 +89,19 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id", url: str = "url",
-                threshold: float = 0.5) -> DataFrame:
+                threshold: float = 0.5, blocked: str | None = None, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """``key, host, path, rule, verdict, share, lower`` for every page.
 
-    Pages that a rule decides are the known outcomes the other hosts are judged
-    by.  Null urls have an empty host and share its reputation; repeated rows
+    Pages that a rule decides, and those whose boolean column ``blocked`` is
+    known, are the outcomes the other pages are judged by.  Null urls have an empty host and share its reputation; repeated rows
     each return a row; an empty table gives no rows.
     """
     host, path = url_parts(F.col(url))
-    parsed = pages.select(key, host.alias("host"), path.alias("path"))
+    label = F.col(blocked) if blocked else F.lit(None).cast("boolean")
+    parsed = pages.select(key, host.alias("host"), path.alias("path"), label.alias("_label"))
     parsed = parsed.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(parsed.select("host", (F.col("_rule.verdict") == "block").alias("blocked")))
+    outcome = F.coalesce("_label", F.col("_rule.verdict") == "block")
+    known = host_reputation(parsed.select("host", outcome.alias("blocked")), suffixes=suffixes)
     own = F.when(F.col("lower") > threshold, "block").otherwise("allow")
     return (parsed.join(known, "host", "left")
                   .select(key, "host", "path", "_rule.rule",

@@ -71,3 +71,49 @@ def test_few_outcomes_are_shrunk_to_the_domain(spark):
     assert got["new.bad.com"].share > 0.8 and got["new.good.com"].share < 0.7
     assert got["h1.bad.com"].lower > 0.5 > got["h1.good.com"].upper
     assert all(0 <= r.lower <= r.share <= r.upper <= 1 for r in got.values())
+
+
+def plain_reputation(pages):
+    """Shrunken shares by host, one level after the other."""
+    counts = {}
+    for host, blocked in pages:
+        n, k = counts.get(host, (0, 0))
+        counts[host] = (n + (blocked is not None), k + bool(blocked))
+    total, hits = (sum(column) for column in zip(*counts.values()))
+    above, means = {host: "" for host in counts}, {"": (hits + 1) / (total + 2)}
+    for depth in (1, 2, 99):
+        name = {host: ".".join(host.split(".")[-depth:]) for host in counts}
+        groups = {}
+        for host, (n, k) in counts.items():
+            old = groups.get(name[host], (0, 0, above[host]))
+            groups[name[host]] = (old[0] + n, old[1] + k, above[host])
+        spread = size = 0
+        for n, k, parent in groups.values():
+            mean = means[parent]
+            if n > 1:
+                spread += (k - n * mean) ** 2 - n * mean * (1 - mean)
+                size += n * (n - 1) * mean * (1 - mean)
+        weight = 1 / min(max(spread / size if size else 0.5, 0.001), 0.5) - 1
+        means = {group: (k + weight * means[parent]) / (n + weight) for group, (n, k, parent) in groups.items()}
+        above = name
+    return means
+
+
+def test_reputation_decides_where_no_rule_fits(spark):
+    pages = [(f"h{i % 7}.bad{i % 3}.com", i % 10 > 0) for i in range(400)] + [(f"h{i % 7}.good{i % 3}.net", i % 10 == 0) for i in range(400)]
+    pages += [("new.bad1.com", None), ("new.good1.net", None)]
+    shares = {r.host: r.share for r in host_reputation(spark.createDataFrame(pages, "host string, blocked boolean")).collect()}
+    assert shares == pytest.approx(plain_reputation(pages))
+    table = spark.createDataFrame([(i, f"https://{host}/x", blocked) for i, (host, blocked) in enumerate(pages)], "page_id long, url string, toxic boolean")
+    verdicts = {r.host: r.verdict for r in judge_pages(table, RULES, blocked="toxic").collect()}
+    assert verdicts["new.bad1.com"] == "block" and verdicts["new.good1.net"] == "allow"
+
+
+def test_addresses_ports_and_suffixes(spark):
+    rows = [("10.0.0.1:80", True)] * 30 + [("20.0.0.1", False)] * 30 + [("a.shop.zz", True)] * 30 + [("b.shop.zz:8080", None)] + [("c.b.zz", False)] * 30
+    table = spark.createDataFrame(rows, "host string, blocked boolean")
+    got = {r.host: r.share for r in host_reputation(table).collect()}
+    assert got["10.0.0.1:80"] > 0.9 > 0.1 > got["20.0.0.1"] and got["b.shop.zz:8080"] > 0.6
+    # Where shop.zz is a suffix itself, its domains tell less about each other.
+    apart = {r.host: r.share for r in host_reputation(table, suffixes=["shop.zz"]).collect()}
+    assert apart["a.shop.zz"] > 0.9 and apart != got
