@@ -82,3 +82,30 @@ def frequent_items(df: DataFrame, group_cols: Sequence[str], item_col: str,
     joined = merged.join(totals.select(*groups, "n"), on=groups, how="inner")
     return (joined.where(F.col("approx_count") >= (phi - eps) * F.col("n"))
                   .select(*groups, item_col, F.col("approx_count").cast("long")))
+
+
+def exact_top(df: DataFrame, item: str, k: int = 10, tracked: int = 20_000) -> DataFrame:
+    """``item, count`` of the ``k`` most frequent values of a string column, ties broken by value, in two passes.
+
+    The first pass keeps a sketch of ``tracked`` values per task and names
+    candidates; the second counts only those.  So the many rare values are never
+    shuffled.  If a value outside the candidates could reach the last place,
+    everything is counted after all.  Nulls don't count.
+    """
+    values = df.select(F.col(item).alias("item")).where(F.col(item).isNotNull())
+    wanted = min(tracked, 10 * k + 100)
+    sketch = values.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(item, {wanted}, {tracked})").alias("top")).first()
+    candidates = {entry["item"]: entry["count"] for entry in sketch.top or ()}
+    # A sketch of frequent items is off by 3.5 / tracked of all rows at most.  Values it doesn't
+    # name lie below twice that, or below the last of those it does.
+    rest = 2 * 3.5 * sketch.n / tracked
+    if len(candidates) == wanted:
+        rest = max(rest, min(candidates.values()))
+    counts = values.groupBy("item").agg(F.count(F.lit(1)).alias("count"))
+    order = [F.desc("count"), F.asc("item")]
+    if candidates:
+        found = values.where(F.col("item").isin(list(candidates))).groupBy("item").agg(F.count(F.lit(1)).alias("count"))
+        top = found.orderBy(*order).limit(k).collect()
+        if len(top) == k and top[-1]["count"] > rest:
+            return df.sparkSession.createDataFrame(top, "item string, count long")
+    return counts.orderBy(*order).limit(k)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.operators import text
+from sparkfold.functions.text import words
+from sparkfold.operators import sketches, text
 from sparkfold.sources.tables import read_table
 
 # DuckDB form of the word pattern: the same white space class.
@@ -98,6 +99,12 @@ def top_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return text.top_words(changelog_word_counts(spark, root), k)
 
 
+def frequent_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The same words as ``top_words`` in two passes, without counting every rare word."""
+    lines = changelog(spark, root).select(F.explode(words("value")).alias("word"))
+    return text.top_words(sketches.exact_top(lines, "word", k).withColumnRenamed("item", "word"), k)
+
+
 TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM ({WORD_COUNTS_SQL}) AS c ORDER BY count DESC, word LIMIT 10

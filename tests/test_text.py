@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from sparkfold.functions.text import PY_WHITESPACE_CLASS
-from sparkfold.operators import text
+from sparkfold.operators import sketches, text
 from sparkfold.plans import text as X
 from tests.conftest import assert_same, rows_of, sql_rows
 
@@ -109,3 +109,14 @@ def test_frequent_items_small_budget(spark):
 def test_word_pairs(spark, root, odd_root):
     for folder in (root, odd_root):
         assert_same(X.word_pairs(spark, folder), folder, X.WORD_PAIRS_SQL)
+
+
+def test_exact_top_in_two_passes(spark, root, odd_root):
+    for folder in (root, odd_root):
+        assert_same(X.frequent_words(spark, folder), folder, X.TOP_WORDS_SQL)
+    # Many rare values, a tie in the last place, and a sketch too small to settle it.
+    rows = spark.range(5000).selectExpr("CASE WHEN id % 10 < 3 THEN concat('v', id % 10) WHEN id % 10 = 3 THEN NULL ELSE concat('r', id) END AS v")
+    want = [("v0", 500), ("v1", 500)]
+    for tracked in (4, 64, 20_000):
+        assert [tuple(r) for r in sketches.exact_top(rows, "v", 2, tracked).orderBy("item").collect()] == want
+    assert sketches.exact_top(rows.limit(0), "v").count() == 0
