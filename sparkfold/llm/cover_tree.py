@@ -185,8 +185,10 @@ def _visits(centres: dict[int, np.ndarray], radii: dict[tuple[int, int], float],
 
 
 def _tree(rows: pd.DataFrame) -> tuple[Tree, np.ndarray]:
-    """One tree over vectors of any parts, each part beneath a node of its own."""
-    paths = np.column_stack([rows["home"], rows["part"], np.stack(rows["path"])])
+    """One tree over the vectors of any parts; their top nodes stay apart."""
+    paths = np.stack(rows["path"])
+    tops = np.column_stack([rows["home"], rows["part"], paths[:, 0]])
+    paths[:, 0] = np.unique(tops, axis=0, return_inverse=True)[1].ravel()
     order = np.lexsort(paths.T[::-1])
     return Tree(unit(np.stack(rows["vector"]).astype(np.float64))[order], paths[order]), rows["row"].to_numpy()[order]
 
