@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,12 +70,32 @@ def _by_matrix(values: dict[int, float]) -> Column:
     return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("matrix_id"))
 
 
+def _laid_out(cells: DataFrame, by: str) -> DataFrame:
+    """The cells kept on the executors by matrix and ``by``, so that no step has to send them again."""
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(parts, "matrix_id", by).persist(StorageLevel.DISK_ONLY)
+
+
+def _stepped(by_col: DataFrame, by_row: DataFrame, x: DataFrame) -> DataFrame:
+    """``matrix_id, idx, w, x, before`` with w = A^T A x.
+
+    A vector is as long as its matrix is wide, so it is dealt to the cells and
+    never collected for a broadcast.
+    """
+    y = (by_col.join(x.select("matrix_id", F.col("idx").alias("col"), "x").hint("shuffle_hash"), ["matrix_id", "col"])
+               .groupBy("matrix_id", "row").agg(F.sum(F.col("v") * F.col("x")).alias("y")))
+    w = (by_row.join(y.hint("shuffle_hash"), ["matrix_id", "row"]).groupBy("matrix_id", F.col("col").alias("idx"))
+               .agg(F.sum(F.col("v") * F.col("y")).alias("w")))
+    return w.join(x.hint("shuffle_hash"), ["matrix_id", "idx"])
+
+
 def _distributed_norms(cells: DataFrame, tol: float) -> dict[int, float]:
     """The same steps for matrices too large for one task, all at once.
 
-    A step is two joins and two keyed sums; only a few numbers per matrix come
-    back to the driver.
+    The cells stay where they are; a step sends the vectors and the sums that
+    they make.  Only a few numbers per matrix come back to the driver.
     """
+    by_col, by_row = _laid_out(cells, "col"), _laid_out(cells, "row")
     x = staged(cells.select("matrix_id", F.col("col").alias("idx")).distinct()
                     .withColumn("x", F.pmod(F.xxhash64("matrix_id", "idx"), F.lit(1009)) / 1009.0 - 0.3)
                     .withColumn("before", F.lit(0.0)), "vectors")
@@ -84,13 +105,10 @@ def _distributed_norms(cells: DataFrame, tol: float) -> dict[int, float]:
     settled: dict[int, float] = {}
     x = x.withColumn("x", F.col("x") / _by_matrix(norm)) if norm else x
     while len(settled) < len(norm):
-        y = (cells.join(x.select("matrix_id", F.col("idx").alias("col"), "x"), ["matrix_id", "col"])
-                  .groupBy("matrix_id", "row").agg(F.sum(F.col("v") * F.col("x")).alias("y")))
-        w = (cells.join(y, ["matrix_id", "row"]).groupBy("matrix_id", F.col("col").alias("idx"))
-                  .agg(F.sum(F.col("v") * F.col("y")).alias("w")))
         last = {m: (b[-1] if b else 0.0) for m, b in beta.items() if m not in settled}
-        w = staged(w.join(x, ["matrix_id", "idx"])
-                    .withColumn("w", F.col("w") - _by_matrix(last) * F.col("before")), "steps")
+        going = F.col("matrix_id").isin(list(last))
+        w = staged(_stepped(by_col.where(going), by_row.where(going), x)
+                   .select("matrix_id", "idx", "x", (F.col("w") - _by_matrix(last) * F.col("before")).alias("w")), "steps")
         now = {r.matrix_id: r.a for r in w.groupBy("matrix_id").agg(F.sum(F.col("w") * F.col("x")).alias("a")).collect()}
         w = w.withColumn("w", F.col("w") - _by_matrix(now) * F.col("x"))
         for r in w.groupBy("matrix_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("b")).collect():
@@ -103,7 +121,8 @@ def _distributed_norms(cells: DataFrame, tol: float) -> dict[int, float]:
         if rest:
             x = (w.where(F.col("matrix_id").isin(list(rest)))
                   .select("matrix_id", "idx", (F.col("w") / _by_matrix(rest)).alias("x"), F.col("x").alias("before")))
-            cells = cells.where(F.col("matrix_id").isin(list(rest)))
+    by_col.unpersist()
+    by_row.unpersist()
     return settled
 
 

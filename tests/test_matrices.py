@@ -116,6 +116,17 @@ def test_spectral_norm(spark, task_cells):
         assert abs(got[m] - want) <= 1e-3 * want
 
 
+def test_a_step_keeps_vectors_off_the_driver(spark):
+    cells = spark.range(2000).selectExpr("id % 2 AS matrix_id", "id AS row", "id * 7 % 2000 AS col", "1.0D + id % 3 AS v")
+    by_col, by_row = spectral._laid_out(cells, "col"), spectral._laid_out(cells, "row")
+    x = cells.selectExpr("matrix_id", "col AS idx", "1.0D AS x", "0.0D AS before")
+    step = spectral._stepped(by_col, by_row, x)
+    assert {r.idx: r.w for r in step.collect()} == {i * 7 % 2000: (1.0 + i % 3) ** 2 for i in range(2000)}
+    assert "BroadcastExchange" not in step._jdf.queryExecution().executedPlan().toString()
+    by_col.unpersist()
+    by_row.unpersist()
+
+
 def test_one_cell_against_a_long_row_is_spread(spark):
     a = spark.createDataFrame([(1, 1, 1, 2)], "pair_id long, row long, col long, val long")
     b = spark.range(1, 1001).selectExpr("1L pair_id", "1L row", "id col", "id val")
