@@ -13,13 +13,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.operators.matrix import multiply
+from sparkfold.operators.matrix import TASK_PAIRS, multiply
 from sparkfold.session import require_checkpoint_dir
 from sparkfold.sources.staging import staged
 
 
 def matrix_power(cells: DataFrame, k: int, key: str = "matrix_id",
-                 hot_pairs: int | None = 50_000_000) -> DataFrame:
+                 hot_pairs: int | None = TASK_PAIRS) -> DataFrame:
     """A^k by repeated squaring, exact in 64-bit integers.
 
     ANSI arithmetic makes an overflowing product or sum fail the job rather

@@ -127,6 +127,14 @@ def test_a_step_keeps_vectors_off_the_driver(spark):
     by_row.unpersist()
 
 
+def test_a_dense_product_is_spread_by_whole_output_cells(spark):
+    a = spark.range(400).selectExpr("1L pair_id", "1 + id % 20 AS row", "1 + id div 20 AS col", "id AS val")
+    terms, _ = matrix.joined_terms(a, a, "pair_id", 100)
+    lying = terms.select("row", "col", F.spark_partition_id().alias("task")).groupBy("row", "col", "task").count().collect()
+    assert len(lying) == 400 and {r["count"] for r in lying} == {20}
+    assert len({r.task for r in lying}) > 1
+
+
 def test_one_cell_against_a_long_row_is_spread(spark):
     a = spark.createDataFrame([(1, 1, 1, 2)], "pair_id long, row long, col long, val long")
     b = spark.range(1, 1001).selectExpr("1L pair_id", "1L row", "id col", "id val")
