@@ -44,10 +44,8 @@ def product_changes(spark: SparkSession, root: str) -> DataFrame:
     changes = cell_changes(read_table(spark, root, "cell_draws"), catalog(spark, root))
     products = pairs(spark, root)
     steps = matrix.multiply_steps(_side(changes, products, "a_id"), _side(changes, products, "b_id"))
-    cell = Window.partitionBy("pair_id", "row", "col").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (steps.withColumn("new_val", F.sum("val").over(cell))
-                 .select("pair_id", F.col("step").alias("month"), "row", "col",
-                         (F.col("new_val") - F.col("val")).alias("old_val"), "new_val"))
+    return steps.select("pair_id", F.col("step").alias("month"), "row", "col",
+                        (F.col("total") - F.col("val")).alias("old_val"), F.col("total").alias("new_val"))
 
 
 PRODUCT_CHANGES_SQL = """
