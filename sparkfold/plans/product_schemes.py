@@ -67,10 +67,8 @@ FROM pairs p LEFT JOIN plain USING (pair_id) LEFT JOIN blk USING (pair_id) LEFT
 
 def multiply_in_bands(pc: PairCells, stats: DataFrame, bands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every product from the blocks that ``bands`` form, and per pair the cells of its largest and mean block."""
-    copies = staged(blocked.balanced_copies(bands, stats, pc.a, pc.b), "band-copies")
-    load = (copies.groupBy("pair_id", "i", "j", "k").count().groupBy("pair_id")
-                  .agg(F.max("count").alias("largest_block"), F.avg("count").alias("mean_block")))
-    return blocked.multiply_blocked(copies), load
+    copies = staged(blocked.first_copies(blocked.balanced_copies(bands, stats, pc.a, pc.b)), "banded-cells")
+    return blocked.multiply_blocked(copies), blocked.balanced_load(stats, copies)
 
 
 def balanced_blocks(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

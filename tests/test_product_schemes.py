@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from sparkfold.operators import blocked
 from sparkfold.plans import matrices, product_schemes as schemes
 from tests.conftest import assert_same, rows_of
@@ -40,3 +42,13 @@ def test_bands_follow_crowded_rows(spark):
     plain = blocked.block_cells(stats, a, b).groupBy("i", "j", "k").count().selectExpr("max(count)", "avg(count)").first()
     assert plain[0] > 2 * plain[1] or plain[0] > 2 * largest
     assert rows_of(product) == rows_of(matrices.matrix.multiply(a, b))
+
+
+def test_block_load_of_bands_counts_every_copy(spark):
+    a = spark.range(300).selectExpr("id % 2 AS pair_id", "1 + id % 7 AS row", "1 + id AS col", "1L AS val")
+    b = spark.range(100).selectExpr("id % 2 AS pair_id", "1 + id AS row", "1 + id % 11 AS col", "1L AS val")
+    stats = blocked.pair_stats(spark.createDataFrame([(0, 300, 300, 300), (1, 300, 300, 300)], "pair_id long, m long, n long, p long"), a, b)
+    copies = blocked.balanced_copies(blocked.balanced_bands(stats, a, b), stats, a, b)
+    assert blocked.first_copies(copies).count() == 400
+    counted = copies.groupBy("pair_id", "i", "j", "k").count().groupBy("pair_id").agg(F.max("count"), F.avg("count"))
+    assert rows_of(blocked.balanced_load(stats, copies)) == rows_of(counted)
