@@ -135,6 +135,13 @@ def test_a_dense_product_is_spread_by_whole_output_cells(spark):
     assert len({r.task for r in lying}) > 1
 
 
+def test_small_products_fill_tasks_evenly(spark):
+    a = spark.range(6400).selectExpr("id div 100 AS pair_id", "1 + id % 10 AS row", "1 + id div 10 % 10 AS col", "1L AS val")
+    terms, _ = matrix.joined_terms(a, a, "pair_id", 1000)
+    sizes = [r["count"] for r in terms.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 64000 and max(sizes) == 64000 / spark.sparkContext.defaultParallelism
+
+
 def test_blocks_of_an_output_cell_share_a_task(spark):
     a = spark.range(3200).selectExpr("id div 400 AS pair_id", "1 + id % 20 AS row", "1 + id div 20 % 20 AS col", "1L AS val")
     pairs = spark.range(8).selectExpr("id AS pair_id", "20L AS m", "20L AS n", "20L AS p")
