@@ -24,12 +24,13 @@ def _uniform(seed: int, tag: str, modulus):
 
 
 def random_draws(catalog: DataFrame, seed: int, chunk: int = DEFAULT_CHUNK,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, whole: bool = False) -> DataFrame:
     """All draws of every catalog row: matrix_id, draw, row, col, val.
 
     ``catalog`` holds ``matrix_id, n_rows, n_cols, elem_range, target_draws``.
     Rows are uniform on 1..n_rows, columns on 1..n_cols and values on
-    -r..r-1 with r = elem_range.
+    -r..r-1 with r = elem_range.  With ``whole``, each matrix stays in one task,
+    which suits many matrices of few draws: their cells need not be sent.
     """
     chunks = catalog.select(
         "matrix_id", "n_rows", "n_cols", "elem_range", "target_draws",
@@ -38,7 +39,7 @@ def random_draws(catalog: DataFrame, seed: int, chunk: int = DEFAULT_CHUNK,
     chunks = chunks.where(F.col("target_draws") > 0)
     # The catalog is one small file; its chunks must not stay in one task.
     parts = partitions or int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = chunks.repartition(parts)
+    chunks = chunks.repartition(parts, "matrix_id") if whole else chunks.repartition(parts)
     start = F.col("_chunk") * chunk
     stop = F.least(start + chunk, F.col("target_draws")) - 1
     draws = chunks.select("matrix_id", "n_rows", "n_cols", "elem_range",
@@ -62,9 +63,9 @@ def square_catalog(sizes: DataFrame, size: str = "n", elem_range: int = 10, key:
 
 
 def random_matrix(catalog: DataFrame, seed: int, chunk: int = DEFAULT_CHUNK,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, whole: bool = False) -> DataFrame:
     """Stored cells of the seeded matrices: zero draws skipped, the last draw
     on a cell wins."""
-    draws = random_draws(catalog, seed, chunk, partitions).where(F.col("val") != 0)
+    draws = random_draws(catalog, seed, chunk, partitions, whole).where(F.col("val") != 0)
     return (draws.groupBy("matrix_id", "row", "col")
                  .agg(F.max_by("val", "draw").alias("val")))

@@ -103,11 +103,12 @@ def latest_version_path(spark: SparkSession, root: str, prefix: str) -> str | No
     return None
 
 
-def write_versioned(df: DataFrame, root: str, prefix: str, fmt: str = "parquet") -> str:
+def write_versioned(df: DataFrame, root: str, prefix: str, fmt: str = "parquet", by: Sequence[str] = ()) -> str:
     """Write ``df`` as the next numbered version under ``root`` and return its path.
 
-    Gaps are never reused and an existing target fails the write.
+    Gaps are never reused and an existing target fails the write.  ``by`` names
+    the columns that get a folder for each value.
     """
     path = next_version_path(df.sparkSession, root, prefix)
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*by).save(path)
     return path

@@ -252,6 +252,15 @@ def test_similar_columns_at_the_limit(spark):
     assert {(r.col_a, r.col_b) for r in matrix.similar_columns(cells, 1).collect()} == {(2, 4)}
 
 
+def test_whole_matrices_are_made_without_sending_cells(spark):
+    wanted = generate.square_catalog(spark.createDataFrame([(50,), (200,), (900,)], "n long"))
+    whole = generate.random_matrix(wanted, 7, partitions=3, whole=True)
+    # Only the catalog's rows are dealt out.
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(whole) == rows_of(generate.random_matrix(wanted, 7))
+    assert whole.select("matrix_id", F.spark_partition_id()).distinct().count() == 3
+
+
 def test_size_sweep(spark, root, tmp_path):
     small = str(tmp_path / "small")
     X.catalog(spark, root).where("n_rows <= 3000").write.parquet(f"{small}/matrices.parquet")
@@ -268,3 +277,5 @@ def test_size_sweep(spark, root, tmp_path):
     again = X.size_sweep(spark, root, out_root=str(tmp_path)).drop("elap_sec", "time")
     assert rows_of(again) == rows_of(runs.drop("elap_sec", "time"))
     assert spark.read.parquet(f"{tmp_path}/run_history").count() == 2 * len(first)
+    # A product reads the folder of its own pair, not the cells of all pairs.
+    assert {p.name for p in (tmp_path / "sweep-matrices-1").glob("pair_id=*")} == {f"pair_id={r.pair_id}" for r in first}
