@@ -160,6 +160,16 @@ def test_one_cell_against_a_long_row_is_spread(spark):
     assert matrix._dealt(hot, "col", "_b_parts", "_a_parts").select("_b_parts_no").distinct().count() > 50
 
 
+def test_cells_are_copied_to_their_partners_by_many_tasks(spark, monkeypatch):
+    dealt, deal = [], matrix._dealt
+    monkeypatch.setattr(matrix, "_dealt", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    monkeypatch.setattr(matrix, "TASK_PAIRS", 100)
+    a = spark.range(1, 2001).selectExpr("1L pair_id", "id AS row", "id AS col", "1L AS val")
+    assert matrix.multiply(a, a, hot_pairs=20).where("row = col AND val = 1").count() == 2000
+    copies = [r["count"] for side in dealt for r in side.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(copies) == 4000 and max(copies) < 100
+
+
 def test_random_square(spark, root):
     cells = X.random_square(spark, root)
     assert generate.random_draws(generate.square_catalog(spark.range(100, 101).toDF("n")), 1).count() == 1948
