@@ -61,7 +61,8 @@ def replace_partitions(df: DataFrame, path: str, by: str, covered: DataFrame | N
     of those goes.
     """
     rows = df if covered is None else staged(df, "partitions")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+    # A task sorts its rows by partition before it writes them, so rows are dealt to tasks of bounded size.
+    (rows.repartition(*rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
     if covered is not None:
         stored = {name.removeprefix(f"{by}=") for name in list_names(df.sparkSession, path) if name.startswith(f"{by}=")}
         without = covered.select(by).distinct().join(rows.select(by).distinct(), by, "left_anti")

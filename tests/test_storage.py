@@ -85,3 +85,15 @@ def test_cell_and_random_jobs(spark, root):
     matrices.random_matrix_job(spark, root, f"{work}/random", seed=3)
     gen = spark.read.parquet(f"{work}/random").select("matrix_id", "row", "col", "val")
     assert rows_of(gen) == rows_of(matrices.random_matrix(spark, root, seed=3))
+
+
+def test_partitions_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 40000, 1, 1).selectExpr("id % 2 AS part", "id AS val")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.replace_partitions(rows, f"{tmp_path}/out", "part")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert rows_of(stored.select("part", "val")) == rows_of(rows)
+    assert len(list((tmp_path / "out/part=0").glob("*.parquet"))) > 1
