@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from sparkfold.operators import blocked, matrix
 from sparkfold.operators.components import connected_components
-from sparkfold.plans.matrices import _COPIES_CTE, _STATS_CTE, PairCells, _pair_stats, pair_cells, store_products
+from sparkfold.plans.matrices import _COPIES_CTE, _STATS_CTE, PairCells, _pair_stats, store_products, stored_pair_cells
 from sparkfold.session import workspace_root
 from sparkfold.sources.sinks import replace_collection
 from sparkfold.sources.staging import staged
 
 
 def _staged_cells(spark: SparkSession, root: str) -> PairCells:
-    """The cells of all pairs, written once: every step below reads them again."""
-    pc = pair_cells(spark, root)
+    """The cells of each side of all pairs, written once: every step below reads them again."""
+    pc = stored_pair_cells(spark, root)
     return PairCells(pc.pairs, staged(pc.a, "cells-a"), staged(pc.b, "cells-b"))
 
 

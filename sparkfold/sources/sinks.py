@@ -11,7 +11,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkfold.sources.staging import staged
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,20 +52,33 @@ def clear_partitions(like: DataFrame, path: str, by: str, values: Iterable) -> N
         like.limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by}={value}")
 
 
-def replace_partitions(df: DataFrame, path: str, by: str, covered: DataFrame | None = None) -> None:
+def _partition_files(spark: SparkSession, path: str) -> dict[str, set[str]]:
+    """The names of the files in every folder directly under ``path``."""
+    fs, files = _fs(spark, f"{path.rstrip('/')}/*/*")
+    found: dict[str, set[str]] = {}
+    for status in fs.globStatus(files) or []:
+        found.setdefault(status.getPath().getParent().getName(), set()).add(status.getPath().getName())
+    return found
+
+
+def replace_partitions(df: DataFrame, path: str, by: str, covered: DataFrame | None = None, deal: bool = True) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it covers.
 
     A rerun for the same keys replaces them; other keys' data stay.  ``covered``
     lists keys that ``df`` stands for even where it has no rows: what is stored
-    of those goes.
+    of those goes.  A task sorts its rows by partition before it writes them, so
+    rows are dealt to tasks of bounded size; without ``deal`` every task of
+    ``df`` writes the rows that it has.
     """
-    rows = df if covered is None else staged(df, "partitions")
-    # A task sorts its rows by partition before it writes them, so rows are dealt to tasks of bounded size.
-    (rows.repartition(*rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
-    if covered is not None:
-        stored = {name.removeprefix(f"{by}=") for name in list_names(df.sparkSession, path) if name.startswith(f"{by}=")}
-        without = covered.select(by).distinct().join(rows.select(by).distinct(), by, "left_anti")
-        clear_partitions(rows.drop(by), path, by, sorted(stored & {str(row[0]) for row in without.collect()}))
+    earlier = {} if covered is None else _partition_files(df.sparkSession, path)
+    rows = df.repartition(*df.columns) if deal else df
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+         .partitionBy(by).parquet(path))
+    if earlier:
+        # Every write names its files anew, so a partition with its earlier files got no rows.
+        now = _partition_files(df.sparkSession, path)
+        kept = {name.removeprefix(f"{by}=") for name, files in earlier.items() if now.get(name) == files}
+        clear_partitions(df.drop(by), path, by, sorted(kept & {str(row[0]) for row in covered.select(by).distinct().collect()}))
 
 
 def append_collection(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -289,3 +289,14 @@ def test_size_sweep(spark, root, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/run_history").count() == 2 * len(first)
     # A product reads the folder of its own pair, not the cells of all pairs.
     assert {p.name for p in (tmp_path / "sweep-matrices-1").glob("pair_id=*")} == {f"pair_id={r.pair_id}" for r in first}
+
+
+def test_products_are_stored_by_the_tasks_that_form_them(spark, tmp_path):
+    cells = spark.range(0, 4000, 1, 4).selectExpr("id div 1000 AS pair_id", "id AS row", "1L AS col", "1L AS val")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = X.store_products(cells, cells.select("pair_id").distinct(), str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rows_of(stored) == rows_of(cells)
+    assert [len(list(pair.glob("*.parquet"))) for pair in (tmp_path / "products").glob("pair_id=*")] == [1] * 4
