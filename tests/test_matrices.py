@@ -291,6 +291,13 @@ def test_size_sweep(spark, root, tmp_path):
     assert {p.name for p in (tmp_path / "sweep-matrices-1").glob("pair_id=*")} == {f"pair_id={r.pair_id}" for r in first}
 
 
+def test_inner_indexes_are_counted_in_one_grouping(spark):
+    a = spark.createDataFrame([(1, 1, 2, 5), (1, 2, 2, 5), (1, 1, 3, 5)], "pair_id long, row long, col long, val long")
+    fan = matrix.inner_fanout(a, a)
+    assert rows_of(fan) == [(1, 1, 0, 2, 0), (1, 2, 2, 1, 2), (1, 3, 1, 0, 0)]
+    assert "Join" not in fan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_products_are_stored_by_the_tasks_that_form_them(spark, tmp_path):
     cells = spark.range(0, 4000, 1, 4).selectExpr("id div 1000 AS pair_id", "id AS row", "1L AS col", "1L AS val")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
