@@ -298,6 +298,12 @@ def test_inner_indexes_are_counted_in_one_grouping(spark):
     assert "Join" not in fan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_column_pairs_are_judged_where_their_dot_products_are_formed(spark):
+    cells = spark.range(400).selectExpr("1L matrix_id", "1 + id % 20 AS row", "1 + id div 20 AS col", "1 + id % 7 AS val")
+    plan = matrix.similar_columns(cells)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[:plan.index("Exchange")]
+
+
 def test_products_are_stored_by_the_tasks_that_form_them(spark, tmp_path):
     cells = spark.range(0, 4000, 1, 4).selectExpr("id div 1000 AS pair_id", "id AS row", "1L AS col", "1L AS val")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
