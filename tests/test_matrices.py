@@ -304,6 +304,11 @@ def test_column_pairs_are_judged_where_their_dot_products_are_formed(spark):
     assert "Join" not in plan[:plan.index("Exchange")]
 
 
+def test_summaries_clean_the_cell_writes_once(spark, root):
+    for job in (X.product_summary, X.product_work_estimate):
+        assert not [f for f in job(spark, root).inputFiles() if "cell_draws" in f]
+
+
 def test_products_are_stored_by_the_tasks_that_form_them(spark, tmp_path):
     cells = spark.range(0, 4000, 1, 4).selectExpr("id div 1000 AS pair_id", "id AS row", "1L AS col", "1L AS val")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
